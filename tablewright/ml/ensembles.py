@@ -1,0 +1,107 @@
+"""Scoring many sizes of a tree model from a single fit.
+
+Trees grow from the root and ensembles grow tree by tree, so the largest model of a tuning grid
+contains all the smaller ones: stop descending early and use only the first trees. That replaces a
+fit per grid cell by one fit and one pass over the held-out rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.ml.stages import FEATURES
+from tablewright.runtime import scratch_folder
+
+# Ship the tree walk with the tasks that use it, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_NODES = 2**23
+
+_ROWS_AT_ONCE = 1024
+
+
+class Size(NamedTuple):
+    """A part of an ensemble: its first ``trees``, cut off at ``depth``."""
+
+    trees: int
+    depth: int
+
+
+class _Nodes(NamedTuple):
+    """All nodes of an ensemble as parallel arrays. A leaf is its own left and right child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+
+def partial_sums(spark: SparkSession, model: Model, sizes: Sequence[Size]) -> Column:
+    """An array with, for each size, the weighted sum of its trees' outputs for ``FEATURES``.
+
+    A classification tree outputs the share of class 1 in a node, a boosting tree its prediction.
+    """
+    shared = spark.sparkContext.broadcast(tuple(_read_nodes(spark, model)))
+
+    def score(batch):
+        rows = batch.flatten().to_numpy().reshape(len(batch), -1)
+        nodes, starts = _Nodes(*shared.value), range(0, len(rows), _ROWS_AT_ONCE)
+        sums = [_walk(nodes, rows[i : i + _ROWS_AT_ONCE], sizes) for i in starts]
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(sizes)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(sums).ravel())
+
+    return F.arrow_udf(score, "array<double>")(vector_to_array(FEATURES))
+
+
+def _walk(nodes: _Nodes, rows: np.ndarray, sizes: Sequence[Size]) -> np.ndarray:
+    """Send all rows down all trees one level at a time, reading off each size on the way."""
+    at = np.broadcast_to(nodes.roots, (len(rows), len(nodes.roots)))
+    sums = np.zeros((len(rows), len(sizes)))
+    for depth in range(1, max(size.depth for size in sizes) + 1):
+        goes_left = np.take_along_axis(rows, nodes.feature[at], axis=1) <= nodes.threshold[at]
+        at = np.where(goes_left, nodes.left[at], nodes.right[at])
+        for index, size in enumerate(sizes):
+            if size.depth == depth:
+                sums[:, index] = nodes.value[at[:, : size.trees]].sum(axis=1)
+    return sums
+
+
+def _read_nodes(spark: SparkSession, model: Model) -> _Nodes:
+    """The model's nodes, taken from its saved form: one Parquet row per node, ids from 0."""
+    is_ensemble = hasattr(type(model), "treeWeights")
+    count = model.totalNumNodes if is_ensemble else model.numNodes
+    if count > MAX_NODES:
+        raise ValueError(f"a model of {count} nodes is too large to send to every executor")
+    folder = scratch_folder(spark, "trees")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
+    saved = saved.selectExpr(*(["treeID", "nodeData.*"] if is_ensemble else ["0 AS treeID", "*"]))
+    share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
+    table = saved.selectExpr(
+        "treeID",
+        "id",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "if(leftChild < 0, id, leftChild) AS left",
+        "if(rightChild < 0, id, rightChild) AS right",
+        f"if(size(impurityStats) = 2, {share}, prediction) AS value",
+    ).toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, ids, feature, threshold, left, right, value = (c.to_numpy() for c in table.columns)
+    roots = np.flatnonzero(ids == 0)
+    weights = np.array(model.treeWeights if is_ensemble else [1.0])
+    return _Nodes(
+        roots, feature, threshold, left + roots[tree], right + roots[tree], value * weights[tree]
+    )
