@@ -22,7 +22,7 @@ from tablewright.functions import sql
 from tablewright.functions.columns import numeric_columns, row_bytes, text_columns, with_expressions
 from tablewright.ml.stages import ConstantFill, Imputer, Stage, StageWriter, Standardizer, param
 from tablewright.operators.cleaning import Fill
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.operators.ordering import with_row_numbers
 from tablewright.operators.profiling import category_counts
 from tablewright.runtime import Measured, checkpoint, measure, together
@@ -93,15 +93,14 @@ class _DictionaryModel(Stage, Model, HasInputCols):
 
     def _with_codes(self, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """Join each column's code, NULL for unknown values; also returns the new columns' names."""
-        codes, spread_by = {}, df.columns
+        codes, lookups = {}, []
         for position, (name, seen) in enumerate(self._seen().items()):
             codes[name] = f"_code_{position}"
             entries = self.dictionary.where(f"position = {position}").selectExpr(
                 f"value AS {sql.quote(name)}", f"code AS {codes[name]}"
             )
-            lookup = Measured(entries, seen.distinct, seen.bytes)
-            df = lookup_join(df, lookup, name, spread_by=spread_by)
-        return df, codes
+            lookups.append(Lookup(Measured(entries, seen.distinct, seen.bytes), name))
+        return lookup_join(df, *lookups), codes
 
 
 class _IndexerParams(Stage):

@@ -19,35 +19,47 @@ MAX_SALTS = 65_536
 MAX_BAND_VALUE = 10_000
 
 
+class Lookup(NamedTuple):
+    """A table whose ``key`` column matches the facts' column ``on``.
+
+    If the two names are the same, as by default, the result has that column once.
+    """
+
+    table: DataFrame | Measured
+    on: str
+    key: str | None = None
+
+
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame | Measured,
-    on: str,
-    lookup_key: str | None = None,
-    spread_by: Sequence[str] | None = None,
+    facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Left-join ``lookup`` to ``facts``.
+    """Left-join each lookup to ``facts``.
 
     A lookup whose measured size is within the broadcast limit is broadcast. A larger one is
     shuffled, and each key too frequent for one task is spread over as many tasks as it needs, by a
-    hash of ``spread_by`` (all fact columns unless given). ``lookup_key`` names the lookup's key
-    if that differs from ``on``; both key columns are then kept.
+    hash of ``spread_by`` (all fact columns unless given).
     """
-    table = lookup if isinstance(lookup, Measured) else measure(lookup)
-    key = column(lookup_key or on).cast(facts.schema[on].dataType)
-    right = table.frame.withColumn("_key", key)
-    if lookup_key is None:
-        right = right.drop(on)
-    matches = column(on) == F.col("_key")
-    if table.bytes <= setting(facts.sparkSession, BROADCAST_BYTES):
-        return facts.join(F.broadcast(right), matches, "left").drop("_key")
-
-    hot = F.broadcast(_hot_keys(facts, on))
-    salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*map(column, spread_by or facts.columns))
+    limit, joined = setting(facts.sparkSession, BROADCAST_BYTES), facts
+    for table, on, key in lookups:
+        table = table if isinstance(table, Measured) else measure(table)
+        right = table.frame.withColumn("_key", column(key or on).cast(facts.schema[on].dataType))
+        right = right if key else right.drop(on)
+        if table.bytes <= limit:
+            joined = joined.join(F.broadcast(right), column(on) == F.col("_key"), "left")
+        else:
+            # Counting keys before any join keeps the plan from doubling with every lookup.
+            joined = _salted_join(joined, right, on, _hot_keys(facts, on), spread_by or facts.columns)
+        joined = joined.drop("_key")
+    return joined
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: str, hot_keys: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    hot, salts = F.broadcast(hot_keys), F.coalesce("_salts", F.lit(1))
     salted = (
-        facts.join(hot, F.xxhash64(column(on)) == F.col("_hot"), "left")
-        .withColumn("_salt", F.pmod(row_hash, salts))
+        left.join(hot, F.xxhash64(column(on)) == F.col("_hot"), "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(*map(column, spread_by)), salts))
         .drop("_hot", "_salts")
     )
     copied = (
@@ -55,8 +67,8 @@ def lookup_join(
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
         .drop("_hot", "_salts")
     )
-    joined = salted.join(copied, matches & (F.col("_salt") == F.col("_copy")), "left")
-    return joined.drop("_key", "_salt", "_copy")
+    matches = (column(on) == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
+    return salted.join(copied, matches, "left").drop("_salt", "_copy")
 
 
 def _hot_keys(facts: DataFrame, on: str) -> DataFrame:
@@ -85,7 +97,7 @@ def full_outer_enrich(facts: DataFrame, lookup: DataFrame, on: str, lookup_key:
     table = measure(lookup)
     used = facts.select(column(on).alias(lookup_key)).distinct()
     unmatched = table.frame.join(used, lookup_key, "left_anti")
-    matched = lookup_join(facts, table, on, lookup_key)
+    matched = lookup_join(facts, Lookup(table, on, lookup_key))
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import draws
 from tablewright.functions.columns import column
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.operators.ordering import Running, running, with_row_numbers
 
 TRAIN, TEST = "train", "test"
@@ -49,7 +49,7 @@ def with_row_id(scan: DataFrame, name: str = "row_id") -> DataFrame:
     ends = running(lengths, [file], _end=Running("sum", "_length"))
     offsets = ends.selectExpr(file, "_end - _length AS _offset")
     return (
-        lookup_join(placed, offsets, file, spread_by=[row_in_file])
+        lookup_join(placed, Lookup(offsets, file), spread_by=[row_in_file])
         .withColumn(name, F.col("_offset") + F.col(row_in_file))
         .drop("_offset", *FILE_POSITION)
     )

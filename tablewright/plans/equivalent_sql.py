@@ -1,4 +1,4 @@
-"""The DuckDB statements that say in plain SQL what the queries return."""
+"""The DuckDB statements that say in plain SQL what the queries and job steps return."""
 
 from __future__ import annotations
 
@@ -7,18 +7,19 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\{\{ (\w+) \}\}")
+_INCLUDE = re.compile(r"\{\{ (\w+/\w+) \}\}")
 
 
-def equivalent_sql(query: Callable) -> str:
-    """The statement in ``<query name>.sql`` beside the query's module.
+def equivalent_sql(function: Callable) -> str:
+    """The statement in ``<function name>.sql`` beside the function's module.
 
-    ``{{ name }}`` in a statement stands for the statement of another file in that folder.
+    In a statement, ``{{ package/name }}`` stands for that file under ``plans`` as a subquery.
     """
-    folder = Path(inspect.getfile(query)).parent
+    return _load(Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql"))
 
-    def load(name: str) -> str:
-        statement = (folder / f"{name}.sql").read_text(encoding="utf-8")
-        return _INCLUDE.sub(lambda include: f"(\n{load(include[1])})", statement)
 
-    return load(query.__name__)
+def _load(path: Path) -> str:
+    def subquery(include: re.Match) -> str:
+        return f"(\n{_load(Path(__file__).parent / f'{include[1]}.sql')})"
+
+    return _INCLUDE.sub(subquery, path.read_text(encoding="utf-8"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.operators.ordering import Running, running
 from tablewright.operators.relational import union_all
 from tablewright.runtime import Measured, measure
@@ -25,7 +25,7 @@ def answer_customer_requests(requests: DataFrame, orders: DataFrame) -> DataFram
         F.max("order_id").alias("last_order_id"),
     )
     asked = requests.where("customer_id IS NOT NULL").select("request_id", "customer_id")
-    return lookup_join(asked, per_customer, "customer_id").selectExpr(
+    return lookup_join(asked, Lookup(per_customer, "customer_id")).selectExpr(
         "request_id",
         "coalesce(n_orders, 0) AS n_orders",
         "total_amount",
@@ -42,15 +42,17 @@ def answer_range_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """
     asked = requests.where("product_category IS NOT NULL")
     timeline = measure(_totals_at_bounds(asked, orders))
-    answered = asked.selectExpr(
+
+    def at(bound: str, totals: str) -> Lookup:
+        entries = timeline.frame.selectExpr(f"(product_category, order_date) AS {bound}", totals)
+        return Lookup(Measured(entries, timeline.rows, timeline.bytes), bound)
+
+    bounded = asked.selectExpr(
         "request_id",
         "(product_category, start_date AS order_date) AS start_key",
         "(product_category, end_date AS order_date) AS end_key",
     )
-    for bound, totals in (("start_key", "before"), ("end_key", "through")):
-        entries = timeline.frame.selectExpr(f"(product_category, order_date) AS {bound}", totals)
-        lookup = Measured(entries, timeline.rows, timeline.bytes)
-        answered = lookup_join(answered, lookup, bound, spread_by=["request_id"])
+    answered = lookup_join(bounded, at("start_key", "before"), at("end_key", "through"))
     found = "through.orders > before.orders"
     amount = "if(through.amounts > before.amounts, through.total - before.total, NULL)"
     return answered.selectExpr(
