@@ -8,7 +8,7 @@ it only if its measured size allows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, Pipeline
@@ -170,13 +170,19 @@ class OneHotModel(_OneHotParams, _DictionaryModel):
         return self._starts()[-1]
 
     def feature_names(self) -> list[str]:
-        """``<column>_<value>`` for each position."""
+        """``<column>_<value>`` for each position.
+
+        Spark's column names ignore case, so a name that would repeat an earlier one is numbered.
+        """
         self._require_dense_width()
-        entries, names = sorted(self.dictionary.select("position", "code", "value").collect()), []
+        entries, names = sorted(self.dictionary.select("position", "code", "value").collect()), {}
         for position, (name, seen) in enumerate(self._seen().items()):
             values = [entry.value for entry in entries if entry.position == position]
-            names += [f"{name}_{value}" for value in values + [None] * seen.has_null]
-        return names
+            for value in values + ["null"] * seen.has_null:
+                options = chain([f"{name}_{value}"], (f"{name}_{value}_{n}" for n in count(2)))
+                free = next(option for option in options if option.lower() not in names)
+                names[free.lower()] = free
+        return list(names.values())
 
     def _require_dense_width(self) -> None:
         if self.width() > MAX_DENSE_WIDTH:

@@ -8,17 +8,18 @@ a table with one row per range carries in what the other ranges contribute.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
-from tablewright.runtime import ROWS_PER_TASK, Measured, measure, setting
+from tablewright.runtime import ROWS_PER_TASK, Measured, checkpoint, measure, setting
 
 MAX_RANGES = 16_384
+RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 8
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -36,19 +37,17 @@ class Running:
     expression: str
     span: Literal["up_to", "from", "group"] = "up_to"
 
-    def over(self, value: Column, group: Column, order: Sequence[Column], skip: int = 0) -> Column:
+    def over(
+        self, value: Column, group: Sequence[Column], order: Sequence[Column], skip: int = 0
+    ) -> Column:
         """The aggregate as a window function that stops ``skip`` rows short of the current one."""
-        return _AGGREGATES[self.function](value).over(self._frame(group, order, skip))
-
-    def _frame(self, group: Column, order: Sequence[Column], skip: int) -> WindowSpec:
-        window = Window.partitionBy(group)
-        if self.span == "group":
-            return window.orderBy(*order).rowsBetween(
-                Window.unboundedPreceding, Window.unboundedFollowing
-            )
         # A frame that is open at its end is recomputed for every row, so reverse the order instead.
-        directed = order if self.span == "up_to" else [key.desc() for key in order]
-        return window.orderBy(*directed).rowsBetween(Window.unboundedPreceding, -skip)
+        directed = [key.desc() for key in order] if self.span == "from" else order
+        end = Window.unboundedFollowing if self.span == "group" else -skip
+        window = Window.partitionBy(*group).orderBy(*directed)
+        return _AGGREGATES[self.function](value).over(
+            window.rowsBetween(Window.unboundedPreceding, end)
+        )
 
 
 def running(
@@ -60,41 +59,27 @@ def running(
     has to be sorted. The input is checkpointed, and its measured size decides the number of ranges.
     """
     table = rows if isinstance(rows, Measured) else measure(rows)
-    df = table.frame
-    group = F.struct(*map(column, by))
-    keys = [column(name) for name in order]
-    ranges = min(math.ceil(table.rows / setting(df.sparkSession, ROWS_PER_TASK)), MAX_RANGES)
-    if ranges <= 1:
+    df, keys, groups = table.frame, [column(n) for n in order], [column(n) for n in by]
+    tasks = math.ceil(table.rows / setting(df.sparkSession, ROWS_PER_TASK))
+    if tasks <= 1:
+        group = groups or [F.struct()]
         return df.withColumns(
             {name: m.over(F.expr(m.expression), group, keys) for name, m in measures.items()}
         )
 
-    sort_key = F.struct(*map(column, by), *keys)
-    sliced = (
-        df.withColumn("_bounds", _range_bounds(table, sort_key, ranges))
-        .withColumn("_slice", F.struct(group.alias("group"), _range_of(sort_key).alias("range")))
-        .drop("_bounds")
-    )
-    piece = F.col("_slice")
-    totals = sliced.groupBy(piece).agg(
-        *[_AGGREGATES[m.function](F.expr(m.expression)).alias(n) for n, m in measures.items()]
-    )
-    carried = totals.select(
-        piece,
-        *[
-            m.over(column(name), piece["group"], [piece["range"]], skip=1).alias(f"_other_{name}")
-            for name, m in measures.items()
-        ],
+    sliced = _with_range(table, F.struct(*groups, *keys), min(tasks * RANGES_PER_TASK, MAX_RANGES))
+    piece = [F.col("_range"), *groups]
+    local = sliced.withColumns(
+        {name: m.over(F.expr(m.expression), piece, keys) for name, m in measures.items()}
     )
+    carried = F.broadcast(_carried(sliced, groups, measures))
 
     def whole(name: str, m: Running) -> Column:
-        other = column(f"_other_{name}")
-        if m.span == "group":
-            return other
-        return _MERGES[m.function](m.over(F.expr(m.expression), piece, keys), other)
+        merge = F.coalesce if m.span == "group" else _MERGES[m.function]
+        return merge(column(f"_carried_{name}"), column(name)).alias(name)
 
-    return sliced.join(carried, "_slice").select(
-        *map(column, df.columns), *[whole(name, m).alias(name) for name, m in measures.items()]
+    return local.join(carried, F.struct(*piece) == F.col("_piece"), "left").select(
+        *map(column, df.columns), *[whole(name, m) for name, m in measures.items()]
     )
 
 
@@ -105,10 +90,33 @@ def with_row_numbers(
     return running(rows, order, by, **{name: Running("sum", "1L")})
 
 
-def _range_bounds(table: Measured, sort_key: Column, ranges: int) -> Column:
-    """About ``ranges`` sorted keys that cut the table evenly, as a scalar subquery.
+def _carried(
+    sliced: DataFrame, groups: Sequence[Column], measures: Mapping[str, Running]
+) -> DataFrame:
+    """What each piece of a group takes over from that group's other ranges.
+
+    Only groups that cross a range boundary are listed. A range shares at most its first and its
+    last group with others, so there are never more than twice ``MAX_RANGES`` rows.
+    """
+    totals = sliced.groupBy("_range", *groups).agg(
+        *[_AGGREGATES[m.function](F.expr(m.expression)).alias(n) for n, m in measures.items()]
+    )
+    group, ranges = groups or [F.struct()], [F.col("_range")]
+    carried = totals.select(
+        F.struct("_range", *groups).alias("_piece"),
+        F.count("*").over(Window.partitionBy(*group)).alias("_pieces"),
+        *[
+            m.over(column(name), group, ranges, skip=1).alias(f"_carried_{name}")
+            for name, m in measures.items()
+        ],
+    )
+    return carried.where("_pieces > 1")
+
+
+def _with_range(table: Measured, sort_key: Column, ranges: int) -> DataFrame:
+    """Add ``_range``, a number that grows with the sort key and cuts the table about evenly.
 
-    The sample is chosen by hash, so every evaluation finds the same bounds.
+    The bounds come from a sample chosen by hash, so every evaluation finds the same ones.
     """
     wanted = ranges * SAMPLES_PER_RANGE
     sample = (
@@ -116,18 +124,15 @@ def _range_bounds(table: Measured, sort_key: Column, ranges: int) -> Column:
         .where(F.pmod(F.xxhash64("key"), max(table.rows // wanted, 1)) == 0)
         .distinct()
         .orderBy(F.xxhash64("key"), "key")
-        .limit(wanted)
+        .limit(wanted - 1)
     )
     keys = F.sort_array(F.collect_list("key"))
-    return sample.agg(F.filter(keys, lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0)).scalar()
-
-
-def _range_of(sort_key: Column) -> Column:
-    """How many of the bounds lie at or below the key, by binary search."""
-    steps = [1 << power for power in reversed(range(MAX_RANGES.bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        bound = F.get("_bounds", passed + step - 1)
-        return F.when(bound <= sort_key, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    evenly_spaced = F.filter(keys, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
+    bounds = checkpoint(sample.agg(evenly_spaced.alias("bounds"))).scalar()
+
+    # A binary search with one projection per step, all of which compile into a single loop.
+    df, passed = table.frame.withColumn("_range", F.lit(0)), F.col("_range")
+    for power in reversed(range((ranges - 1).bit_length())):
+        is_beyond = F.get(bounds, passed + (2**power - 1)) <= sort_key
+        df = df.withColumn("_range", F.when(is_beyond, passed + 2**power).otherwise(passed))
+    return df

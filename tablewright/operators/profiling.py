@@ -43,7 +43,7 @@ def numeric_cells(
     return cells.selectExpr(*groups, "position", f"{sql.finite('value')} AS value", "n")
 
 
-def _with_every_position(cells: DataFrame, width: int) -> DataFrame:
+def with_every_position(cells: DataFrame, width: int) -> DataFrame:
     """Add an empty cell per column, so that a table without rows still lists its columns."""
     blanks = cells.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS position")
     return cells.unionByName(blanks, allowMissingColumns=True)
@@ -59,9 +59,9 @@ def ranked_values(
     row whose ``value`` is NULL and which takes no rank.
     """
     cells = numeric_cells(df, columns, by, weight)
-    if not by:
-        cells = _with_every_position(cells, len(columns))
     counts = cells.groupBy(*map(column, by), "position", "value").agg(F.sum("n").alias("n"))
+    if not by:
+        counts = with_every_position(counts, len(columns))
     present = "if(value IS NULL, 0L, n)"
     ranked = running(
         counts,
@@ -198,7 +198,7 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The exact number of distinct non-NULL values of each text column."""
     columns = text_columns(df) if columns is None else columns
-    values = _with_every_position(category_counts(df, columns), len(columns))
+    values = with_every_position(category_counts(df, columns), len(columns))
     counted = values.groupBy("position").agg(F.count("value").alias("n_distinct"))
     return counted.select(column_name(columns), "n_distinct")
 
@@ -241,36 +241,3 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
     counts = df.groupBy(column(label)).agg(F.count("*").alias("n"))
     labelled = F.when(column(label).isNotNull(), F.col("n"))
     return counts.withColumn("share", labelled / counts.agg(F.sum(labelled)).scalar())
-
-
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson's coefficient for each ordered pair of columns, over the rows that have both.
-
-    It is NULL where either column is constant on those rows. One pass computes the upper triangle.
-    """
-    columns = numeric_columns(df) if columns is None else columns
-    pairs = [(a, b) for a in range(len(columns)) for b in range(a, len(columns))]
-    firsts, seconds = (sql.array(map(str, side)) for side in zip(*pairs))
-    values = sql.array(sql.finite(sql.quote(name)) for name in columns)
-    paired = (
-        df.selectExpr(f"{values} AS cells")
-        .selectExpr("cells", f"posexplode({firsts}) AS (position, a)")
-        .selectExpr("position", "cells[a] AS x", f"cells[{seconds}[position]] AS y")
-        .where("x + y IS NOT NULL")
-    )
-    triangle = (
-        _with_every_position(paired, len(pairs))
-        .groupBy("position")
-        .agg(
-            F.expr("count(x) AS n"),
-            F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))) AS correlation"),
-        )
-    )
-    named = triangle.select(
-        column_name([columns[a] for a, _ in pairs], "a"),
-        column_name([columns[b] for _, b in pairs], "b"),
-        "n",
-        "correlation",
-    )
-    mirrored = "array_distinct(array(struct(a, b), struct(b AS a, a AS b)))"
-    return named.selectExpr(f"inline({mirrored}) AS (column_a, column_b)", "n", "correlation")

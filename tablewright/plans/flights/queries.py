@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import distributions, profiling
 from tablewright.operators.cleaning import cast_columns
+from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.relational import project
 from tablewright.operators.sampling import FILE_POSITION, sample_exact, with_file_position
 from tablewright.plans.flights.jobs import ANALYSED, DELAYS, HISTOGRAM_BINS, SEED
@@ -59,7 +60,7 @@ def flight_delay_scatter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flight_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Pearson correlation matrix of the delays and related measures."""
-    return profiling.correlation_matrix(_flights(spark, sf_dir), [*MEASURES, "cancelled"])
+    return correlation_matrix(_flights(spark, sf_dir), [*MEASURES, "cancelled"])
 
 
 def flight_medians_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
