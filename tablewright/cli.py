@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.ml.training import save_model
 from tablewright.ml.tuning import Search
 from tablewright.plans.cars import jobs as cars
 from tablewright.plans.census import jobs as census
@@ -77,7 +78,7 @@ def _inferred_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _keep_models(spark: SparkSession, search: Search, output: str) -> DataFrame:
     for family, model in search.models.items():
-        model.write().overwrite().save(f"{output}/models/{family}")
+        save_model(model, f"{output}/models/{family}")
     return search.report(spark)
 
 
@@ -122,7 +123,8 @@ def census_report(spark: SparkSession, args: Namespace) -> None:
 @command("input", "output", "multiline")
 def flight_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report how the delays in wide flight CSV files are distributed."""
-    return flights.delay_report(flights.read_flights(spark, args.input, args.multiline), args.output)
+    reports = flights.read_flights(spark, args.input, args.multiline)
+    return flights.delay_report(reports, args.output)
 
 
 @command("input", "output", "multiline")
@@ -184,7 +186,7 @@ def heart_forest(spark: SparkSession, args: Namespace) -> None:
 def heart_train(spark: SparkSession, args: Namespace) -> None:
     """Store the logistic regression that stream-exams scores with."""
     raw = exams.read_modelling_columns(spark, args.input, multiline=args.multiline)
-    models.train_logistic(raw).write().overwrite().save(args.output)
+    save_model(models.train_logistic(raw), args.output)
 
 
 @command("input", "pages", "output", "resume")
@@ -209,7 +211,7 @@ def passenger_tune(spark: SparkSession, args: Namespace) -> None:
 @command("input", "output", "multiline")
 def passenger_train(spark: SparkSession, args: Namespace) -> None:
     """Fit and store a survival model with its preprocessing."""
-    passengers.train_survival_model(_inferred_csv(spark, args), args.output)
+    passengers.train_survival_model(files.stash(_inferred_csv(spark, args)), args.output)
 
 
 @command("input", "model", "output", "multiline")

@@ -35,9 +35,7 @@ from tablewright.runtime import checkpoint, concurrently
 UNLIMITED_DEPTH = 30
 TREES_PER_FIT = 50
 
-# No leaf holds less than this share of the training rows. It is without effect on small inputs and
-# keeps deep trees, which every executor must hold, from growing with large ones.
-MIN_LEAF_SHARE = 2**-16
+MAX_LEAVES = 2**14
 
 _OUTPUT = "_output"
 _PROBABILITY_ONLY = {"probabilityCol": _OUTPUT, "rawPredictionCol": "", "predictionCol": ""}
@@ -219,6 +217,14 @@ class RbfSvm(_Linear):
         return score_separately(linear, expanded, kernel.transform(rows))
 
 
+def _least_leaf_share(depth: int) -> float:
+    """Keeps a deep tree, which every executor must hold, from growing with the data.
+
+    With up to ``MAX_LEAVES`` training rows a leaf may still hold a single one.
+    """
+    return 1 / MAX_LEAVES if 2**depth > MAX_LEAVES else 0.0
+
+
 class _Trees(Classifier):
     """Tree models for labels 0 and 1; the score is the chance of 1."""
 
@@ -237,7 +243,7 @@ class DecisionTree(_Trees):
     def fit(self, training: TrainingSet) -> list[Transformer]:
         learner = DecisionTreeClassifier(
             maxDepth=self.depth,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
+            minWeightFractionPerNode=_least_leaf_share(self.depth),
             seed=self.seed,
             **_PROBABILITY_ONLY,
         )
@@ -271,7 +277,7 @@ class RandomForest(_Trees):
                 numTrees=min(TREES_PER_FIT, self.trees - first_tree),
                 maxDepth=self.depth,
                 featureSubsetStrategy="sqrt",
-                minWeightFractionPerNode=MIN_LEAF_SHARE,
+                minWeightFractionPerNode=_least_leaf_share(self.depth),
                 # Without this, every task of every level is sent all the trees grown so far.
                 cacheNodeIds=True,
                 seed=self.seed + (first_tree << 24),
@@ -326,6 +332,10 @@ class BoostedTrees(_Trees):
         verdict = _verdict(training, "chance")
         return [_fit(learner, training), verdict]
 
+    @property
+    def passes(self) -> int:
+        return self.rounds * self.depth
+
     @property
     def kin(self) -> Hashable:
         return replace(self, rounds=1)

@@ -195,20 +195,20 @@ class OneHotModel(_OneHotParams, _DictionaryModel):
             null_code = seen.distinct if seen.has_null else "NULL"
             code = f"nvl2({sql.quote(name)}, {codes[name]}, {null_code})"
             places.append(f"int({start} + {code})")
-        ones = f"array_compact(CAST({sql.array(places)} AS ARRAY<INT>))"
-        return self._lay_out(coded, ones, places).drop(*codes.values())
+        return self._lay_out(coded, places).drop(*codes.values())
 
-    def _lay_out(self, df: DataFrame, ones: str, places: Sequence[str]) -> DataFrame:
+    def _lay_out(self, df: DataFrame, places: Sequence[str]) -> DataFrame:
         layout, output, width = self.value("layout", "flags"), self.getOutputCol(), self.width()
         if layout == "positions":
+            ones = f"array_compact(CAST({sql.array(places)} AS ARRAY<INT>))"
             return df.withColumn(output, F.expr(ones))
         self._require_dense_width()
-        is_set = f"if({{}} IN ({', '.join(places) or 'NULL'}), 1, 0)"
+        listed = ", ".join(places) or "NULL"
         if layout == "columns":
             names = enumerate(self.feature_names())
-            return with_expressions(df, {name: is_set.replace("{}", str(i), 1) for i, name in names})
-        flag = is_set.replace("{}", "_place", 1)
-        flags = F.expr(f"transform(array_repeat(0, {width}), (_zero, _place) -> {flag})")
+            return with_expressions(df, {name: f"if({i} IN ({listed}), 1, 0)" for i, name in names})
+        zeros = f"array_repeat(0, {width})"
+        flags = F.expr(f"transform({zeros}, (_zero, _place) -> if(_place IN ({listed}), 1, 0))")
         if layout == "flags":
             return df.withColumn(output, flags)
         size = {"ml_attr": {"num_attrs": width}}

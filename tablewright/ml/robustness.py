@@ -16,7 +16,8 @@ from tablewright.functions.columns import with_expressions
 from tablewright.operators.evaluation import accuracy
 from tablewright.sources.files import inline_table
 
-_TRIAL_SCHEMA = "trial INT, test_rows BIGINT, accuracy DOUBLE, mean_accuracy DOUBLE, std_error DOUBLE"
+_TRIAL_SCHEMA = """
+    trial INT, test_rows BIGINT, accuracy DOUBLE, mean_accuracy DOUBLE, std_error DOUBLE"""
 
 
 def perturb(
@@ -56,8 +57,9 @@ class NoiseTest:
         std = f"if(trial = 0, 0D, {sql.number(self.std)})"
         noisy = perturb(copies, self.columns, [*self.key, "trial"], std, self.seed)
         scored = accuracy(self.model.transform(noisy), self.label, by=["trial"])
-        rows = "n + n_skipped"
-        results = scored.selectExpr("trial", f"{rows} AS test_rows", f"n_correct / ({rows}) AS accuracy")
+        results = scored.selectExpr(
+            "trial", "n + n_skipped AS test_rows", "n_correct / (n + n_skipped) AS accuracy"
+        )
         return sorted(results.collect())
 
     def report(self, trials: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.ml.stages import FEATURES
 from tablewright.runtime import checkpoint, together
+from tablewright.sources import storage
 
 MAX_CLASSES = 1000
 
@@ -53,6 +54,11 @@ class Classifier(ABC):
             return [self.without_choice(training.classes)]
         return self.fit(training)
 
+    @property
+    def passes(self) -> int:
+        """Roughly how many Spark jobs a fit runs one after the other. Long fits start first."""
+        return 100
+
     @property
     def kin(self) -> Hashable:
         """Classifiers with the same value are tuned together by ``score_together``."""
@@ -125,6 +131,13 @@ def train(
     return prepare(rows, preparation, key, label).train(classifier)
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a model for ``PipelineModel.load``, replacing an earlier one."""
+    writer = model.write()
+    storage.require_replaceable(writer.sparkSession, path)
+    writer.overwrite().save(path)
+
+
 def _tasks_for(rows: int) -> int:
     worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), TASKS_FOR_MEDIUM_INPUT)
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)

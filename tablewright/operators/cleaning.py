@@ -121,8 +121,8 @@ def learn_fills(df: DataFrame, rules: Sequence[Fill]) -> list[float | None]:
         learned = moments(values, names)
     else:
         wanted = sorted({rule.statistic for rule in rules})
-        statistics = column_statistics(values, names).where("n > 0")
-        learned = {row.column_name: row for row in statistics.select("column_name", *wanted).collect()}
+        statistics = column_statistics(values, names).where("n > 0").select("column_name", *wanted)
+        learned = {row.column_name: row for row in statistics.collect()}
     return [
         learned[name][rule.statistic] if name in learned else rule.default
         for name, rule in zip(names, rules)
@@ -131,9 +131,8 @@ def learn_fills(df: DataFrame, rules: Sequence[Fill]) -> list[float | None]:
 
 def apply_fills(df: DataFrame, rules: Sequence[Fill], values: Sequence[float | None]) -> DataFrame:
     """Apply rules with values learned earlier, perhaps from other rows. Columns become DOUBLE."""
-    return with_expressions(
-        df, {rule.column: rule.filled_with(value) for rule, value in zip(rules, values, strict=True)}
-    )
+    fills = zip(rules, values, strict=True)
+    return with_expressions(df, {rule.column: rule.filled_with(value) for rule, value in fills})
 
 
 def impute(df: DataFrame, rules: Sequence[Fill]) -> DataFrame:

@@ -43,7 +43,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
             values = np.stack([cells.to_numpy(zero_copy_only=False) for cells in batch.columns])
             present = np.isfinite(values).astype(float)
             values[present == 0] = 0
-            sums += [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
+            sums[:3] += [power @ present.T for power in (present, values, values**2)]
+            sums[3] += values @ values.T
         n, x, xx, xy = sums
         flat = [matrix.ravel() for matrix in (n, x, x.T, xx, xx.T, xy)]
         yield pa.record_batch([np.arange(width**2, dtype=np.int32), *flat], ["position", *_SUMS])

@@ -48,7 +48,8 @@ def lookup_join(
             joined = joined.join(F.broadcast(right), column(on) == F.col("_key"), "left")
         else:
             # Counting keys before any join keeps the plan from doubling with every lookup.
-            joined = _salted_join(joined, right, on, _hot_keys(facts, on), spread_by or facts.columns)
+            hot_keys = _hot_keys(facts, on)
+            joined = _salted_join(joined, right, on, hot_keys, spread_by or facts.columns)
         joined = joined.drop("_key")
     return joined
 
@@ -84,7 +85,7 @@ def _hot_keys(facts: DataFrame, on: str) -> DataFrame:
         .where(F.col("count") > per_task)
         .orderBy(F.desc("count"), "_hot")
         .limit(MAX_HOT_KEYS)
-        .select("_hot", F.least(F.ceil(F.col("count") / per_task), F.lit(MAX_SALTS)).alias("_salts"))
+        .selectExpr("_hot", f"least(ceil(count / {per_task}), {MAX_SALTS}) AS _salts")
     )
 
 

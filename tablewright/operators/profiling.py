@@ -232,7 +232,9 @@ def group_average(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFr
     """Per group: ``n_rows``, the ``n_values`` that are present and their ``average``."""
     value = F.expr(sql.finite(sql.quote(measure)))
     return df.groupBy(*map(column, by)).agg(
-        F.count("*").alias("n_rows"), F.count(value).alias("n_values"), F.avg(value).alias("average")
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        F.avg(value).alias("average"),
     )
 
 

@@ -125,11 +125,13 @@ def stratified_folds(
     """Add ``fold``, from 0, such that fold sizes differ by at most one, per class and overall."""
 
     def fold_sizes(rows: Mapping[Any, int]) -> dict[Any, list[int]]:
-        dealt = accumulate(rows.values(), initial=0)
-        return {
-            stratum: [n // folds + ((fold - start) % folds < n % folds) for fold in range(folds - 1)]
-            for (stratum, n), start in zip(rows.items(), dealt)
-        }
+        sizes, dealt = {}, 0
+        for stratum, n in rows.items():
+            # Each class deals its spare rows onward from the fold where the previous one stopped.
+            each, spare = divmod(n, folds)
+            sizes[stratum] = [each + ((fold - dealt) % folds < spare) for fold in range(folds - 1)]
+            dealt += spare
+        return sizes
 
     return df.withColumn("fold", _exact_parts(df, key, seed, "fold", label, fold_sizes))
 

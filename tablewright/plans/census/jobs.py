@@ -13,8 +13,7 @@ from tablewright.operators.joins import full_outer_enrich
 from tablewright.operators.profiling import group_average, missing_profile
 from tablewright.operators.relational import matching
 from tablewright.plans.reports import write_reports
-from tablewright.runtime import checkpoint
-from tablewright.sources.files import inline_table, read_lines
+from tablewright.sources.files import inline_table, read_lines, stash
 
 # The fields of a census line in order, with how each is written.
 FIELDS = {
@@ -58,7 +57,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Decimals are truncated. A field that is absent, empty or unreadable is NULL, and the rest of
     its line is still read. The files use no quoting, so every comma separates.
     """
-    split = lines.where("trim(line) != ''").withColumn("line", F.split("line", ",", len(FIELDS) + 1))
+    cells = F.split("line", ",", len(FIELDS) + 1)
+    split = lines.where("trim(line) != ''").withColumn("line", cells)
     fields = {
         name: _typed(F.expr(f"nullif(get(line, {place}), '')"), kind)
         for place, (name, kind) in enumerate(FIELDS.items())
@@ -83,7 +83,7 @@ def report(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     They go to ``<output>/people``, beside reports on the gaps and on marital status.
     """
-    people = checkpoint(read_people(spark, source).drop("file_name"))
+    people = stash(read_people(spark, source).drop("file_name"))
     complete = drop_missing(people)
     products = PairwiseProducts(inputCols=numeric_columns(complete), squares=True)
     statistics = inline_table(

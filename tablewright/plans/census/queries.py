@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import numeric_columns, text_columns
+from tablewright.functions.columns import floating_columns, numeric_columns, text_columns
 from tablewright.ml.encoding import preprocess_by_type
-from tablewright.operators.cleaning import trim_text
+from tablewright.operators.cleaning import cast_columns, drop_missing, trim_text
 from tablewright.operators.profiling import describe
-from tablewright.operators.relational import within
+from tablewright.operators.relational import matching, within
 from tablewright.operators.sampling import chance_by_class, random_split, with_row_id
 from tablewright.plans.census.jobs import gain_by_marital_status
 from tablewright.sources.files import read_table
@@ -34,6 +34,13 @@ def census_gain_by_marital_status(spark: SparkSession, sf_dir: str) -> DataFrame
     return gain_by_marital_status(people)
 
 
+def census_divorced_people(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The divorced people who answered every question, with text trimmed and fractions cut."""
+    people = trim_text(_people(spark, sf_dir), spaces_only=True)
+    whole = cast_columns(people, dict.fromkeys(floating_columns(people), "int"))
+    return matching(drop_missing(whole), {"marital_status": "Divorced"})
+
+
 def census_preprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each person as standardised numbers and the positions of the ones in a one-hot vector."""
     people = _people(spark, sf_dir)

@@ -74,6 +74,7 @@ def export_sample(
     """
     rows = files.read_csv(spark, source, multiline=multiline)
     parts = f"{output}/parts"
-    files.write_csv(sample_fraction(rows, fraction, seed), parts, mode="errorifexists", header=False)
-    sample = files.read_headerless_csv(spark, parts, rows.schema, multiline=multiline)
-    return files.write_single_csv(sample, f"{output}/single", "sample.csv")
+    sample = sample_fraction(rows, fraction, seed)
+    files.write_csv(sample, parts, mode="errorifexists", header=False)
+    written = files.read_headerless_csv(spark, parts, rows.schema, multiline=multiline)
+    return files.write_single_csv(written, f"{output}/single", "sample.csv")

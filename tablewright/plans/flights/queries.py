@@ -66,8 +66,8 @@ def flight_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flight_medians_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact medians and modes of each measure's positive values, as used for filling gaps."""
     positive = [f"if({name} > 0, {name}, NULL) AS {name}" for name in MEASURES]
-    statistics = profiling.column_statistics(_flights(spark, sf_dir).selectExpr(*positive), MEASURES)
-    return statistics.selectExpr(
+    valid = _flights(spark, sf_dir).selectExpr(*positive)
+    return profiling.column_statistics(valid, MEASURES).selectExpr(
         "column_name",
         "n",
         "median",

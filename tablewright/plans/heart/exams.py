@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.relational import project
-from tablewright.sources.files import read_csv, read_csv_columns
+from tablewright.sources.files import read_csv, read_csv_columns, stash
 
 KEY, LABEL = "exam_id", "target"
 
@@ -40,9 +40,13 @@ def read_exams(spark: SparkSession, path: str, multiline: bool = False) -> DataF
 def read_modelling_columns(
     spark: SparkSession, path: str, infer: bool = False, multiline: bool = False
 ) -> DataFrame:
-    """The id, the predictors and the label from a headered CSV file that has at least those."""
+    """The id, the predictors and the label from a headered CSV file that has at least those.
+
+    Fitting takes several passes, so the text is parsed once into a columnar copy.
+    """
     types = f"{KEY} BIGINT, age STRING" if infer else RAW_SCHEMA
-    return project(read_csv(spark, path, types, infer=infer, multiline=multiline), MODELLING_COLUMNS)
+    exams = read_csv(spark, path, types, infer=infer, multiline=multiline)
+    return stash(project(exams, MODELLING_COLUMNS))
 
 
 def with_label(exams: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.columns import numeric_columns
 from tablewright.ml import classifiers
 from tablewright.ml.training import Classifier
 from tablewright.operators.cleaning import to_numeric
+from tablewright.operators.distributions import box_statistics
 from tablewright.operators.profiling import describe, missing_profile
 from tablewright.operators.relational import apply_function, project
-from tablewright.plans.heart import cleaning, models, smoking
+from tablewright.plans.heart import cleaning, jobs, models, smoking
 from tablewright.plans.heart.daily import DailyRun
 from tablewright.plans.heart.exams import KEY, LABEL, MODELLING_COLUMNS, with_label
 from tablewright.plans.pages.jobs import smoking_rates
@@ -31,6 +33,20 @@ def heart_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
     return describe(_exams(spark, sf_dir).drop(KEY))
 
 
+def heart_box_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of every numeric feature of the cleaned exams."""
+    exams = cleaning.clean_basic(_exams(spark, sf_dir))
+    boxes = box_statistics(exams, numeric_columns(exams, [KEY, LABEL]))
+    return boxes.select(
+        "measure", "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers"
+    )
+
+
+def heart_age_pressure_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned exams counted by label on a grid of age and resting blood pressure."""
+    return jobs.age_by_pressure(cleaning.clean_basic(_exams(spark, sf_dir)))
+
+
 def heart_derived_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Age times blood pressure, and cholesterol per beat of peak heart rate."""
     return cleaning.derived_features(_exams(spark, sf_dir))
@@ -39,7 +55,8 @@ def heart_derived_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def heart_custom_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each exam's smoking rate as computed by a caller's own Python function of age and sex."""
     exams = to_numeric(_exams(spark, sf_dir).select(KEY, "age", "sex"), ["age"])
-    rated = apply_function(exams, smoking.adult_rate_rule(), ["age", "sex"], "smoking_rate", "double")
+    rule = smoking.adult_rate_rule()
+    rated = apply_function(exams, rule, ["age", "sex"], "smoking_rate", "double")
     return rated.select(KEY, "smoking_rate")
 
 

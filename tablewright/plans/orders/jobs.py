@@ -47,7 +47,8 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
 
 def current_orders(feed: DataFrame) -> DataFrame:
     """The newest valid line of each order, straight from the feed."""
-    return one_per_key(valid_lines(feed).select(*ORDER_COLUMNS, "line_id"), KEY, ["line_id"], "last")
+    lines = valid_lines(feed).select(*ORDER_COLUMNS, "line_id")
+    return one_per_key(lines, KEY, ["line_id"], "last")
 
 
 class OrderStore:

@@ -12,12 +12,12 @@ from tablewright.functions.columns import numeric_columns, text_columns
 from tablewright.ml.classifiers import Logistic, RandomForest
 from tablewright.ml.encoding import CategoryIndexer, preprocess_by_type
 from tablewright.ml.stages import PairwiseProducts, assembler, gap_filler
-from tablewright.ml.training import train
+from tablewright.ml.training import save_model, train
 from tablewright.ml.tuning import evaluate, grid, grid_search
 from tablewright.operators.sampling import TEST, TRAIN, random_folds, random_split, rows_of
 from tablewright.plans.reports import write_reports
-from tablewright.runtime import checkpoint, together
-from tablewright.sources.files import write_parquet
+from tablewright.runtime import together
+from tablewright.sources.files import stash, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def train_survival_model(passengers: DataFrame, path: str) -> PipelineModel:
     by_type = preprocess_by_type(inputs, [], output="categories", layout="vector", empty_fill=0.0)
     preparation = Pipeline(stages=[*by_type.getStages(), assembler([*numbers, "categories"])])
     model = train(labelled(passengers), preparation, Logistic(), [KEY], LABEL)
-    model.write().overwrite().save(path)
+    save_model(model, path)
     return model
 
 
@@ -76,7 +76,7 @@ def tune_forest(passengers: DataFrame, output: str) -> DataFrame:
     """
     spark = passengers.sparkSession
     preparation = product_features(passengers, with_categories=True)
-    rows = checkpoint(random_split(labelled(passengers).drop(NAME), [KEY], TRAIN_CHANCE, SEED))
+    rows = stash(random_split(labelled(passengers).drop(NAME), [KEY], TRAIN_CHANCE, SEED))
     candidates = grid("forest", lambda depth: RandomForest(TREES, depth, SEED), DEPTHS)
     folded = random_folds(rows_of(rows, TRAIN), [KEY], FOLDS, SEED)
     search = grid_search(folded, preparation, candidates, [KEY], LABEL, FOLDS, "auc")

@@ -93,9 +93,10 @@ def run_contest(
 
     tested = dict.fromkeys(CANDIDATES, (False, None, None))
     if (winner := verdict.decision) in PAIRINGS:
-        clean, *noisy = noise_test(winner, training, testing, settings).run(0, settings.noisy_trials)
+        trials = noise_test(winner, training, testing, settings)
+        clean, *noisy = trials.run(0, settings.noisy_trials)
         tested[winner] = (True, clean.accuracy, fmean(trial.accuracy for trial in noisy))
-        tables.drop(*(table for name, table in preparation.FEATURE_TABLES.items() if name != winner))
+        tables.drop(*(preparation.FEATURE_TABLES[name] for name in PAIRINGS if name != winner))
 
     validation_rows = validated.agg(F.max(F.col("n") + F.col("n_skipped"))).first()[0] or 0
     sizes = (training_rows - validation_rows, validation_rows, test_rows)

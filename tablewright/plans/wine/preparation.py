@@ -56,7 +56,7 @@ class WinePreparation:
         self.spark, self.warehouse, self.settings = warehouse.spark, warehouse, settings
 
     def stages(self, samples: Callable[[], DataFrame]) -> list[Stage]:
-        """Land, clean, split and scale, build maxima, build products. Only the first reads input."""
+        """Land, clean, split and scale, build maxima, build products. Only landing reads input."""
         tables = self.warehouse
 
         def stage(name: str, work: Callable[[], object], *outputs: str) -> Stage:

@@ -12,13 +12,14 @@ from tablewright.ml.robustness import NoiseTest, perturb
 from tablewright.ml.stages import MinMaxScaler, PairwiseProducts
 from tablewright.ml.training import train
 from tablewright.operators.cleaning import drop_missing
+from tablewright.operators.joins import attach_features
 from tablewright.operators.profiling import class_balance
 from tablewright.operators.sampling import TEST, TRAIN, exact_split, rows_of
 from tablewright.plans.wine import contest
 from tablewright.plans.wine.preparation import WinePreparation, clean, inputs_of, typical
 from tablewright.plans.wine.settings import WineSettings
-from tablewright.runtime import checkpoint, scratch_folder
-from tablewright.sources.files import read_table
+from tablewright.runtime import scratch_folder
+from tablewright.sources.files import read_table, stash
 from tablewright.sources.warehouse import Warehouse
 
 SETTINGS = WineSettings()
@@ -73,12 +74,22 @@ def wine_minmax_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scaling.restore(scaling.transform(samples), suffix="_restored")
 
 
-def wine_max_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scaled pairwise maxima of every sample's scaled measures."""
-    samples, steps = _samples(spark, sf_dir), _new_preparation(spark)
+def _stored_features(samples: DataFrame, pairing: str) -> DataFrame:
+    steps = _new_preparation(samples.sparkSession)
     scaling = MinMaxScaler(inputCols=inputs_of(samples, SETTINGS)).fit(samples)
     steps.replace_statistics(scaling)
-    return steps.store_features("max", scaling.transform(samples))
+    return steps.store_features(pairing, scaling.transform(samples))
+
+
+def wine_max_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The scaled pairwise maxima of every sample's scaled measures."""
+    return _stored_features(_samples(spark, sf_dir), "max")
+
+
+def wine_attached_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sample beside its row of the stored table of scaled pairwise products."""
+    samples = _samples(spark, sf_dir)
+    return attach_features(samples, _stored_features(samples, "product"), [KEY])
 
 
 def wine_staged_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,7 +117,7 @@ def wine_multiclass_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _product_noise_test(samples: DataFrame) -> NoiseTest:
-    cleaned = checkpoint(clean(samples, SETTINGS))
+    cleaned = stash(clean(samples, SETTINGS))
     rows = exact_split(cleaned, [KEY], SETTINGS.test_share, SETTINGS.seed)
     return contest.noise_test("product", rows_of(rows, TRAIN), rows_of(rows, TEST), SETTINGS)
 

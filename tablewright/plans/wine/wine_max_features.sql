@@ -1,18 +1,4 @@
-WITH scaled AS (
-    SELECT sample_id, name, place,
-           (value - min(value) OVER w) / coalesce(nullif(max(value) OVER w - min(value) OVER w, 0), 1)
-               AS value
-    FROM {{ wine/measurements }} WINDOW w AS (PARTITION BY name)
-), maxima AS (
-    SELECT a.sample_id, 'max_' || a.name || '_' || b.name AS name, greatest(a.value, b.value) AS value
-    FROM scaled a JOIN scaled b ON a.sample_id = b.sample_id AND a.place < b.place
-), rescaled AS (
-    SELECT sample_id, name,
-           (value - min(value) OVER w) / coalesce(nullif(max(value) OVER w - min(value) OVER w, 0), 1)
-               AS value
-    FROM maxima WINDOW w AS (PARTITION BY name)
-)
-SELECT * FROM rescaled PIVOT (max(value) FOR name IN (
+SELECT * FROM {{ wine/scaled_pairs }} PIVOT (max(value) FOR name IN (
     'max_fixed_acidity_volatile_acidity', 'max_fixed_acidity_citric_acid',
     'max_fixed_acidity_residual_sugar', 'max_fixed_acidity_chlorides',
     'max_fixed_acidity_free_sulfur_dioxide', 'max_fixed_acidity_total_sulfur_dioxide',

@@ -27,6 +27,7 @@ _DEFAULTS = {ROWS_PER_TASK: 100_000, BROADCAST_BYTES: 32 * 2**20, CONCURRENT_JOB
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +35,11 @@ _STARTUP_SETTINGS = {
 _SQL_SETTINGS = {
     # The JVM never compiles methods above 8,000 bytes, which fused wide projections exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep streaming state, such as a growing vocabulary, on disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _checkpoint_setup = threading.Lock()

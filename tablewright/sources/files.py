@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.cleaning import cast_columns
 from tablewright.operators.relational import project
+from tablewright.runtime import scratch_folder
 from tablewright.sources import storage
 
 Schema = T.StructType | str
@@ -33,6 +35,8 @@ _CSV_WRITE = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def as_schema(schema: Schema) -> T.StructType:
     """A schema from DDL text, or the schema itself."""
@@ -70,9 +74,9 @@ def read_csv(
     declared = {field.name: field.dataType for field in as_schema(types or T.StructType())}
     options = {**_CSV_READ, "header": True, "multiLine": multiline}
     found = spark.read.options(**options).csv(path, inferSchema=infer).schema
-    schema = T.StructType(
-        [T.StructField(f.name, declared.get(renames.get(f.name, f.name), f.dataType)) for f in found]
-    )
+    schema = T.StructType()
+    for field in found:
+        schema.add(field.name, declared.get(renames.get(field.name, field.name), field.dataType))
     return spark.read.options(**options).csv(path, schema).withColumnsRenamed(dict(renames))
 
 
@@ -94,6 +98,8 @@ def read_headerless_csv(
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", header: bool = True) -> None:
     """Write a folder of CSV files that ``read_csv`` gives back unchanged, padding included."""
+    if mode == "overwrite":
+        storage.require_replaceable(df.sparkSession, path)
     df.write.options(**_CSV_WRITE).csv(path, mode=mode, header=header)
 
 
@@ -114,9 +120,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: Schema) -> DataFrame
     return spark.read.json(path, schema)
 
 
-def read_xml_rows(spark: SparkSession, path: str, schema: Schema, row_tag: str = "row") -> DataFrame:
-    """Read the ``row_tag`` elements of XML files as a stream, so a file need not fit in memory."""
-    return spark.read.xml(path, rowTag=row_tag, schema=schema, ignoreSurroundingSpaces=False)
+def read_xml_rows(
+    spark: SparkSession, path: str, schema: Schema, row_tag: str = "row"
+) -> DataFrame:
+    """Read the flat ``row_tag`` elements of XML files, which need not fit in memory.
+
+    Fields are read as text and then cast, so one that does not fit its type is NULL on its own.
+    """
+    types = {field.name: field.dataType.simpleString() for field in as_schema(schema)}
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in types])
+    rows = spark.read.xml(path, rowTag=row_tag, schema=as_text, ignoreSurroundingSpaces=False)
+    return cast_columns(rows, types)
 
 
 def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -126,12 +140,21 @@ def read_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder and return the stored rows, so that later steps start from them."""
-    df.write.parquet(path, mode="overwrite")
+    stage_parquet([df], path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stash(df: DataFrame) -> DataFrame:
+    """Store rows that are costly to compute in the shared folder, and return the stored copy.
+
+    Unlike a checkpoint the copy is columnar, so each later pass reads only the columns it needs.
+    """
+    return write_parquet(df, scratch_folder(df.sparkSession, "rows"))
+
+
 def stage_parquet(frames: Sequence[DataFrame], path: str) -> None:
     """Replace the content of a staging folder with the frames, each keeping its own columns."""
+    storage.require_replaceable(frames[0].sparkSession, path)
     for index, frame in enumerate(frames):
         frame.write.parquet(path, mode="append" if index else "overwrite")
 
@@ -153,13 +176,14 @@ def read_lines(
 def read_whole_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """``file_id``, ``file_name`` and ``content`` of each file below a folder that holds any bytes.
 
-    The id is the file's path, so it sorts in listing order.
+    The id is the file's path, so it sorts in listing order. Bytes that are not UTF-8 are replaced,
+    so no file can make the read fail.
     """
-    reader = spark.readStream if stream else spark.read
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
+    return reader.load(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         _file_name().alias("file_name"),
-        F.col("value").alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 

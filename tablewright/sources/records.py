@@ -42,7 +42,7 @@ def _unquoted(cell: str) -> str:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the file's ``header`` names and the raw cells of its other ``rows``."""
+    """Replace ``content`` by the ``header`` names and the raw cells of the other ``rows``."""
     return files.withColumn("rows", _csv_rows(F.col("content"))).selectExpr(
         "* EXCEPT (content, rows)",
         f"transform(get(rows, 0), cell -> {_unquoted('cell')}) AS header",
@@ -102,7 +102,8 @@ def audit(parsed: DataFrame) -> DataFrame:
 
 def records_of(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per record, numbered from 1 in its file. Fields are text; empty ones are NULL."""
-    return parsed.select("file_id", "format", F.posexplode("records").alias("index", "cells")).select(
+    numbered = parsed.select("file_id", "format", F.posexplode("records").alias("index", "cells"))
+    return numbered.select(
         "file_id",
         "format",
         (F.col("index") + 1).alias("record_no"),

@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What a finished write, an interrupted write and a saved pipeline leave in their folder.
+_SIGNS_OF_OUTPUT = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
+
 
 def _resolve(spark: SparkSession, uri: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
@@ -29,6 +32,18 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to go on unless the folder is absent, empty or the output of an earlier Spark write.
+
+    Overwriting empties a folder first, so a mistyped location must not get that far.
+    """
+    system, path = _resolve(spark, folder)
+    if not system.exists(path) or any(exists(spark, f"{folder}/{n}") for n in _SIGNS_OF_OUTPUT):
+        return
+    if len(system.listStatus(path)):
+        raise FileExistsError(f"{folder} holds other files than the output of an earlier run")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new name that is not yet taken."""
     system, path = _resolve(spark, source)

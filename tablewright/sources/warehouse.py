@@ -53,6 +53,7 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Make the table hold exactly these rows and columns, and return it."""
+        storage.require_replaceable(self.spark, self.folder(table))
         df.write.saveAsTable(self._name(table), "parquet", "overwrite", path=self.folder(table))
         return self.spark.table(self._name(table))
 

@@ -21,7 +21,9 @@ from tablewright.sources.records import parse_files
 from tablewright.streaming.sinks import AggregateTable, for_each_batch, start
 
 
-def follow_orders(feed: DataFrame, store: OrderStore, interval: str | None = None) -> StreamingQuery:
+def follow_orders(
+    feed: DataFrame, store: OrderStore, interval: str | None = None
+) -> StreamingQuery:
     """Upsert arriving feed lines into the order table and set each rejected line aside once."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +109,7 @@ class ExamScores:
     def follow(
         self, exams: DataFrame, model_path: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Append each batch's scores. The file sink commits a batch once, even if it is replayed."""
+        """Append each batch's scores. The file sink commits even a replayed batch only once."""
         scored = PipelineModel.load(model_path).transform(exams)
         writer = scored.selectExpr(EXAM_KEY, "score AS probability").writeStream.format("parquet")
         return start(writer.option("path", f"{self._location}/table"), self._location, interval)
