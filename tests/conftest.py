@@ -17,7 +17,7 @@ from tests.support import configured
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    java = f"-XX:+UseParallelGC -XX:MetaspaceSize=400m -Dderby.stream.error.file={scratch}/derby.log"
+    java = f"-XX:+UseParallelGC -XX:MetaspaceSize=400m -Dderby.system.home={scratch}"
     settings = {
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": java,

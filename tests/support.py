@@ -95,7 +95,7 @@ def filled_and_standardized(features: pd.DataFrame, trains: pd.Series) -> np.nda
 def exact_logistic(
     features: np.ndarray, labels: np.ndarray, trains: np.ndarray, multinomial: bool = False
 ) -> np.ndarray:
-    """Class probabilities of all rows at the optimum of summed log loss plus half squared weights."""
+    """All rows' class probabilities at the least summed log loss plus half squared weights."""
     design = np.column_stack([features, np.ones(len(features))])
     x, truth = design[trains], pd.get_dummies(labels[trains]).to_numpy(float)
     free = list(range(truth.shape[1])) if multinomial else [1]

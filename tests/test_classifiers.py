@@ -34,7 +34,8 @@ def points(spark):
     columns = x, y, (x + y + noise > 0), (x * x + y * y > 1.4), np.digitize(x + noise, [-1, 1]) * 3
     rows = [(n, a, b, *map(int, labels)) for n, (a, b, *labels) in enumerate(zip(*columns))]
     odd = [(400, NAN, None, 1, 1, 3), (401, 0.5, 0.5, None, None, None)]
-    return inline_table(spark, rows + odd, "id INT, x DOUBLE, y DOUBLE, side INT, ring INT, grade INT")
+    schema = "id INT, x DOUBLE, y DOUBLE, side INT, ring INT, grade INT"
+    return inline_table(spark, rows + odd, schema)
 
 
 def scored(points, classifier, label):
@@ -72,7 +73,11 @@ def test_random_features_estimate_the_kernel(points):
 
 @pytest.mark.parametrize(
     ("classifier", "verdict"),
-    [(c.Logistic(), (None, 1)), (c.MultinomialLogistic(), (None, None)), (c.RandomForest(), (1, 1))],
+    [
+        (c.Logistic(), (None, 1)),
+        (c.MultinomialLogistic(), (None, None)),
+        (c.RandomForest(), (1, 1)),
+    ],
 )
 def test_a_single_class_gives_a_fixed_verdict(points, tmp_path, classifier, verdict):
     train(points.where("side = 1"), packing(), classifier, ["id"], "side").save(str(tmp_path / "m"))
@@ -85,7 +90,8 @@ def test_a_forest_depends_on_neither_partitioning_nor_saving(points, tmp_path):
     model = train(points, packing(), forest, ["id"], "ring")
     train(points.repartition(5), packing(), forest, ["id"], "ring").save(str(tmp_path / "m"))
     again = PipelineModel.load(str(tmp_path / "m")).transform(points)
-    assert_rows(again.select("id", "score"), model.transform(points).select("id", "score").collect())
+    expected = model.transform(points).select("id", "score").collect()
+    assert_rows(again.select("id", "score"), expected)
 
 
 def test_models_work_in_a_session_that_uses_observations(points):
@@ -141,7 +147,8 @@ def test_the_robustness_report_summarises_its_noisy_trials(noise):
     clean, *trials = sorted(noise.report(trials=20).collect())
     accuracies = [trial.accuracy for trial in trials]
     error = pstdev(accuracies) / 20**0.5
-    assert clean.accuracy == noise.model.transform(noise.rows).where("prediction = side").count() / 400
+    correct = noise.model.transform(noise.rows).where("prediction = side").count()
+    assert clean.accuracy == correct / 400
     assert clean.accuracy > max(accuracies) and len(set(accuracies)) > 5
     summary = clean.mean_accuracy, clean.std_error, clean.ci_high - clean.ci_low
     assert summary == pytest.approx((fmean(accuracies), error, 2 * 1.959964 * error))

@@ -66,7 +66,8 @@ def test_the_flight_report_writes_every_chart(spark, run, output, as_csv):
     run("flight-report", as_csv("flights"))
     sizes = {"summary": 2, "histogram": 100, "density": 60, "normal_curve": 200}
     assert {name: read_csv(spark, f"{output}/{name}").count() for name in sizes} == sizes
-    assert not any(read_csv(spark, f"{output}/{n}").isEmpty() for n in ("qq_points", "joint_distribution"))
+    for name in ("qq_points", "joint_distribution"):
+        assert not read_csv(spark, f"{output}/{name}").isEmpty()
 
 
 def test_car_etl_can_be_rerun(spark, run, output, tmp_path):
@@ -82,7 +83,7 @@ def test_car_etl_can_be_rerun(spark, run, output, tmp_path):
 
 
 def test_the_census_report_keeps_unmatched_statistics(spark, run, output, tmp_path):
-    person = "39, Company, 77516, School, 13, {}, Clerk, Lodger, A, Male, 2174, 0, 40, Land, <=50K\n"
+    person = "39, Firm, 77516, School, 13, {}, Clerk, Lodger, A, Male, 2174, 0, 40, Land, <=50K\n"
     lines = person.format("Divorced") + person.format("Separated") + "40, cut off"
     run("census-report", write_files(tmp_path / "in", {"a.csv": lines}))
     people = read_csv(spark, f"{output}/people")
@@ -110,7 +111,8 @@ def test_heart_enrichment(spark, run, output, as_csv, job, width):
 
 
 def test_orders_are_loaded_once_and_found_both_ways(spark, run, output, tmp_path, capsys):
-    feed = """line_id,customer_id,order_id,order_date,total_amount,product_category,quantity,received_at
+    feed = """\
+line_id,customer_id,order_id,order_date,total_amount,product_category,quantity,received_at
 1,C1,O9,2024-06-01,1.00,Audio/Video,1,2024-06-01T00:00:00
 2,C1,O9,2024-06-02,2.00,Toys,1,2024-06-01T00:00:00
 3,C1,O10,2024-06-03,3.00,Audio/Video,1,2024-06-01T00:00:00

@@ -22,19 +22,20 @@ from tablewright.sources.files import read_table
 from tablewright.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, local_table, write_files
 
-QUERIES = [
-    function
-    for module in sorted(Path(plans.__file__).parent.glob("*/queries.py"))
-    for name, function in vars(import_module(f"{plans.__name__}.{module.parent.name}.queries")).items()
-    if module.with_name(f"{name}.sql").exists() and function.__module__.endswith(".queries")
-]
+
+def queries_with_sql():
+    for path in sorted(Path(plans.__file__).parent.glob("*/queries.py")):
+        module = import_module(f"{plans.__name__}.{path.parent.name}.queries")
+        for name, function in vars(module).items():
+            if path.with_name(f"{name}.sql").exists() and function.__module__ == module.__name__:
+                yield function
 
 
 def name_of(value):
     return getattr(value, "__name__", None)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=name_of)
+@pytest.mark.parametrize("query", list(queries_with_sql()), ids=name_of)
 def test_query(spark, small, query):
     assert_matches_sql(query(spark, small), equivalent_sql(query), small)
 

@@ -44,7 +44,8 @@ DROP_FOLDER = {
 
 def test_a_drop_folder_gives_typed_records_and_a_verdict_on_every_file(table):
     rows = [(name, name, content) for name, (content, _, _) in DROP_FOLDER.items()]
-    parsed = records.parse_files(table(rows, "file_id STRING, file_name STRING, content STRING"), FIELDS)
+    folder = table(rows, "file_id STRING, file_name STRING, content STRING")
+    parsed = records.parse_files(folder, FIELDS)
     verdicts = [(name, status, len(cars)) for name, (_, status, cars) in DROP_FOLDER.items()]
     assert_rows(records.audit(parsed).select("file_name", "status", "n_records"), verdicts)
     numbered = [
@@ -91,6 +92,23 @@ def test_csv_files_with_another_column_order_fail_instead_of_shifting_values(spa
         files.read_csv(spark, folder).collect()
 
 
+def test_a_folder_that_no_job_wrote_is_never_overwritten(spark, tmp_path):
+    folder = write_files(tmp_path, {"notes.txt": "keep me"})
+    for write in (files.write_csv, files.write_parquet):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), folder)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_no_file_of_a_drop_folder_can_fail_the_read(spark, tmp_path):
+    # Made up: a file that is not UTF-8, and one that is not the archive that its name promises.
+    (tmp_path / "latin.json").write_bytes(b'{"car_model": "caf\xe9"}')
+    (tmp_path / "plain.csv.gz").write_text("car_model\nx")
+    parsed = records.parse_files(files.read_whole_files(spark, str(tmp_path)), FIELDS)
+    verdicts = [("latin.json", "ok"), ("plain.csv.gz", "ignored")]
+    assert_rows(parsed.select("file_name", "status"), verdicts)
+
+
 def test_a_single_csv_file_has_one_header(spark, tmp_path):
     path = files.write_single_csv(spark.range(3, numPartitions=3), str(tmp_path / "one"), "ids.csv")
     header, *lines = Path(path).read_text().splitlines()

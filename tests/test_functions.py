@@ -63,7 +63,8 @@ def test_lines_end_at_any_line_break(check):
 
 def test_normal_quantile_is_accurate_far_into_the_tails(check):
     shares = [1e-300, 1e-15, 1e-9, 0.01, 0.075, 0.3, 0.5, 0.925, 0.999, 1 - 1e-13]
-    check(lambda _: normal_quantile("value"), {p: NormalDist().inv_cdf(p) for p in shares}, "DOUBLE")
+    quantiles = {share: NormalDist().inv_cdf(share) for share in shares}
+    check(lambda _: normal_quantile("value"), quantiles, "DOUBLE")
 
 
 def test_normal_density_vanishes_to_zero(check):

@@ -56,5 +56,6 @@ def test_a_single_group_is_never_gathered_in_one_task(spark, at_scale):
 
 def test_ranges_are_even_however_the_values_are_spread(spark):
     lopsided = measure(spark.range(20_000).selectExpr("exp(id / 50) AS value"))
-    sizes = ordering._with_range(lopsided, F.struct("value"), 20).groupBy("_range").count().collect()
+    ranged = ordering._with_range(lopsided, F.struct("value"), 20)
+    sizes = ranged.groupBy("_range").count().collect()
     assert len(sizes) >= 15 and max(row["count"] for row in sizes) < 3000

@@ -99,7 +99,8 @@ def test_approximate_quartiles_keep_their_rank_error(spark, small):
         values = by_airline.get_group(airline)[measure].dropna()
         allowed = 0.001 * n + 1
         assert n == len(values) and (values == value).any()
-        assert (values < value).sum() + 1 - allowed <= n * pct / 100 <= (values <= value).sum() + allowed
+        first_rank, last_rank = (values < value).sum() + 1, (values <= value).sum()
+        assert first_rank - allowed <= n * pct / 100 <= last_rank + allowed
 
 
 def test_approximate_distinct_counts_are_close(spark, small):

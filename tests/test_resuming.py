@@ -43,7 +43,7 @@ def test_stages_are_retried_once_and_resumed_after_the_last_finished(spark, tmp_
     assert run(resume=False) == "abc"
 
 
-def test_a_stopped_or_repeated_wine_stage_leaves_the_tables_of_an_unbroken_run(spark, tiny, tmp_path):
+def test_a_resumed_wine_run_leaves_the_tables_of_an_unbroken_one(spark, tiny, tmp_path):
     def not_again():
         raise AssertionError("the landed table should have been reused")
 

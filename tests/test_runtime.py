@@ -45,7 +45,9 @@ def test_concurrent_work_keeps_order_job_properties_and_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
     try:
-        seen = runtime.concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), range(9))
+        seen = runtime.concurrently(
+            spark, lambda n: (n, context.getLocalProperty("owner")), range(9)
+        )
     finally:
         context.setLocalProperty("owner", None)
     assert seen == [(n, "test") for n in range(9)]

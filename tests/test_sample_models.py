@@ -76,7 +76,8 @@ def test_passenger_saved_model_scoring(spark, small):
     trains = people.survived.isin([0, 1])
     numbers = filled_and_standardized(people[["pclass", "age", "sibsp", "parch", "fare"]], trains)
     flags = pd.get_dummies(people[["sex", "embarked"]].fillna("missing"), dtype=float)
-    exact = exact_logistic(np.hstack([numbers, flags]), people.survived.to_numpy(), trains.to_numpy())
+    features = np.hstack([numbers, flags])
+    exact = exact_logistic(features, people.survived.to_numpy(), trains.to_numpy())
     assert people.probability.to_numpy() == pytest.approx(exact[:, 1], abs=1e-6)
 
 
@@ -138,8 +139,9 @@ def test_both_heart_searches_report_and_refit(spark, small, tmp_path):
     exams = read_table(spark, small, "heart_exams")
     candidates = grid("tree", classifiers.DecisionTree, [1, 4])
     compared = models.compare_by_accuracy(exams, str(tmp_path / "compared"), candidates)
-    models.write_training_csv(exams, str(tmp_path / "enriched"))
-    tuned = models.tune_by_auc(spark, str(tmp_path / "enriched"), str(tmp_path / "tuned"), candidates)
+    enriched = str(tmp_path / "enriched")
+    models.write_training_csv(exams, enriched)
+    tuned = models.tune_by_auc(spark, enriched, str(tmp_path / "tuned"), candidates)
     for name, search in (("compared", compared), ("tuned", tuned)):
         assert search.best["tree"].setting == "4" and 0.75 < max(search.scores.values()) < 0.9
         [(family, tested)] = read_csv(spark, str(tmp_path / name / "test_results")).collect()

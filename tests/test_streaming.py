@@ -35,7 +35,8 @@ def stream(job, tmp_path, deliveries, *options):
 
 def test_late_and_invalid_lines_replace_no_order(spark, table, tmp_path):
     def line(line_id, order_id, amount, quantity=1):
-        return ("C1", order_id, "2024-05-01", amount, "Toys", quantity, line_id, datetime(2024, 5, 1))
+        received = datetime(2024, 5, 1)
+        return ("C1", order_id, "2024-05-01", amount, "Toys", quantity, line_id, received)
 
     first = [line(5, "A", Decimal("5.00")), line(6, "B", Decimal("6.00"))]
     second = [line(1, "A", Decimal("1.00")), line(7, "B", None), line(8, "A", None, quantity=None)]
@@ -50,7 +51,8 @@ def test_a_late_file_displaces_a_record_only_if_it_reads_earlier(spark, tmp_path
     first = {"b.json": '{"car_model": "x", "price": 1}{"car_model": "y", "price": 2}'}
     second = {"z.csv": "car_model,price\nx,0.125", "c.json": '{"car_model": "y"}', "a.xml": "<r>"}
     output = stream("stream-cars", tmp_path, [first, second])
-    assert_rows(jobs.CarTable(spark, output).read(), [("x", None, 0.12, None), ("y", None, 2, None)])
+    cars = jobs.CarTable(spark, output).read()
+    assert_rows(cars, [("x", None, 0.12, None), ("y", None, 2, None)])
     unreadable = spark.read.parquet(f"{output}/unreadable")
     assert_rows(unreadable.select("file_name", "status"), [("a.xml", "malformed")])
 

@@ -104,7 +104,8 @@ def test_a_connection_must_be_configured(spark):
 
 
 def test_replacing_drops_the_old_table_and_appending_keeps_repeats(table, database):
-    df = table([(1, NAN, "é" * 5000), (2, INF, None), (None, 0.1, "")], "id INT, x DOUBLE, t STRING")
+    rows = [(1, NAN, "é" * 5000), (2, INF, None), (None, 0.1, "")]
+    df = table(rows, "id INT, x DOUBLE, t STRING")
     database.append("items", table([("old shape",)], "other STRING"))
     database.replace("items", df)
     database.append("items", df)
