@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tablewright.functions.sql import quote
 _FIELD_OVERHEAD_BYTES = 16
 
 
+@lru_cache(maxsize=1024)
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quote(name))

@@ -6,8 +6,11 @@ one call instead of one call per operator, which keeps planning time flat.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
+_PLAIN = re.compile(r"[\w :/.-]*", re.ASCII)
+
 
 def quote(name: str) -> str:
     """An identifier for any column name, including ones with dots, brackets or backticks."""
@@ -20,8 +23,12 @@ def number(value: float | None) -> str:
 
 
 def text(value: str) -> str:
-    """A STRING literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A STRING constant.
+
+    Text with special characters is spelled in hexadecimal, which reads the same whatever the
+    session's settings for escapes and variable substitution.
+    """
+    return f"'{value}'" if _PLAIN.fullmatch(value) else f"string(X'{value.encode().hex()}')"
 
 
 def array(items: Iterable[str]) -> str:

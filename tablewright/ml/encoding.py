@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import sql
 from tablewright.functions.columns import numeric_columns, row_bytes, text_columns, with_expressions
-from tablewright.ml.stages import ConstantFill, Imputer, Stage, StageWriter, Standardizer, param
-from tablewright.operators.cleaning import Fill
+from tablewright.ml.stages import ConstantFill, MedianStandardizer, Stage, StageWriter, param
 from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.operators.ordering import with_row_numbers
 from tablewright.operators.profiling import category_counts
@@ -29,6 +28,10 @@ from tablewright.runtime import Measured, checkpoint, measure, together
 
 MAX_DENSE_WIDTH = 65_536
 
+# A dictionary this small is searched as a constant instead of being joined.
+MAX_INLINE_VALUES = 64
+MAX_INLINE_BYTES = 16_384
+
 _DICTIONARY_SCHEMA = "position INT, value STRING, code BIGINT"
 
 
@@ -79,6 +82,7 @@ class _DictionaryModel(Stage, Model, HasInputCols):
     def __init__(self, dictionary: DataFrame | None = None, **values: object) -> None:
         super().__init__(**values)
         self.dictionary = dictionary
+        self._inlined: dict[int, list[str]] | None = None
 
     def write(self) -> _DictionaryWriter:
         return _DictionaryWriter(self)
@@ -91,16 +95,34 @@ class _DictionaryModel(Stage, Model, HasInputCols):
         seen = (Categories(*entry) for entry in self.value("categories"))
         return dict(zip(self.getInputCols(), seen))
 
+    def _short_lists(self) -> dict[int, list[str]]:
+        """By position, the values in code order of the columns that have only a few short ones."""
+        if self._inlined is None:
+            lists = {
+                position: []
+                for position, seen in enumerate(self._seen().values())
+                if seen.distinct <= MAX_INLINE_VALUES and seen.bytes <= MAX_INLINE_BYTES
+            }
+            entries = self.dictionary.where(F.col("position").isin(*lists))
+            for position, _, value in sorted(entries.select("position", "code", "value").collect()):
+                lists[position].append(value)
+            self._inlined = lists
+        return self._inlined
+
     def _with_codes(self, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """Join each column's code, NULL for unknown values; also returns the new columns' names."""
-        codes, lookups = {}, []
+        """Add each column's code, NULL for unknown values; also returns the new columns' names."""
+        codes, searches, lookups, short_lists = {}, {}, [], self._short_lists()
         for position, (name, seen) in enumerate(self._seen().items()):
-            codes[name] = f"_code_{position}"
-            entries = self.dictionary.where(f"position = {position}").selectExpr(
-                f"value AS {sql.quote(name)}", f"code AS {codes[name]}"
-            )
-            lookups.append(Lookup(Measured(entries, seen.distinct, seen.bytes), name))
-        return lookup_join(df, *lookups), codes
+            codes[name] = code = f"_code_{position}"
+            if position in short_lists:
+                known = sql.array(map(sql.text, short_lists[position]))
+                place = f"array_position({known}, string({sql.quote(name)}))"
+                searches[code] = f"nullif({place}, 0) - 1"
+            else:
+                entries = self.dictionary.where(f"position = {position}")
+                entries = entries.selectExpr(f"value AS {sql.quote(name)}", f"code AS {code}")
+                lookups.append(Lookup(Measured(entries, seen.distinct, seen.bytes), name))
+        return with_expressions(lookup_join(df, *lookups), searches), codes
 
 
 class _IndexerParams(Stage):
@@ -230,8 +252,7 @@ def preprocess_by_type(
     numbers, categories = numeric_columns(df, exclude), text_columns(df, exclude)
     return Pipeline(
         stages=[
-            Imputer(rules=[Fill(name, "median", default=empty_fill) for name in numbers]),
-            Standardizer(inputCols=numbers),
+            MedianStandardizer(inputCols=numbers, emptyFill=empty_fill),
             ConstantFill(inputCols=categories),
             OneHotEncoder(inputCols=categories, outputCol=output, layout=layout),
         ]

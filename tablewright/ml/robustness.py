@@ -97,4 +97,5 @@ class NoiseTest:
         """The mean accuracy, its standard error and half the width of its confidence interval."""
         values = [result.accuracy for result in results]
         error = pstdev(values) / math.sqrt(len(values))
-        return fmean(values), error, NormalDist().inv_cdf((1 + self.confidence) / 2) * error
+        z = round(NormalDist().inv_cdf((1 + self.confidence) / 2), 6)
+        return fmean(values), error, z * error

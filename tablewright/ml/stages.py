@@ -7,6 +7,7 @@ constants in a single projection, which works on streams as well.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 from typing import Any
@@ -22,7 +23,7 @@ from tablewright.functions import sql
 from tablewright.functions.columns import column, integer_columns, with_expressions
 from tablewright.functions.numbers import clamp, null_outside
 from tablewright.operators.cleaning import Fill, Statistic, apply_fills, learn_fills, to_numeric
-from tablewright.operators.profiling import moments
+from tablewright.operators.profiling import column_statistics, moments
 from tablewright.sources import storage
 from tablewright.sources.files import inline_table
 
@@ -118,31 +119,47 @@ class Standardizer(Stage, Estimator, HasInputCols):
     """Learns each column's mean and population deviation. MLlib's scaler uses the sample one."""
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        found = moments(dataset, self.getInputCols())
-        varying = {
-            name: [row.mean, row.population_std]
-            for name, row in found.items()
-            if row.min_value < row.max_value
-        }
-        return StandardizerModel(inputCols=self.getInputCols(), statistics=varying)
+        statistics = dict.fromkeys(self.getInputCols(), (None, 0, 0))
+        for name, row in moments(dataset, self.getInputCols()).items():
+            varies = row.min_value < row.max_value
+            statistics[name] = (None, row.mean, row.population_std if varies else 0)
+        return StandardizerModel(statistics=statistics)
+
+
+class MedianStandardizer(Stage, Estimator, HasInputCols):
+    """Learns to fill gaps with the median and then standardise.
+
+    The filled column's mean and deviation follow from those of the present values and the number
+    of gaps, which saves the second pass that an imputer followed by a scaler would make.
+    """
+
+    emptyFill = param("emptyFill", "the fill of a column without any training value")
+
+    def _fit(self, dataset: DataFrame) -> StandardizerModel:
+        statistics = dict.fromkeys(self.getInputCols(), (self.value("emptyFill"), 0, 0))
+        found = column_statistics(dataset, self.getInputCols()).where("n > 0")
+        needed = ("column_name", "n_missing / (n + n_missing)", "median", "mean", "population_std")
+        for name, gaps, median, mean, std in found.selectExpr(*needed).collect():
+            variance = (1 - gaps) * (std**2 + gaps * (median - mean) ** 2) if std else 0
+            statistics[name] = (median, mean + gaps * (median - mean), math.sqrt(variance))
+        return StandardizerModel(statistics=statistics)
 
 
-class StandardizerModel(Stage, Model, HasInputCols):
-    """Centres and scales in place. A column that did not vary gives 0, and NULL stays NULL."""
+class StandardizerModel(Stage, Model):
+    """Fills, centres and scales in place. A column that did not vary gives 0."""
 
-    statistics = param("statistics", "mean and deviation of each varying column")
+    statistics = param("statistics", "fill (None to leave gaps), mean and deviation by column")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"nvl2({sql.finite(sql.quote(name))}, 0D, NULL)" for name in self.getInputCols()
-        }
-        for name, (mean, std) in self.value("statistics").items():
-            scaled[name] = _rescaled(name, mean, std)
+        scaled = {}
+        for name, (fill, mean, std) in self.value("statistics").items():
+            value = f"coalesce({sql.finite(sql.quote(name))}, {sql.number(fill)})"
+            scaled[name] = _rescaled(value, mean, std) if std else f"nvl2({value}, 0D, NULL)"
         return with_expressions(dataset, scaled)
 
 
-def _rescaled(name: str, origin: float, unit: float) -> str:
-    return f"({sql.finite(sql.quote(name))} - {sql.number(origin)}) / {sql.number(unit)}"
+def _rescaled(value: str, origin: float, unit: float) -> str:
+    return f"({value} - {sql.number(origin)}) / {sql.number(unit)}"
 
 
 class MinMaxScaler(Stage, Estimator, HasInputCols):
@@ -190,7 +207,10 @@ class MinMaxModel(Stage, Model):
         }
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = {name: _rescaled(name, *span) for name, span in self._spans().items()}
+        scaled = {
+            name: _rescaled(sql.finite(sql.quote(name)), low, span)
+            for name, (low, span) in self._spans().items()
+        }
         return with_expressions(dataset, scaled)
 
     def restore(self, dataset: DataFrame, suffix: str = "") -> DataFrame:

@@ -27,6 +27,8 @@ from tablewright.operators.profiling import column_statistics, moments
 
 Statistic = Literal["mean", "median", "lower_median", "mode"]
 
+_IS_GAP = "{} IS NULL"
+
 
 def to_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the columns finite DOUBLEs. Text must be a plain decimal; the rest becomes NULL."""
@@ -84,7 +86,7 @@ class Fill(NamedTuple):
 
     column: str
     statistic: Statistic
-    where: str = "{} IS NULL"
+    where: str = _IS_GAP
     among: str = "true"
     default: float | None = None
 
@@ -98,6 +100,8 @@ class Fill(NamedTuple):
 
     def filled_with(self, statistic: float | None) -> str:
         """SQL for the value once the rule is applied."""
+        if self.where == _IS_GAP:
+            return f"coalesce({self.value}, {sql.number(statistic)})"
         return f"if({self.where.replace('{}', self.value)}, {sql.number(statistic)}, {self.value})"
 
 

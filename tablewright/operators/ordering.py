@@ -69,7 +69,8 @@ def running(
 
     sliced = _with_range(table, F.struct(*groups, *keys), min(tasks * RANGES_PER_TASK, MAX_RANGES))
     piece = [F.col("_range"), *groups]
-    local = sliced.withColumns(
+    # Dealing the ranges out in turn fills the tasks more evenly than hashing them would.
+    local = sliced.repartitionById(min(tasks, MAX_RANGES), "_range").withColumns(
         {name: m.over(F.expr(m.expression), piece, keys) for name, m in measures.items()}
     )
     carried = F.broadcast(_carried(sliced, groups, measures))

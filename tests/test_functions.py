@@ -85,5 +85,5 @@ def test_draws_have_their_distributions_and_are_independent(spark):
 def test_awkward_names_and_texts_survive(table):
     df = table([(1, "x")], "`ekgday(day` INT, `a.b``c` STRING")
     assert (numeric_columns(df), text_columns(df)) == (["ekgday(day"], ["a.b`c"])
-    changed = with_expressions(df, {"a.b`c": sql.text("it's \\n")})
-    assert_rows(changed.select(column("a.b`c"), column("ekgday(day")), [("it's \\n", 1)])
+    changed = with_expressions(df, {"a.b`c": sql.text("it's \\n ${x}")})
+    assert_rows(changed.select(column("a.b`c"), column("ekgday(day")), [("it's \\n ${x}", 1)])

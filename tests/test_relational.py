@@ -45,3 +45,9 @@ def test_a_function_sees_missing_inputs_and_may_return_null(table):
 
     labelled = relational.apply_function(table(ROWS, SCHEMA), label, ["key", "note"], "l", "string")
     assert_rows(labelled.select("l"), [(None,), ("a/x",), ("None/y",), ("None/z",), ("A/x",)])
+
+
+def test_a_missing_number_arrives_as_none_rather_than_nan(table):
+    df = table([(None, None), (1.5, 2)], "x DOUBLE, n INT")
+    seen = relational.apply_function(df, lambda *values: repr(values), ["x", "n"], "seen", "string")
+    assert_rows(seen.select("seen"), [("(None, None)",), ("(1.5, 2)",)])

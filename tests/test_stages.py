@@ -26,6 +26,15 @@ def test_standardising_uses_the_population_deviation_of_the_training_rows(table)
     assert_rows(model.transform(table(OTHER, NUMBERS)), [(3.0, 0.0, 0.0), (None, None, None)])
 
 
+def test_filling_and_scaling_in_one_pass_equals_doing_them_in_turn(table):
+    columns = ["a", "constant", "empty"]
+    training, other = table([*TRAINING, (9.0, None, None)], NUMBERS), table(OTHER, NUMBERS)
+    in_turn = [stages.gap_filler(columns, "median"), stages.Standardizer(inputCols=columns)]
+    expected = Pipeline(stages=in_turn).fit(training).transform(other).collect()
+    model = stages.MedianStandardizer(inputCols=columns, emptyFill=0.0).fit(training)
+    assert_rows(model.transform(other), expected)
+
+
 def test_min_max_scaling_is_unclipped_and_can_be_undone_from_its_table(spark, table):
     columns = ["a", "constant", "empty"]
     stored = stages.MinMaxScaler(inputCols=columns).fit(table(TRAINING, NUMBERS)).to_table(spark)
@@ -59,7 +68,9 @@ def test_a_maximum_skips_the_missing_value(table):
         ({"byFrequency": True, "unknown": "first"}, [2, 3, 1, 0, 0, 0]),
     ],
 )
-def test_category_codes(table, any_scale, options, codes):
+@pytest.mark.parametrize("inline_limit", [0, 64], ids=["joined", "inlined"])
+def test_category_codes(table, any_scale, monkeypatch, inline_limit, options, codes):
+    monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", inline_limit)
     values = ["", "B", "a", "b", "unseen", None]
     model = CategoryIndexer(inputCols=["t"], **options).fit(texts(table, SEEN))
     assert_rows(model.transform(texts(table, values)), zip(values, codes))
