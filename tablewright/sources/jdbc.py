@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.cleaning import null_non_finite
 
@@ -23,6 +27,15 @@ class _KeyRange(NamedTuple):
     rows: int
 
 
+def _with_task_attempt(df: DataFrame) -> DataFrame:
+    def attempt_of(tasks):
+        return pa.repeat(TaskContext.get().taskAttemptId(), len(tasks))
+
+    attempt = F.arrow_udf(attempt_of, "bigint").asNondeterministic()
+    numbered = df.withColumn("load_task", F.spark_partition_id())
+    return numbered.withColumn("load_attempt", attempt("load_task"))
+
+
 @dataclass(frozen=True)
 class Database:
     """A database connection: ``url`` and any other option of Spark's JDBC source.
@@ -58,9 +71,42 @@ class Database:
         self._write(table, df, "append")
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        options = {**self.options, "dbtable": table, "numPartitions": self.connections}
+        """Load through a table of its own, so that the target gets every row exactly once.
+
+        Each task commits separately, and one that is lost just after committing is run again. So
+        rows carry their task attempt, and a single statement copies one attempt per task. Until
+        all tasks are through, the target is not touched.
+        """
         # Most databases have no way to store NaN or an infinity.
-        null_non_finite(df).write.format("jdbc").options(**options).mode(mode).save()
+        rows = null_non_finite(df).coalesce(self.connections)
+        landing = f"{table}_load_{uuid.uuid4().hex[:8]}"
+        columns = ", ".join(map(self._identifier, rows.columns))
+        task, attempt = self._identifier("load_task"), self._identifier("load_attempt")
+        tagged = _with_task_attempt(rows)
+        self._save(landing, tagged.limit(0), "errorifexists")
+        try:
+            self._save(landing, tagged, "append")
+            self._save(table, rows.limit(0), mode)
+            self._execute(
+                f"""INSERT INTO {table} ({columns}) SELECT {columns} FROM {landing}
+                WHERE {attempt} IN (SELECT MIN({attempt}) FROM {landing} GROUP BY {task})"""
+            )
+        finally:
+            self._execute(f"DROP TABLE {landing}")
+
+    def _save(self, table: str, df: DataFrame, mode: str) -> None:
+        df.write.format("jdbc").options(**self.options, dbtable=table).mode(mode).save()
+
+    def _execute(self, statement: str) -> None:
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        connection = jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
 
     def read(self, source: str, split_by: str | None = None) -> DataFrame:
         """Read a table, or a query that starts with SELECT or WITH.

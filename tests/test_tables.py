@@ -115,6 +115,29 @@ def test_replacing_drops_the_old_table_and_appending_keeps_repeats(table, databa
     assert_rows(database.read('SELECT "id" FROM items WHERE "id" > 1', "id"), [(2,), (2,)])
 
 
+def test_tasks_that_commit_twice_double_no_row(spark, database, monkeypatch):
+    save = Database._save
+
+    def save_and_retry(self, name, df, mode):
+        save(self, name, df, mode)
+        save(self, name, df, "append")
+
+    monkeypatch.setattr(Database, "_save", save_and_retry)
+    rows = spark.range(40, numPartitions=9).selectExpr("id % 5 AS value")
+    database.replace("items", rows)
+    assert_rows(database.read("items"), rows.collect())
+
+
+def test_a_failed_load_leaves_the_database_as_it_was(spark, database):
+    database.replace("items", spark.range(1))
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        database.replace("items", failing)
+    assert_rows(database.read("items"), [(0,)])
+    tables = database.read("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_rows(tables, [("ITEMS",)])
+
+
 def test_unevenly_spread_keys_are_read_in_even_parts(table, database):
     keys = [-(2**63), *range(400), 10**12, 2**63 - 1]
     database.replace("keys", table([(key,) for key in keys], "id BIGINT"))
