@@ -50,6 +50,7 @@ _OPTIONS = {
     "pages": {"required": True, "help": "Parquet table of page fetches"},
     "config": {"type": Path, "help": "TOML file with the label, ratios and thresholds"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "sample": {"type": int, "help": "report on this many random rows instead of all"},
     "delivery": {"default": "feed", "help": "name under which rejected lines are set aside"},
     "customer": {"required": True, "help": "customer id"},
     "category": {"required": True, "help": "product category"},
@@ -120,10 +121,12 @@ def census_report(spark: SparkSession, args: Namespace) -> None:
     census.report(spark, args.input, args.output)
 
 
-@command("input", "output", "multiline")
+@command("input", "output", "multiline", "sample")
 def flight_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report how the delays in wide flight CSV files are distributed."""
     reports = flights.read_flights(spark, args.input, args.multiline)
+    if args.sample:
+        reports = flights.sample_flights(files.stash(reports.select(*flights.DELAYS)), args.sample)
     return flights.delay_report(reports, args.output)
 
 

@@ -37,7 +37,8 @@ def lookup_join(
 
     A lookup whose measured size is within the broadcast limit is broadcast. A larger one is
     shuffled, and each key too frequent for one task is spread over as many tasks as it needs, by a
-    hash of ``spread_by`` (all fact columns unless given).
+    hash of ``spread_by`` (all fact columns unless given) and of the task that the row comes from,
+    which parts identical rows too.
     """
     limit, joined = setting(facts.sparkSession, BROADCAST_BYTES), facts
     for table, on, key in lookups:
@@ -58,9 +59,10 @@ def _salted_join(
     left: DataFrame, right: DataFrame, on: str, hot_keys: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
     hot, salts = F.broadcast(hot_keys), F.coalesce("_salts", F.lit(1))
+    row_hash = F.xxhash64(F.spark_partition_id(), *map(column, spread_by))
     salted = (
         left.join(hot, F.xxhash64(column(on)) == F.col("_hot"), "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*map(column, spread_by)), salts))
+        .withColumn("_salt", F.pmod(row_hash, salts))
         .drop("_hot", "_salts")
     )
     copied = (

@@ -42,6 +42,7 @@ def with_row_id(scan: DataFrame, name: str = "row_id") -> DataFrame:
     """Number the rows of a Parquet scan from 0 in file order, the same way on every run.
 
     Only one row per file is ranked; a row's id is its file's offset plus its place in the file.
+    Any other frame becomes such a scan through ``files.stash``.
     """
     file, row_in_file = FILE_POSITION
     placed = with_file_position(scan)

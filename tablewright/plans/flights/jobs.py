@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import distributions
-from tablewright.operators.sampling import sample_fraction
+from tablewright.operators.sampling import (
+    FILE_POSITION,
+    sample_exact,
+    sample_fraction,
+    with_file_position,
+)
 from tablewright.plans.reports import write_reports
 from tablewright.runtime import checkpoint, together
 from tablewright.sources import files
@@ -30,6 +35,11 @@ def read_flights(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     return files.read_csv_columns(spark, path, ANALYSED, multiline=multiline)
 
 
+def sample_flights(scan: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``size`` flights of a Parquet scan. They have no key, so their place stands in."""
+    return sample_exact(with_file_position(scan), FILE_POSITION, size, seed).drop(*FILE_POSITION)
+
+
 def delay_report(flights: DataFrame, output: str) -> DataFrame:
     """Write the chart tables of both delays under ``output`` and return their box statistics.
 

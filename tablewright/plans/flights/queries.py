@@ -9,8 +9,7 @@ from tablewright.operators import distributions, profiling
 from tablewright.operators.cleaning import cast_columns
 from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.relational import project
-from tablewright.operators.sampling import FILE_POSITION, sample_exact, with_file_position
-from tablewright.plans.flights.jobs import ANALYSED, DELAYS, HISTOGRAM_BINS, SEED
+from tablewright.plans.flights.jobs import ANALYSED, DELAYS, HISTOGRAM_BINS, sample_flights
 from tablewright.sources.files import as_schema, read_table
 
 MEASURES = (*DELAYS, "air_time", "distance", "taxi_in", "taxi_out")
@@ -109,6 +108,4 @@ def flight_distinct_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flight_sample_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly 100,000 flights drawn without replacement, or all of them if there are fewer."""
-    flights = with_file_position(_flights(spark, sf_dir))
-    sample = sample_exact(flights, FILE_POSITION, SAMPLE_SIZE, SEED)
-    return project(sample, as_schema(ANALYSED).names)
+    return project(sample_flights(_flights(spark, sf_dir), SAMPLE_SIZE), as_schema(ANALYSED).names)

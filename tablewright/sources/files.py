@@ -110,7 +110,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """
     spark = df.sparkSession
     write_csv(df.repartition(1), folder, mode="errorifexists")
-    [part] = storage.find(spark, f"{folder}/part-*")
+    [part] = storage.find(spark, folder, "part-*")
     storage.rename(spark, part, f"{folder}/{file_name}")
     return f"{folder}/{file_name}"
 

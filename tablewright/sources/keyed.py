@@ -120,7 +120,7 @@ class KeyedTable:
 
     def _contents(self) -> _Contents:
         snapshot, changes, version = None, [], 0
-        for marker in storage.find(self.spark, f"{self.location}/*/_SUCCESS"):
+        for marker in storage.find(self.spark, self.location, "*/_SUCCESS"):
             if found := _COMMITTED.search(marker):
                 version, kind = int(found[1]), found[2]
                 if kind == "snapshot":

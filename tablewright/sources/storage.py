@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,12 @@ def _resolve(spark: SparkSession, uri: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The location as an absolute URI with its scheme."""
+    system, path = _resolve(spark, uri)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _resolve(spark, uri)
@@ -26,9 +33,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted URIs that match a glob pattern."""
-    system, path = _resolve(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted URIs below a folder that match a glob pattern."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, path = _resolve(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.sql import quote, text
+from tablewright.functions.sql import quote
 from tablewright.operators.profiling import table_shape
 from tablewright.operators.relational import union_all
 from tablewright.sources import storage
@@ -24,12 +24,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
+        # The catalog would take a relative location to lie in its own default folder.
+        self.location = storage.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.database = database or f"tablewright_{digest}"
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION {text(self.location)}"
-        )
+        create = f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION :location"
+        spark.sql(create, args={"location": self.location})
 
     def folder(self, table: str) -> str:
         """Where the table's files are."""

@@ -63,7 +63,9 @@ def test_the_sample_is_the_same_in_both_forms_and_on_a_rerun(spark, small, run,
 
 
 def test_the_flight_report_writes_every_chart(spark, run, output, as_csv):
-    run("flight-report", as_csv("flights"))
+    run("flight-report", as_csv("flights"), "--sample", "700")
+    summary = read_csv(spark, f"{output}/summary", infer=True)
+    assert_rows(summary.selectExpr("n + n_missing"), [(700,), (700,)])
     sizes = {"summary": 2, "histogram": 100, "density": 60, "normal_curve": 200}
     assert {name: read_csv(spark, f"{output}/{name}").count() for name in sizes} == sizes
     for name in ("qq_points", "joint_distribution"):

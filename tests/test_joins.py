@@ -29,6 +29,15 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, ta
     assert len({task for key, task in placed if key is None}) >= 2
 
 
+def test_identical_rows_are_spread_too(spark, table, at_scale):
+    copies = spark.range(400, numPartitions=16).selectExpr("id DIV 1000 AS key")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup_join(copies, Lookup(table([(0, 1)], "key BIGINT, code INT"), "key"))
+        placed = joined.select("code", F.spark_partition_id()).collect()
+    assert [code for code, _ in placed] == [1] * 400
+    assert len({task for _, task in placed}) >= 4
+
+
 def test_the_plan_grows_in_step_with_the_number_of_lookups(spark, table, at_scale):
     facts = spark.range(20).selectExpr("id", *(f"id % 3 AS k{n}" for n in range(6)))
     lookups = [Lookup(table([(1, n)], f"k{n} BIGINT, v{n} INT"), f"k{n}") for n in range(6)]

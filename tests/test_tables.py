@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -90,6 +91,13 @@ def test_catalog_tables_are_replaced_appended_listed_and_found_again(spark, tmp_
         later.read("absent")
 
 
+def test_a_relative_location_is_taken_from_the_working_folder(spark, tmp_path):
+    location = tmp_path / "a team's tables"
+    Warehouse(spark, os.path.relpath(location)).replace("numbers", spark.range(2))
+    assert (location / "numbers" / "_SUCCESS").exists()
+    assert Warehouse(spark, location.as_posix()).append("numbers", spark.range(1)).count() == 3
+
+
 @pytest.fixture
 def database(spark):
     """A database inside the test's own JVM; it is no server and opens no port."""
