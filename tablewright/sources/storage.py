@@ -7,8 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-# What a finished write, an interrupted write and a saved pipeline leave in their folder.
-_SIGNS_OF_OUTPUT = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
+# What an interrupted write or a saved pipeline leaves in its folder.
+_SIGNS_OF_OUTPUT = ("_temporary", "part-[0-9]*", "metadata/{_temporary,part-[0-9]*}")
 
 
 def _resolve(spark: SparkSession, uri: str) -> tuple[Any, Any]:
@@ -45,10 +45,11 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
     Overwriting empties a folder first, so a mistyped location must not get that far.
     """
-    system, path = _resolve(spark, folder)
-    if not system.exists(path) or any(exists(spark, f"{folder}/{n}") for n in _SIGNS_OF_OUTPUT):
+    if not exists(spark, folder) or is_complete(spark, folder):
         return
-    if len(system.listStatus(path)):
+    system, path = _resolve(spark, folder)
+    is_output = any(find(spark, folder, pattern) for pattern in _SIGNS_OF_OUTPUT)
+    if not is_output and len(system.listStatus(path)):
         raise FileExistsError(f"{folder} holds other files than the output of an earlier run")
 
 
