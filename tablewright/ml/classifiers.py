@@ -33,9 +33,8 @@ from tablewright.ml.training import Classifier, TrainingSet, score_separately
 from tablewright.runtime import checkpoint, concurrently
 
 UNLIMITED_DEPTH = 30
-TREES_PER_FIT = 50
-
 MAX_LEAVES = 2**14
+TREES_PER_FIT = 50
 
 _OUTPUT = "_output"
 _PROBABILITY_ONLY = {"probabilityCol": _OUTPUT, "rawPredictionCol": "", "predictionCol": ""}

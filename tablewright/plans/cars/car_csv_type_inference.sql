@@ -5,7 +5,8 @@ WITH named AS (
     SELECT column_name,
            CASE WHEN line_no = 0 THEN 'header'
                 WHEN coalesce(cell, '') IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null') THEN 'missing'
-                WHEN cell SIMILAR TO '[+-]?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL THEN 'integer'
+                WHEN cell SIMILAR TO '[+-]?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL
+                    THEN 'integer'
                 WHEN cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' THEN 'decimal'
                 ELSE 'text' END AS kind
     FROM named

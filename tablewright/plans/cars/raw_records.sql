@@ -9,7 +9,8 @@ WITH json_files AS (
           FROM json_files)
 ), xml_records AS (
     SELECT file_id, generate_subscripts(elements, 1) AS record_no, unnest(elements) AS record
-    FROM (SELECT file_id, regexp_extract_all(content, '(?s)<(?:row|car)>.*?</(?:row|car)>') AS elements
+    FROM (SELECT file_id,
+                 regexp_extract_all(content, '(?s)<(?:row|car)>.*?</(?:row|car)>') AS elements
           FROM car_files WHERE suffix(file_name, '.xml') AND regexp_matches(content, '</root>\s*$'))
 )
 SELECT file_id, 'csv' AS format, line_no AS record_no,

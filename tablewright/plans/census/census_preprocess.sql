@@ -16,7 +16,8 @@ WITH present AS (
 )
 SELECT (COLUMNS(* EXCLUDE (categories, income, known))
             - avg(COLUMNS(* EXCLUDE (categories, income, known))) OVER ())
-           / coalesce(nullif(stddev_pop(COLUMNS(* EXCLUDE (categories, income, known))) OVER (), 0), 1),
+           / coalesce(
+               nullif(stddev_pop(COLUMNS(* EXCLUDE (categories, income, known))) OVER (), 0), 1),
        [list_position(known, entry) - 1 FOR entry IN categories] AS ones,
        len(known)::INT AS width, income
 FROM filled

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT file_name, [trim(nullif(cell, ''), ' ') FOR cell IN string_split(line, ',')] AS t,
-           [if(cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)', try_cast(trunc(try_cast(cell AS DOUBLE)) AS INT), NULL)
+           [if(cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)',
+               try_cast(trunc(try_cast(cell AS DOUBLE)) AS INT), NULL)
             FOR cell IN t] AS n
     FROM census_lines WHERE trim(line, ' ') != ''
 )

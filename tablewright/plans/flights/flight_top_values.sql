@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT column_name, value, count(*) AS n
     FROM (
-        UNPIVOT (SELECT origin, dest, reporting_airline, tail_number, cancellation_code FROM flights)
+        UNPIVOT (SELECT origin, dest, reporting_airline, tail_number, cancellation_code
+                 FROM flights)
         ON COLUMNS(*) INTO NAME column_name VALUE value
     )
     GROUP BY ALL

@@ -1,10 +1,12 @@
 WITH chosen AS (
     SELECT page_id, regexp_extract_all(
-        html, '(?s)(?i:<table[^>]* class=)["'']responsive-enabled["''].*?(?i:</table>)')[2] AS markup
+        html, '(?s)(?i:<table[^>]* class=)["'']responsive-enabled["''].*?(?i:</table>)'
+    )[2] AS markup
     FROM {{ pages/page_markup }}
 ), split AS (
     SELECT page_id,
-           string_split(regexp_replace(markup, '(?s)<tfoot>.*?</tfoot>', '', 'g'), '<tr>')[2:] AS rows
+           string_split(regexp_replace(markup, '(?s)<tfoot>.*?</tfoot>', '', 'g'), '<tr>')[2:]
+               AS rows
     FROM chosen
 ), texts AS (
     SELECT page_id, row_no,

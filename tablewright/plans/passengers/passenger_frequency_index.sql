@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT * FROM (SELECT passenger_id, survived, sex, ticket, cabin, embarked FROM passengers)
     UNPIVOT INCLUDE NULLS (value FOR name IN (sex, ticket, cabin, embarked))
 ), dictionary AS (
-    SELECT name, value, row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value) - 1 AS code
+    SELECT name, value,
+           row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value) - 1 AS code
     FROM cells WHERE survived IS NOT NULL AND value IS NOT NULL GROUP BY name, value
 ), coded AS (
     SELECT passenger_id, name, coalesce(max(code) OVER (PARTITION BY name) + 1, 0) AS k,

@@ -13,6 +13,8 @@ from tablewright.runtime import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 from tablewright.sources.files import inline_table
 from tests.support import configured
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -25,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
