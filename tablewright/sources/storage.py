@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tablewright.runtime import scratch_folder
+
 # What an interrupted write or a saved pipeline leaves in its folder.
 _SIGNS_OF_OUTPUT = ("_temporary", "part-[0-9]*", "metadata/{_temporary,part-[0-9]*}")
 
@@ -60,6 +64,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def write_note(spark: SparkSession, uri: str, text: str = "") -> None:
     """Create or replace a small text file."""
     system, path = _resolve(spark, uri)

@@ -9,9 +9,8 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from tablewright.runtime import BROADCAST_BYTES, ROWS_PER_TASK, build_session, configured
 from tablewright.sources.files import inline_table
-from tests.support import configured
 
 TASK_ATTEMPTS = 2
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import joins
 from tablewright.operators.joins import Band, Lookup
-from tests.support import INF, assert_rows, configured, plan_of
+from tablewright.runtime import configured
+from tests.support import INF, assert_rows, plan_of
 
 FACTS = [(n, key) for n, key in enumerate(["hot"] * 90 + [None] * 30 + ["rare", "unknown"])]
 NAMES = [("hot", 1), ("hot", 2), ("rare", 3), ("unused", 4), (None, 5)]

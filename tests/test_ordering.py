@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import ordering
 from tablewright.operators.ordering import Running, running, with_row_numbers
-from tablewright.runtime import measure
-from tests.support import assert_rows, configured
+from tablewright.runtime import configured, measure
+from tests.support import assert_rows
 
 
 def test_running_aggregates_equal_a_loop(table, any_scale):

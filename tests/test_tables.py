@@ -8,11 +8,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.runtime import configured
 from tablewright.sources import keyed, storage
 from tablewright.sources.jdbc import SETTINGS_PREFIX, Database
 from tablewright.sources.keyed import KeyedTable
 from tablewright.sources.warehouse import Warehouse
-from tests.support import INF, NAN, assert_rows, configured, plan_of
+from tests.support import INF, NAN, assert_rows, plan_of
 
 SCHEMA = "key STRING, kind STRING, version INT"
 STORED = [("a", "x/y", 5), ("b", "x/y", 5), ("c", "z", 5), (None, "z", 5)]
