@@ -3,8 +3,8 @@
 What is known about lines is kept in levelled runs, each sorted and bucketed by line hash. A new
 batch is summarised per hash and merge-anti-joined with the runs, which discards what they have
 settled already; the rest becomes a run of level 0. Whenever a level fills up, its runs are merged
-into one of the next level. So each entry is rewritten once per level, and stored runs are joined
-bucket by bucket without being shuffled.
+into one of the next level. So each entry is rewritten once per level, and a batch meets the stored
+runs bucket by bucket without shuffling them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.tasks import row_key
-from tablewright.operators.relational import union_all
 from tablewright.runtime import configured, scratch_folder
 from tablewright.sources.commits import Commit, CommitLog
 from tablewright.sources.steps import keep, steps
@@ -68,11 +67,6 @@ def _line_hashes(docs: DataFrame, rule: LineRule) -> DataFrame:
     return lines.select("doc_id", "variant", "place", digest.alias("hash"))
 
 
-def _merged(runs: Sequence[DataFrame]) -> DataFrame:
-    totals = [F.sum("docs").alias("docs"), F.max("keeper").alias("keeper")]
-    return union_all(runs).groupBy("hash").agg(*totals)
-
-
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rebuild the texts without the ``places`` that ``dropped`` lists for their keys."""
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
@@ -134,7 +128,7 @@ class LineRuns:
 
     def unsettled(self, entries: DataFrame) -> DataFrame:
         """The entries that can change a verdict: no run has their line in enough later documents."""
-        for run in self._runs():
+        for run in map(self._read, self._runs()):
             settled = run.where(F.col("docs") >= self._rule.min_docs).toDF("seen", "_", "latest")
             covered = F.expr("hash = seen AND keeper <= latest")
             entries = entries.join(settled.hint("merge"), covered, "left_anti")
@@ -154,7 +148,7 @@ class LineRuns:
         before, levels, level = self._log.latest(), self.levels(), 0
         while level < len(levels):
             if len(levels[level]) >= self._fanout:
-                merged = self._write(_merged([self._read(run) for run in levels[level]]))
+                merged = self._write(self._merged(levels[level]))
                 if level + 1 == len(levels):
                     levels.append([])
                 levels[level], levels[level + 1] = [], [*levels[level + 1], merged]
@@ -171,13 +165,19 @@ class LineRuns:
             raise ValueError("no batch has been added yet")
         with steps(self._spark) as store:
             # Unlike a bucketed run, a plain table lets the join split the lines of a hot hash.
-            common = store(_merged(runs).where(F.col("docs") >= self._rule.min_docs))
+            common = store(self._merged(runs).where(F.col("docs") >= self._rule.min_docs))
             losing = hashes.join(common, "hash").where("doc_id != keeper")
             places = losing.groupBy("doc_id", "variant").agg(F.collect_set("place").alias("places"))
             return keep(places.selectExpr("struct(doc_id AS id, variant) AS key", "places"))
 
-    def _runs(self) -> list[DataFrame]:
-        return [self._read(run) for level in self.levels() for run in level]
+    def _runs(self) -> list[str]:
+        return [run for level in self.levels() for run in level]
+
+    def _merged(self, runs: Sequence[str]) -> DataFrame:
+        # Read as plain files: Spark 4.1 aggregates a union of bucketed tables wrongly.
+        entries = self._spark.read.schema(_ENTRIES).parquet(*map(self._log.location, runs))
+        totals = [F.sum("docs").alias("docs"), F.max("keeper").alias("keeper")]
+        return entries.groupBy("hash").agg(*totals) if len(runs) > 1 else entries
 
     @contextmanager
     def _table(self, run: str) -> Iterator[str]:
