@@ -145,7 +145,7 @@ def _matches(index: Shared[ItemIndex]) -> Column:
     return contained_items(utf8())
 
 
-def _keyed_matches(
+def _with_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
@@ -153,22 +153,32 @@ def _keyed_matches(
     miss: float = 1e-9,
     index_bytes: int = 2**23,
 ) -> DataFrame:
+    """Each document as the struct ``row``, beside the list of what was ``found`` in it."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    spark, found = docs.sparkSession, []
+    spark, earlier = docs.sparkSession, []
     items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text")).distinct()
     weight = Running("sum", f"bigint(length(text)) + {_ITEM_OVERHEAD_BYTES}")
-    with steps(spark) as store:
-        shared_out = running(items, ["item_id", "text"], end=weight)
-        shared_out = store(shared_out.withColumn("turn", F.expr(f"(end - 1) DIV {index_bytes}")))
-        for (turn,) in shared_out.select("turn").distinct().collect() or [(0,)]:
-            own = shared_out.where(F.col("turn") == turn).select("item_id", "text").collect()
-            index = Shared(spark, ItemIndex(own, shingle_words, threshold, miss))
-            searched = docs.select("doc_id", row_key().alias("key"), _matches(index).alias("found"))
-            pairs = searched.select("doc_id", "key", F.inline_outer("found"))
-            found.append(keep(pairs.where("containment IS NOT NULL")))
-            index.release()
-    return union_all(found)
+    items = running(items, ["item_id", "text"], end=weight)
+    items = items.withColumn("turn", F.expr(f"(end - 1) DIV {index_bytes}"))
+
+    def index_of(turn: int) -> Shared[ItemIndex]:
+        own = items.where(F.col("turn") == turn).select("item_id", "text").collect()
+        return Shared(spark, ItemIndex(own, shingle_words, threshold, miss))
+
+    *other_turns, last_turn = [row.turn for row in items.select("turn").distinct().collect()] or [0]
+    for index in map(index_of, other_turns):
+        searched = docs.select(row_key().alias("key"), _matches(index).alias("found"))
+        pairs = searched.select("key", F.explode_outer("found").alias("match"))
+        earlier.append(keep(pairs.where("match IS NOT NULL")))
+        index.release()
+    found = _matches(index_of(last_turn)).alias("found")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"), found)
+    if earlier:
+        more = union_all(earlier).groupBy("key").agg(F.collect_set("match").alias("more"))
+        all_found = F.concat("found", F.coalesce("more", F.array()))
+        rows = rows.join(more.hint("merge"), "key", "left").withColumn("found", all_found)
+    return rows
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -180,14 +190,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
     - ``shingle_words`` (5) and ``threshold`` (0.8), the least containment that counts;
     - ``miss`` (1e-9), the accepted chance to overlook a pair at the threshold;
     - ``index_bytes`` (8 MiB), the benchmark text that is indexed and broadcast at a time, give or
-      take one item. A larger benchmark takes several scans; documents are never shuffled.
+      take one item. A benchmark within it takes one scan and no shuffle, a larger one more scans.
 
     A text with too few words is a single shingle, so a very short item matches only a document of
     just those words. NULL and empty texts match nothing. A repeated item counts once, a repeated
     document row is reported again, and missing ids are reported as NULL. Other columns are
     ignored, and an empty side gives no rows.
     """
-    return _keyed_matches(docs, benchmark, **settings).drop("key")
+    pairs = _with_matches(docs, benchmark, **settings).select("row.doc_id", F.inline_outer("found"))
+    return pairs.where("containment IS NOT NULL")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -195,24 +206,14 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
     The columns are ``doc_id``, ``contaminated``, ``n_items`` and the highest ``containment``.
     """
-    found = _keyed_matches(docs, benchmark, **settings).groupBy("key")
-    summary = found.agg(
-        F.count_distinct(F.struct("item_id")).alias("items"), F.max("containment").alias("highest")
-    )
-    return (
-        docs.select("doc_id", row_key().alias("key"))
-        .join(summary, "key", "left")
-        .selectExpr(
-            "doc_id",
-            "items IS NOT NULL AS contaminated",
-            "coalesce(items, 0) AS n_items",
-            "coalesce(highest, 0) AS containment",
-        )
+    return _with_matches(docs, benchmark, **settings).selectExpr(
+        "row.doc_id",
+        "size(found) > 0 AS contaminated",
+        "size(found) AS n_items",
+        "coalesce(array_max(found.containment), 0) AS containment",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    found = _keyed_matches(docs, benchmark, **settings).select("key")
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(found, "key", "left_anti").select("row.*")
+    return _with_matches(docs, benchmark, **settings).where("size(found) = 0").select("row.*")
