@@ -1,8 +1,8 @@
 """Elias-Fano coding of a non-decreasing sequence, with select in place.
 
 n numbers up to u take about 2 + log2(u / n) bits each. The low bits of a number are stored as they
-are and the rest in unary: number i sets bit ``(value >> low_bits) + i`` of the upper vector. Knowing
-where every 256th set bit lies is enough to find any number without decoding those before it.
+are and the rest in unary: number i sets bit ``(value >> low_bits) + i`` of the upper vector. The
+place of every 256th set bit is enough to find any number without decoding those before it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of ``<table>.parquet``, with digests for long outputs."""
+"""The corpus operators over a folder of ``<table>.parquet``, with digests for long outputs."""
 
 from __future__ import annotations
 

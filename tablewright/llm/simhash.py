@@ -72,7 +72,7 @@ def fingerprint(name: str = "text", shingle_words: int = 3) -> Column:
 
 
 def block_masks(max_distance: int, key_blocks: int) -> list[int]:
-    """One mask for each way to choose ``key_blocks`` out of ``max_distance + key_blocks`` blocks."""
+    """One mask for each way to choose ``key_blocks`` of ``max_distance + key_blocks`` blocks."""
     count = max_distance + key_blocks
     if max_distance < 0 or key_blocks < 1 or count > BITS:
         raise ValueError(f"cannot key on {key_blocks} of {count} blocks of a fingerprint")

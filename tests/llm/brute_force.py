@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
+from operator import mul
 
 import numpy as np
 import tiktoken
@@ -46,7 +47,7 @@ def library_ids(name, texts):
 def simhash(text, length=3):
     words = re.findall(rb"[^\x20\x09-\x0D]+", as_bytes(text).lower())
     starts = range(max(len(words) - length + 1, min(len(words), 1)))
-    hashes = np.array([xxh64_intdigest(b" ".join(words[at : at + length]), 42) for at in starts], "u8")
+    hashes = np.uint64([xxh64_intdigest(b" ".join(words[at : at + length]), 42) for at in starts])
     ones = (hashes[:, None] >> np.arange(64, dtype="u8") & 1).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
 
@@ -113,7 +114,7 @@ def nearest(vectors, k, asks):
     rows = []
     for query_id, query in dict(sorted(usable, reverse=True)).items():
         if asks(query_id):
-            scored = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in usable if n != query_id]
+            scored = [(-sum(map(mul, query, v)), n) for n, v in usable if n != query_id]
             best = enumerate(sorted(scored)[:k], 1)
             rows += [(query_id, rank, name, -score) for rank, (score, name) in best]
     return rows

@@ -43,7 +43,8 @@ def test_odd_rows_and_many_copies_over_many_blocks(table, scattered):
 
 
 def test_fewer_candidates_than_wanted_are_all_returned(table):
-    codes = bit_slices.quantised(table([(0, [1.0]), (1, [-1.0])], "vec_id INT, embedding ARRAY<DOUBLE>"))
+    vectors = table([(0, [1.0]), (1, [-1.0])], "vec_id INT, embedding ARRAY<DOUBLE>")
+    codes = bit_slices.quantised(vectors)
     index = bit_slices.build_index(codes)
     assert_rows(bit_slices.search(index, codes, 5), [(0, 1, 1, -65536), (1, 1, 0, -65536)])
     with_own = bit_slices.search(index, codes, 1, exclude_own=False)

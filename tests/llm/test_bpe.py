@@ -79,7 +79,8 @@ def test_unreachable_tokens_and_unordered_ranks(tmp_path):
     lines = (base64.b64encode(token) + b" %d" % rank for rank, token in enumerate(tokens))
     (tmp_path / "odd.tiktoken").write_bytes(b"\n".join(lines))
     own = bpe.BytePairCodec(tmp_path / "odd.tiktoken")
-    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for text in ("xyz", "xyzxyz", "abcabc", "aaaaaaabc", "aabcaab"):
         assert own.encode_text(text) == other.encode_ordinary(text)
 

@@ -49,7 +49,8 @@ def test_signatures_grow_with_the_document_and_shrink_with_the_item():
 
 
 def test_odd_rows_with_a_benchmark_that_takes_several_turns(corpus, table):
-    found = contamination.find_contamination(corpus(DOCS), table(ITEMS, ITEM_SCHEMA), index_bytes=999)
+    items = table(ITEMS, ITEM_SCHEMA)
+    found = contamination.find_contamination(corpus(DOCS), items, index_bytes=999)
     expected = contained(DOCS, ITEMS)
     assert {row[0] for row in expected} == {4, 10, 11, 13, 14, 15, None}
     assert_rows(found, expected)

@@ -13,9 +13,11 @@ from tests.llm.brute_force import without_repeats
 from tests.llm.conftest import ODD_TEXTS, prose
 from tests.support import assert_rows
 
+repetitive_bytes = st.lists(st.sampled_from([0, 1, 255]), max_size=70).map(bytes)
+
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 255]), max_size=70).map(bytes), st.none() | st.integers(1, 30))
+@given(repetitive_bytes, st.none() | st.integers(1, 30))
 def test_suffixes_are_sorted_and_bucketed_to_the_wanted_depth(data, depth):
     order, pointers = sort_suffixes(np.frombuffer(data, np.uint8), depth)
     prefixes = [data[start:][:depth] for start in range(len(data))]

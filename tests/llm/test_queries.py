@@ -118,7 +118,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tiny, tmp_path):
 
     with_letters = [doc for doc in pairs(folder, "documents") if doc[0] not in (-1, -2, -3)]
     assert identified == sorted(with_letters)
-    assert stripped == [row[:2] for row in brute_force.without_common_lines(identified)] != identified
+    assert stripped == [row[:2] for row in brute_force.without_common_lines(identified)]
+    assert stripped != identified
     leaders = {leader for *_, leader in brute_force.simhash_groups(stripped)}
     assert distinct == sorted({doc for doc in stripped if doc[0] in leaders}) != stripped
     leaked = {row[0] for row in brute_force.contained(distinct, pairs(folder, "benchmark"))}

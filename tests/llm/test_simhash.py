@@ -46,7 +46,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(table, scattered):
     rows = list(zip(ids, map(signed, prints)))
     leaders = brute_force.smallest_linked(ids, prints)
     assert 20 < len(set(leaders)) < 300
-    grouped = simhash.group_fingerprints(table(rows, "doc_id LONG, fingerprint LONG"), bucket_rows=24)
+    stored = table(rows, "doc_id LONG, fingerprint LONG")
+    grouped = simhash.group_fingerprints(stored, bucket_rows=24)
     assert_rows(grouped, [(*row, leader) for row, leader in zip(rows, leaders)])
 
 

@@ -48,7 +48,7 @@ def test_totals_follow_inserts_deletes_and_revisions_once_each(spark, table, tmp
     assert_rows(restarted.rollup(), [("v1", 3, 17, 49), ("v2", 1, 8, 40)])
 
 
-def test_a_batch_that_fails_changes_nothing_and_can_be_sent_again(spark, table, tmp_path, monkeypatch):
+def test_a_failed_batch_changes_nothing_and_can_be_sent_again(spark, table, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped before the commit")
 

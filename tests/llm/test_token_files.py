@@ -58,6 +58,15 @@ def test_every_kind_of_vocabulary_encodes_as_its_library_does(name, monkeypatch)
     assert ids.max() < tokenizer.size
 
 
+def test_encoding_word_by_word_is_exact_around_any_white_space():
+    signs = np.array(list("   \n\t\xa0\u2003\u3000\u180e\x85\x1c'stlea.,1é日-"))
+    random = np.random.default_rng(0)
+    texts = ["".join(random.choice(signs, size)) for size in random.integers(30, size=5000)]
+    ids, bounds = load_tokenizer(vocabulary_file(VOCABULARY)).encode(pa.array(texts, pa.binary()))
+    found = [own.tolist() for own in np.split(ids, bounds[1:-1])]
+    assert found == brute_force.library_ids(VOCABULARY, texts)
+
+
 @pytest.mark.parametrize("end_id", [0, 70_000])
 def test_documents_come_back_from_the_files_in_id_order(spark, corpus, scattered, tmp_path, end_id):
     texts = [*ODD_TEXTS, prose(1, 999) * 330, *(prose(seed, 20) for seed in range(300))]
