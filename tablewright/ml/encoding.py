@@ -12,11 +12,12 @@ from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReader
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions import sql
 from tablewright.functions.columns import numeric_columns, row_bytes, text_columns, with_expressions
@@ -24,9 +25,7 @@ from tablewright.ml.stages import ConstantFill, MedianStandardizer, Stage, Stage
 from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.operators.ordering import with_row_numbers
 from tablewright.operators.profiling import category_counts
-from tablewright.runtime import Measured, checkpoint, measure, together
-
-MAX_DENSE_WIDTH = 65_536
+from tablewright.runtime import MAX_DENSE_WIDTH, Measured, checkpoint, measure, setting, together
 
 # A dictionary this small is searched as a constant instead of being joined.
 MAX_INLINE_VALUES = 64
@@ -164,7 +163,7 @@ class CategoryIndexModel(_IndexerParams, _DictionaryModel):
 class _OneHotParams(Stage, HasOutputCol):
     layout = param(
         "layout",
-        "'flags' for an array of 0 and 1 (the default), 'vector' for the same as an ML vector, "
+        "'flags' for an array of 0 and 1 (the default), 'vector' for a sparse ML vector, "
         "'positions' for just the places of the ones, or 'columns' for one column per category",
     )
 
@@ -207,8 +206,11 @@ class OneHotModel(_OneHotParams, _DictionaryModel):
         return list(names.values())
 
     def _require_dense_width(self) -> None:
-        if self.width() > MAX_DENSE_WIDTH:
-            raise ValueError(f"{self.width()} categories need the sparse layout 'positions'")
+        if self.width() > setting(self.dictionary.sparkSession, MAX_DENSE_WIDTH):
+            raise ValueError(
+                f"{self.width()} categories exceed {MAX_DENSE_WIDTH}; "
+                "use the sparse layout 'vector' or 'positions'"
+            )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coded, codes = self._with_codes(dataset)
@@ -221,9 +223,12 @@ class OneHotModel(_OneHotParams, _DictionaryModel):
 
     def _lay_out(self, df: DataFrame, places: Sequence[str]) -> DataFrame:
         layout, output, width = self.value("layout", "flags"), self.getOutputCol(), self.width()
+        ones = F.expr(f"array_compact(CAST({sql.array(places)} AS ARRAY<INT>))")
         if layout == "positions":
-            ones = f"array_compact(CAST({sql.array(places)} AS ARRAY<INT>))"
-            return df.withColumn(output, F.expr(ones))
+            return df.withColumn(output, ones)
+        if layout == "vector":
+            size = {"ml_attr": {"num_attrs": width}}
+            return df.select("*", _sparse_vector(ones, width).alias(output, metadata=size))
         self._require_dense_width()
         listed = ", ".join(places) or "NULL"
         if layout == "columns":
@@ -231,10 +236,19 @@ class OneHotModel(_OneHotParams, _DictionaryModel):
             return with_expressions(df, {name: f"if({i} IN ({listed}), 1, 0)" for i, name in names})
         zeros = f"array_repeat(0, {width})"
         flags = F.expr(f"transform({zeros}, (_zero, _place) -> if(_place IN ({listed}), 1, 0))")
-        if layout == "flags":
-            return df.withColumn(output, flags)
-        size = {"ml_attr": {"num_attrs": width}}
-        return df.select("*", array_to_vector(flags).alias(output, metadata=size))
+        return df.withColumn(output, flags)
+
+
+def _sparse_vector(ones: Column, width: int) -> Column:
+    """An ML vector with 1 at the given places. Reading its JSON form is the way without a UDF."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        ones.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(ones)).alias("values"),
+    )
+    wrapped = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(wrapped, T.StructType().add("vector", VectorUDT()))["vector"]
 
 
 def preprocess_by_type(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,11 +13,18 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import sql
 from tablewright.functions.columns import column
-from tablewright.runtime import BROADCAST_BYTES, ROWS_PER_TASK, Measured, measure, setting
+from tablewright.runtime import (
+    BROADCAST_BYTES,
+    MAX_BAND_VALUE,
+    ROWS_PER_TASK,
+    Measured,
+    measure,
+    setting,
+)
 
 MAX_HOT_KEYS = 100_000
 MAX_SALTS = 65_536
-MAX_BAND_VALUE = 10_000
+MIN_FILTER_WORDS = 1024
 
 
 class Lookup(NamedTuple):
@@ -91,6 +99,28 @@ def _hot_keys(facts: DataFrame, on: str) -> DataFrame:
     )
 
 
+def semi_join(facts: DataFrame, keys: DataFrame | Measured) -> DataFrame:
+    """The facts that agree with a row of ``keys`` in all its columns, NULL equal to NULL.
+
+    Keys within the broadcast limit are broadcast. Otherwise a Bloom filter of that size goes
+    first, so that facts without a partner are mostly dropped before they are shuffled.
+    """
+    table = keys if isinstance(keys, Measured) else measure(keys)
+    key = F.struct(*map(column, table.frame.columns))
+    wanted = table.frame.select(key.alias("_key"))
+    if table.bytes <= (limit := setting(facts.sparkSession, BROADCAST_BYTES)):
+        return facts.join(F.broadcast(wanted), key == F.col("_key"), "left_semi")
+    word = F.pmod(F.xxhash64(key), max(limit // 16, MIN_FILTER_WORDS))
+    bits = reduce(
+        Column.bitwiseOR,
+        [F.call_function("shiftleft", F.expr("1L"), F.hash(F.lit(seed), key)) for seed in (0, 1)],
+    )
+    words = table.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    likely = facts.join(F.broadcast(words), may_match, "left_semi")
+    return likely.join(wanted, key == F.col("_key"), "left_semi")
+
+
 def full_outer_enrich(facts: DataFrame, lookup: DataFrame, on: str, lookup_key: str) -> DataFrame:
     """A full outer join that keeps both key columns.
 
@@ -155,10 +185,11 @@ def band_join(
     Bands are distinct pairs of integer bounds from 0 to ``largest``; a NULL upper bound is open.
     Of overlapping bands the one that starts last wins, then the one that ends first. The winner is
     settled once per possible value, so the range join becomes an equi-join to at most
-    ``largest + 2`` broadcast rows, and no fact is ever matched twice.
+    ``largest + 2`` broadcast rows, and no fact is ever matched twice. The setting ``maxBandValue``
+    limits ``largest``.
     """
-    if largest > MAX_BAND_VALUE:
-        raise ValueError(f"band bounds may not exceed {MAX_BAND_VALUE}")
+    if largest > (limit := setting(facts.sparkSession, MAX_BAND_VALUE)):
+        raise ValueError(f"band bounds may not exceed {limit}; see {MAX_BAND_VALUE}")
     beyond = largest + 1
     end = F.least(F.coalesce(column(upper), F.lit(beyond)), F.lit(beyond))
     shorter_end = F.lag(end).over(Window.partitionBy(column(lower)).orderBy(end))

@@ -22,11 +22,12 @@ from tablewright.functions import draws
 from tablewright.functions.columns import column
 from tablewright.operators.joins import Lookup, lookup_join
 from tablewright.operators.ordering import Running, running, with_row_numbers
+from tablewright.runtime import MAX_STRATA, ROWS_PER_TASK, checkpoint, setting
 
 TRAIN, TEST = "train", "test"
 FILE_POSITION = ("_file", "_row_in_file")
+CONTENT_KEY = ("_content", "_ordinal")
 
-MAX_STRATA = 256
 BUCKET_BITS = 10
 
 PartSizes = Callable[[Mapping[Any, int]], Mapping[Any, Sequence[int]]]
@@ -56,22 +57,65 @@ def with_row_id(scan: DataFrame, name: str = "row_id") -> DataFrame:
     )
 
 
+def _content(df: DataFrame) -> Column:
+    """A digest of all cells that, unlike a plain hash, minds which of them are NULL."""
+    exact = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.unhex(F.sha1(F.to_json(F.struct(*map(column, df.columns)), exact))).alias("_content")
+
+
+def _copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``_count`` times, numbered by ``_copy``; a hot row fills many tasks."""
+    step = setting(counted.sparkSession, ROWS_PER_TASK)
+    shares = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _count, {step}))"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {step - 1}, _count)))")
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shares.repartition(tasks, "_content", "_first")
+    return dealt.withColumn("_ordinal", numbers).drop("_first", "_count")
+
+
+def with_content_key(df: DataFrame) -> DataFrame:
+    """Add ``CONTENT_KEY``: a digest of a row's cells and its number among the identical rows.
+
+    It is the same wherever and however the rows are stored, at the price of shuffling the
+    distinct ones.
+    """
+    counted = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_count"))
+    return _copies(checkpoint(counted.select("*", _content(df))))
+
+
 def sample_fraction(
     df: DataFrame, fraction: float, seed: int, key: Sequence[str] | None = None
 ) -> DataFrame:
-    """Keep each row with the given chance.
+    """Keep each row with the given chance, whatever the partitioning.
+
+    Without a key, rows are drawn by ``CONTENT_KEY``, so identical ones are drawn independently.
+    That takes two scans, and shuffles only digests and the sample.
+    """
+    is_drawn = F.expr(draws.uniform(key or CONTENT_KEY, seed, "sample")) < fraction
+    if key:
+        return df.where(is_drawn)
+    repeated = df.groupBy(_content(df)).agg(F.count("*").alias("_count")).where("_count > 1")
+    later = _copies(repeated).where(is_drawn & (F.col("_ordinal") > 1)).groupBy("_content")
+    rows = lookup_join(
+        df.select("*", _content(df), F.expr("1L AS _ordinal")),
+        Lookup(later.agg(F.count("*").alias("_later")), "_content"),
+    )
+    counted = rows.withColumn("_count", is_drawn.cast("long") + F.coalesce("_later", F.lit(0)))
+    return _copies(counted.where("_count > 0").distinct()).select(*map(column, df.columns))
+
+
+def sample_exact(
+    df: DataFrame, key: Sequence[str], size: int, seed: int, stratify: str | None = None
+) -> DataFrame:
+    """Exactly ``size`` rows without replacement, or all rows if there are fewer.
 
-    Without a key the draw follows the position in the scan, so apply it directly to a file source.
+    With ``stratify``, the places are divided among the classes by largest remainder.
     """
-    if key is None:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return df.where(F.expr(draws.uniform(key, seed, "sample")) < fraction)
 
+    def places(rows: Mapping[Any, int]) -> dict[Any, list[int]]:
+        return {stratum: [quota] for stratum, quota in _apportion(size, rows).items()}
 
-def sample_exact(df: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all rows if there are fewer."""
-    part = _exact_parts(df, key, seed, "sample", None, lambda rows: dict.fromkeys(rows, [size]))
-    return df.where(part == 0)
+    return df.where(_exact_parts(df, key, seed, "sample", stratify, places) == 0)
 
 
 def random_split(
@@ -188,13 +232,13 @@ def _exact_parts(
 
 def _histograms(drawn: DataFrame) -> dict[Any, dict[int, int]]:
     """Rows per bucket for each stratum, both in ascending order."""
-    most_cells = MAX_STRATA << BUCKET_BITS
+    most = setting(drawn.sparkSession, MAX_STRATA)
     counts = drawn.groupBy("stratum", "bucket").count().orderBy("stratum", "bucket")
     histograms: dict[Any, dict[int, int]] = defaultdict(dict)
-    for stratum, bucket, n in counts.take(most_cells + 1):
+    for stratum, bucket, n in counts.take((most << BUCKET_BITS) + 1):
         histograms[stratum][bucket] = n
-    if len(histograms) > MAX_STRATA:
-        raise ValueError(f"cannot stratify by a column with more than {MAX_STRATA} classes")
+    if len(histograms) > most:
+        raise ValueError(f"cannot stratify by more than {most} classes; see {MAX_STRATA}")
     return histograms
 
 

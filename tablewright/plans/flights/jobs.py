@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import distributions
 from tablewright.operators.sampling import (
+    CONTENT_KEY,
     FILE_POSITION,
     sample_exact,
     sample_fraction,
+    with_content_key,
     with_file_position,
 )
 from tablewright.plans.reports import write_reports
@@ -30,7 +32,7 @@ DENSITY_BINS = 30
 SEED = 42
 
 
-def read_flights(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_flights(spark: SparkSession, path: str, multiline: bool | None = False) -> DataFrame:
     """The analysed columns of headered CSV files, found by name. Empty text is NULL."""
     return files.read_csv_columns(spark, path, ANALYSED, multiline=multiline)
 
@@ -40,6 +42,12 @@ def sample_flights(scan: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     return sample_exact(with_file_position(scan), FILE_POSITION, size, seed).drop(*FILE_POSITION)
 
 
+def sample_delays(flights: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """The delays of exactly ``size`` flights, the same ones wherever the flights are stored."""
+    keyed = with_content_key(flights.select(*DELAYS))
+    return sample_exact(keyed, CONTENT_KEY, size, seed).select(*DELAYS)
+
+
 def delay_report(flights: DataFrame, output: str) -> DataFrame:
     """Write the chart tables of both delays under ``output`` and return their box statistics.
 
@@ -75,16 +83,17 @@ def export_sample(
     output: str,
     fraction: float = 0.01,
     seed: int = SEED,
-    multiline: bool = False,
-) -> str:
-    """Sample a headered CSV data set, cells untouched, and return the path of the single file.
+    multiline: bool | None = False,
+) -> DataFrame:
+    """Sample a headered CSV data set, cells untouched, and return the written rows.
 
     The sample goes to the headerless folder ``<output>/parts``, which must not exist yet. The
-    single headered file is then made from those parts, so the source is scanned only once.
+    headered file ``<output>/single/sample.csv`` is then made from those parts.
     """
     rows = files.read_csv(spark, source, multiline=multiline)
     parts = f"{output}/parts"
     sample = sample_fraction(rows, fraction, seed)
     files.write_csv(sample, parts, mode="errorifexists", header=False)
     written = files.read_headerless_csv(spark, parts, rows.schema, multiline=multiline)
-    return files.write_single_csv(written, f"{output}/single", "sample.csv")
+    files.write_single_csv(written, f"{output}/single", "sample.csv")
+    return written

@@ -23,8 +23,22 @@ Result = TypeVar("Result")
 ROWS_PER_TASK = "spark.tablewright.rowsPerTask"
 BROADCAST_BYTES = "spark.tablewright.broadcastBytes"
 CONCURRENT_JOBS = "spark.tablewright.concurrentJobs"
-
-_DEFAULTS = {ROWS_PER_TASK: 100_000, BROADCAST_BYTES: 32 * 2**20, CONCURRENT_JOBS: 8}
+MAX_TRAINING_ROWS = "spark.tablewright.maxTrainingRows"
+MAX_CLASSES = "spark.tablewright.maxClasses"
+MAX_STRATA = "spark.tablewright.maxStrata"
+MAX_BAND_VALUE = "spark.tablewright.maxBandValue"
+MAX_DENSE_WIDTH = "spark.tablewright.maxDenseWidth"
+
+_DEFAULTS = {
+    ROWS_PER_TASK: 100_000,
+    BROADCAST_BYTES: 32 * 2**20,
+    CONCURRENT_JOBS: 8,
+    MAX_TRAINING_ROWS: 0,
+    MAX_CLASSES: 1000,
+    MAX_STRATA: 256,
+    MAX_BAND_VALUE: 10_000,
+    MAX_DENSE_WIDTH: 65_536,
+}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,6 +58,7 @@ _SQL_SETTINGS = {
 }
 
 _checkpoint_setup = threading.Lock()
+_fit_slots: dict[int, threading.Semaphore] = {}
 
 
 def build_session(
@@ -138,6 +153,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def fit_slot(spark: SparkSession) -> threading.Semaphore:
+    """Hold this during a model fit. It limits running fits however deeply thread pools nest."""
+    limit = setting(spark, CONCURRENT_JOBS)
+    return _fit_slots.setdefault(limit, threading.Semaphore(limit))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -90,3 +90,8 @@ def test_band_join_picks_the_latest_start_then_the_earliest_end(table):
     joined = joins.band_join(facts, "v", lookup, "a", "b", largest=29)
     assert_rows(joined, [(value, *best(value)) for value in values])
     assert "NestedLoop" not in plan_of(joined)
+
+
+def test_a_semi_join_matches_null_keys_too(table, any_scale):
+    facts, keys = table(FACTS, "id INT, key STRING"), table([("rare",), (None,)] * 2, "key STRING")
+    assert_rows(joins.semi_join(facts, keys), [row for row in FACTS if row[1] in ("rare", None)])

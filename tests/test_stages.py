@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tablewright.ml import encoding, stages
 from tablewright.ml.encoding import CategoryIndexer, OneHotEncoder
+from tablewright.runtime import MAX_DENSE_WIDTH, configured
 from tests.support import NAN, assert_rows
 
 NUMBERS = "a DOUBLE, constant DOUBLE, empty DOUBLE"
@@ -90,11 +91,13 @@ def test_one_hot_layouts_agree(table):
     assert_rows(laid_out("columns"), [(value, *hot) for value, hot in flags.items()])
 
 
-def test_a_dense_layout_refuses_too_many_categories(table, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_DENSE_WIDTH", 3)
+def test_only_a_dense_layout_refuses_too_many_categories(spark, table):
     model = OneHotEncoder(inputCols=["t"], outputCol="hot").fit(texts(table, SEEN))
-    with pytest.raises(ValueError, match="positions"):
-        model.transform(texts(table, SEEN))
+    with configured(spark, {MAX_DENSE_WIDTH: "3"}):
+        with pytest.raises(ValueError, match="positions"):
+            model.transform(texts(table, SEEN))
+        sparse = model.transform(texts(table, ["a"]), {model.layout: "vector"}).first().hot
+    assert (sparse.size, sparse.indices.tolist()) == (5, [2])
 
 
 def test_a_pipeline_and_its_model_are_the_same_after_saving(table, tmp_path):
