@@ -15,6 +15,28 @@ from tablewright.operators.profiling import column_name
 # Cell texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+
+# How a cell of each type is written. A cell is of the first type that it fits.
+_SPELLINGS = {
+    "int": INTEGER,
+    "bigint": INTEGER,
+    "double": rf"(?:{DECIMAL}|[+-]?(?i:inf|infinity))",
+    "boolean": "(?i:true|false)",
+    "date": _DATE,
+    "timestamp_ntz": _DATE + _TIME,
+    "timestamp_ltz": rf"{_DATE}{_TIME}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})",
+}
+
+# Types that can share a column, each holding all values of those before it.
+_WIDENINGS = (
+    ("int", "bigint", "double"),
+    ("date", "timestamp_ntz"),
+    ("timestamp_ltz",),
+    ("boolean",),
+)
+
 
 def infer_types(cells: DataFrame, *also: Column) -> DataFrame:
     """Per ``column_name``: how many of its ``cell`` texts are of each kind, and the narrowest type.
@@ -43,19 +65,43 @@ def infer_types(cells: DataFrame, *also: Column) -> DataFrame:
     )
 
 
-def with_inferred_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Give text columns their inferred types, reading tokens such as ``NA`` as NULL."""
+def _common_type(kinds: set[str]) -> str:
+    for family in _WIDENINGS:
+        if kinds and kinds <= set(family):
+            return max(kinds, key=family.index)
+    return "string"
+
+
+def with_inferred_types(
+    df: DataFrame, columns: Sequence[str] | None = None, *, missing_in_text: bool = True
+) -> DataFrame:
+    """Give text columns the narrowest type that holds all their values, in one pass.
+
+    Tokens such as ``NA`` have no say in the type and become NULL. Without ``missing_in_text`` they
+    stay as written in the columns that remain text.
+    """
     columns = text_columns(df) if columns is None else columns
     if not columns:
         return df
-    values = sql.array(map(sql.quote, columns))
-    cells = df.selectExpr(f"posexplode({values}) AS (position, cell)")
-    verdicts = infer_types(cells.select(column_name(columns), "cell"))
+    cell, values = F.col("cell"), sql.array(map(sql.quote, columns))
+    fits = [
+        F.when(written_as(cell, spelling) & cell.try_cast(kind).isNotNull(), kind)
+        for kind, spelling in _SPELLINGS.items()
+    ]
+    found = (
+        df.selectExpr(f"posexplode({values}) AS (position, cell)")
+        .where(~cell.isin(*MISSING_TOKENS))
+        .select(column_name(columns), F.coalesce(*fits, F.lit("string")))
+        .distinct()
+        .collect()
+    )
+    types = {name: _common_type({kind for own, kind in found if own == name}) for name in columns}
     tokens = ", ".join(map(sql.text, MISSING_TOKENS))
     return with_expressions(
         df,
         {
             name: f"CAST(if({sql.quote(name)} IN ({tokens}), NULL, {sql.quote(name)}) AS {kind})"
-            for name, kind in verdicts.select("column_name", "inferred_type").collect()
+            for name, kind in types.items()
+            if missing_in_text or kind != "string"
         },
     )

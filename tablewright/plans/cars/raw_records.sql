@@ -1,7 +1,7 @@
 -- The fields of every record as text. JSON and XML are matched by pattern, which is enough for
 -- files of flat records whose only damage is being cut off.
 WITH json_files AS (
-    SELECT file_id, '[' || regexp_replace(content, '\}\s*\{', '},{', 'g') || ']' AS objects
+    SELECT file_id, '[' || regexp_replace(content, '\}\s+\{', '},{', 'g') || ']' AS objects
     FROM car_files WHERE suffix(file_name, '.json')
 ), json_records AS (
     SELECT file_id, generate_subscripts(objects, 1) AS record_no, unnest(objects) AS record

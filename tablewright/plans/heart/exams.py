@@ -32,13 +32,13 @@ RAW_SCHEMA = ", ".join(
 HEADER_REPAIRS = {"ekgday(day": "ekgday"}
 
 
-def read_exams(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_exams(spark: SparkSession, path: str, multiline: bool | None = False) -> DataFrame:
     """All columns of the headered CSV file, with its malformed header repaired."""
     return read_csv_columns(spark, path, RAW_SCHEMA, renames=HEADER_REPAIRS, multiline=multiline)
 
 
 def read_modelling_columns(
-    spark: SparkSession, path: str, infer: bool = False, multiline: bool = False
+    spark: SparkSession, path: str, infer: bool = False, multiline: bool | None = False
 ) -> DataFrame:
     """The id, the predictors and the label from a headered CSV file that has at least those.
 

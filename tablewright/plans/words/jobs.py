@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import lines
 from tablewright.operators.words import count_words
+from tablewright.runtime import checkpoint
 from tablewright.sources.files import read_lines, write_lines
 
 EXTENSION = ".txt"
@@ -25,12 +26,6 @@ def archived_lines(files: DataFrame) -> DataFrame:
 
 def count_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write a line of word, tab and count for each word to a new folder, and return the counts."""
-    counts = count_words(read_text_folder(spark, source))
+    counts = checkpoint(count_words(read_text_folder(spark, source)))
     write_lines(counts, F.concat_ws("\t", "word", "n"), output)
-    return read_counts(spark, output)
-
-
-def read_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts that ``count_folder`` wrote. Words may hold tabs, so the last tab separates."""
-    counted = read_lines(spark, folder).withColumn("n", F.substring_index("line", "\t", -1))
-    return counted.selectExpr("left(line, length(line) - length(n) - 1) AS word", "bigint(n) AS n")
+    return counts

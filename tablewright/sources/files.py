@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from fnmatch import fnmatchcase
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.columns import text_columns
+from tablewright.functions.text import lines
 from tablewright.operators.cleaning import cast_columns
-from tablewright.operators.relational import project
-from tablewright.runtime import scratch_folder
+from tablewright.operators.inference import with_inferred_types
+from tablewright.operators.relational import project, union_all
+from tablewright.runtime import concurrently, scratch_folder
 from tablewright.sources import storage
 
 Schema = T.StructType | str
 
+BYTE_ORDER_MARK = "\ufeff"
+HEADER_BYTES = 2**14
+WHOLE_FILE_BYTES = 2**23
+
 # Standard CSV: a quote inside a cell is doubled and a backslash is an ordinary character.
 _CSV_DIALECT = {"escape": '"', "encoding": "UTF-8"}
 
@@ -55,44 +65,75 @@ def inline_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Sch
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted cell of some CSV file holds a line break, which leaves a quote unclosed."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+
+
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The locations to read, in groups whose files all start with the same line."""
+
+    def header(uri: str) -> bytes:
+        return next(filter(None, storage.first_bytes(spark, uri, HEADER_BYTES).splitlines()), b"")
+
+    uris, groups = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    for uri, line in zip(uris, concurrently(spark, header, uris)):
+        groups[line].append(storage.literal(uri))
+    groups.pop(b"", None)
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     types: Schema | None = None,
     *,
     infer: bool = False,
+    missing_in_text: bool = False,
     renames: Mapping[str, str] | None = None,
-    multiline: bool = False,
+    multiline: bool | None = False,
 ) -> DataFrame:
-    """Read headered CSV files, finding columns by header name.
+    """Read headered CSV files as one table, finding columns by each file's own header.
+
+    Files with the same header are scanned together, and a column that a file lacks is NULL there.
+    Columns listed in ``types`` get that type. The others stay text, or with ``infer`` get one type
+    over all files at the price of one more pass. Tokens such as ``NA`` are then missing values, in
+    columns that remain text only with ``missing_in_text``. ``renames`` repairs header names first.
 
-    Columns listed in ``types`` get that type. The others stay text, or with ``infer`` get a type
-    at the price of one more pass. ``renames`` repairs header names before ``types`` is consulted.
-    Set ``multiline`` if quoted cells may hold line breaks; each file is then read by one task.
+    Large files are split among tasks unless ``multiline`` says that quoted cells may hold line
+    breaks. ``None`` finds that out with a quick scan.
     """
-    renames = renames or {}
+    renames = dict(renames or {})
     declared = {field.name: field.dataType for field in as_schema(types or T.StructType())}
+    multiline = _spans_lines(spark, path) if multiline is None else multiline
     options = {**_CSV_READ, "header": True, "multiLine": multiline}
-    found = spark.read.options(**options).csv(path, inferSchema=infer).schema
-    schema = T.StructType()
-    for field in found:
-        schema.add(field.name, declared.get(renames.get(field.name, field.name), field.dataType))
-    return spark.read.options(**options).csv(path, schema).withColumnsRenamed(dict(renames))
+
+    def scan(paths: list[str]) -> DataFrame:
+        schema = T.StructType()
+        for name in spark.read.options(**options).csv(paths).columns:
+            schema.add(name, declared.get(renames.get(name, name), T.StringType()))
+        return spark.read.options(**options).csv(paths, schema).withColumnsRenamed(renames)
+
+    rows = union_all([scan(paths) for paths in _by_header(spark, path)])
+    untyped = text_columns(rows, exclude=declared) if infer else []
+    return with_inferred_types(rows, untyped, missing_in_text=missing_in_text)
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: Schema, **options: Any) -> DataFrame:
     """Read just the schema's columns from wide CSV files; the other cells are never converted.
 
-    Raises ``ValueError`` if the header lacks one of them. Options are those of ``read_csv``.
+    Raises ``ValueError`` if no header has one of them. Options are those of ``read_csv``.
     """
     schema = as_schema(schema)
     return project(read_csv(spark, path, schema, **options), schema.names)
 
 
 def read_headerless_csv(
-    spark: SparkSession, path: str, schema: Schema, *, multiline: bool = False
+    spark: SparkSession, path: str, schema: Schema, *, multiline: bool | None = False
 ) -> DataFrame:
     """Read CSV files without a header by position. A cell that does not fit its type is NULL."""
+    multiline = _spans_lines(spark, path) if multiline is None else multiline
     return spark.read.options(**_CSV_READ).csv(path, schema, multiLine=multiline)
 
 
@@ -159,32 +200,78 @@ def stage_parquet(frames: Sequence[DataFrame], path: str) -> None:
         frame.write.parquet(path, mode="append" if index else "overwrite")
 
 
-def _file_name() -> Column:
-    """The name of the file that a row came from. Spark reports it in its URI form."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _file_name(in_uri_form: Column | str = "_metadata.file_name") -> Column:
+    """The ``file_name`` that Spark has reported in its URI form."""
+    return F.url_decode(F.replace(in_uri_form, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _require_visible(spark: SparkSession, folder: str, pattern: str) -> None:
+    for uri in storage.hidden_files(spark, folder):
+        if fnmatchcase(uri.rpartition("/")[2], pattern):
+            raise OSError(f"Spark cannot read {uri}; give it a name that starts with no _ or dot")
+
+
+def _split_lines(spark: SparkSession, uris: Sequence[str], marked: bool) -> DataFrame:
+    """The lines of large files. Spark drops a byte order mark, so a known one is put back."""
+    scan, line = spark.read.text([storage.literal(uri) for uri in uris]), F.col("value")
+    if marked:
+        scan = scan.select("value", "_metadata", F.monotonically_increasing_id().alias("place"))
+        split = Window.partitionBy("_metadata.file_path", "_metadata.file_block_start")
+        leads = F.col("place") == F.min("place").over(split)
+        is_first = leads & (F.col("_metadata.file_block_start") == 0)
+        line = F.when(is_first, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    return scan.select(_file_name(), line.alias("line"))
 
 
 def read_lines(
     spark: SparkSession, folder: str, pattern: str = "*", *, stream: bool = False
 ) -> DataFrame:
-    """``file_name`` and ``line`` for each line, blank ones too, of the files below a folder."""
-    reader = spark.readStream if stream else spark.read
-    text = reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(_file_name().alias("file_name"), F.col("value").alias("line"))
+    """``file_name`` and ``line`` for each line, blank ones too, of the files below a folder.
+
+    The text is left as it is, a leading U+FEFF included. A batch read splits large files among
+    tasks, while a stream takes each arriving file whole. A matching file that Spark would pass over
+    for its name is an ``OSError``.
+    """
+    _require_visible(spark, folder, pattern)
+    chosen = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    whole = (spark.readStream if stream else spark.read).text(folder, wholetext=True, **chosen)
+    by_line = [_file_name(), F.explode(lines(F.col("value"))).alias("line")]
+    if stream:
+        return whole.select(by_line)
+    is_large, mark = F.col("_metadata.file_size") > WHOLE_FILE_BYTES, BYTE_ORDER_MARK.encode()
+    large = spark.read.format("binaryFile").load(folder, **chosen).where(is_large)
+    uris, by_mark = [row.path for row in large.select("path").collect()], defaultdict(list)
+    starts = concurrently(spark, lambda uri: storage.first_bytes(spark, uri, len(mark)), uris)
+    for uri, start in zip(uris, starts):
+        by_mark[start == mark].append(uri)
+    parts = [_split_lines(spark, own, marked) for marked, own in by_mark.items()]
+    return union_all([whole.where(~is_large).select(by_line), *parts])
 
 
 def read_whole_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
-    """``file_id``, ``file_name`` and ``content`` of each file below a folder that holds any bytes.
+    """``file_id``, ``file_name`` and ``content`` of each file below a folder.
 
     The id is the file's path, so it sorts in listing order. Bytes that are not UTF-8 are replaced,
-    so no file can make the read fail.
+    so no file can make the read fail. Spark's scan passes over empty and hidden files; a batch read
+    lists them all the same, the hidden ones with NULL content. A stream waits for no empty file,
+    and refuses to start beside a hidden one.
     """
     reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    return reader.load(folder, recursiveFileLookup=True).select(
+    scan = reader.load(folder, recursiveFileLookup=True)
+    files = scan.select(
         F.col("_metadata.file_path").alias("file_id"),
-        _file_name().alias("file_name"),
+        _file_name(),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+    if stream:
+        _require_visible(spark, folder, "*")
+        return files
+    listed = [(uri.replace(":///", ":/", 1),) for uri in scan.inputFiles()]
+    empty = inline_table(spark, listed, "file_id STRING").join(files, "file_id", "left_anti")
+    empty = empty.select("file_id", _file_name(F.substring_index("file_id", "/", -1)))
+    hidden = [(uri, uri.rpartition("/")[2]) for uri in storage.hidden_files(spark, folder)]
+    unread = inline_table(spark, hidden, "file_id STRING, file_name STRING")
+    return union_all([files, empty.withColumn("content", F.lit("")), unread])
 
 
 def write_lines(df: DataFrame, line: Column, path: str, *, mode: str = "errorifexists") -> None:

@@ -66,7 +66,8 @@ def parse_files(
     """One row per file of the given formats, with its ``format``, ``status`` and ``records``.
 
     A record is an array with the raw text of each field. The status is ``ok``, ``empty`` (no
-    record), ``malformed`` (JSON or XML that is damaged anywhere) or ``ignored`` (another format).
+    record), ``malformed`` (JSON or XML that is damaged anywhere), ``ignored`` (another format) or
+    ``unreadable`` (listed without content).
     """
     extension = F.regexp_extract("file_name", rf"\.({'|'.join(FORMATS)})\z", 1)
     files = files.select(
@@ -74,7 +75,7 @@ def parse_files(
         "file_name",
         F.when(extension != "", extension).otherwise("other").alias("format"),
         (F.col("content") == "").alias("blank"),
-        "content",
+        F.coalesce("content", F.lit("")).alias("content"),
     )
     parts = []
     if "csv" in formats:
@@ -87,6 +88,7 @@ def parse_files(
         parts.append(files.where("format = 'other'").select("file_id", "file_name", "format"))
     status = """CASE
         WHEN format = 'other' THEN 'ignored'
+        WHEN blank IS NULL THEN 'unreadable'
         WHEN records IS NULL AND NOT blank THEN 'malformed'
         WHEN array_size(records) > 0 THEN 'ok'
         ELSE 'empty' END AS status"""

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tablewright.runtime import scratch_folder
+from tablewright.runtime import shared_folder
 
 # What an interrupted write or a saved pipeline leaves in its folder.
 _SIGNS_OF_OUTPUT = ("_temporary", "part-[0-9]*", "metadata/{_temporary,part-[0-9]*}")
 
+_WITHDRAWN = "_WITHDRAWN"
+
 
 def _resolve(spark: SparkSession, uri: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
@@ -33,15 +36,59 @@ def exists(spark: SparkSession, uri: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    """Whether a Spark write to the folder ran to its end, and still counts."""
+    return exists(spark, f"{folder}/_SUCCESS") and not is_withdrawn(spark, folder)
+
+
+def withdraw(spark: SparkSession, folder: str) -> None:
+    """Mark what a folder holds as void until the folder is overwritten. No file is deleted."""
+    if exists(spark, folder):
+        write_note(spark, f"{folder}/{_WITHDRAWN}")
+
+
+def is_withdrawn(spark: SparkSession, folder: str) -> bool:
+    """Whether ``withdraw`` has marked the folder."""
+    return exists(spark, f"{folder}/{_WITHDRAWN}")
+
+
+def literal(uri: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", uri)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[Any]:
+    system, path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return system.globStatus(path) or ()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted URIs below a folder that match a glob pattern."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    system, path = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files below a folder that Spark passes over, as their names start with _ or a dot.
+
+    Spark's own success markers and whatever lies in hidden folders are not listed.
+    """
+    found, above = [], ""
+    while _glob(spark, folder, f"{above}*"):
+        statuses = _glob(spark, folder, f"{above}[_.]*")
+        found += [status.getPath().toString() for status in statuses if status.isFile()]
+        above += "[^_.]*/"
+    return sorted(uri for uri in found if not uri.endswith("/_SUCCESS"))
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of a file, decompressed if its name says that it is compressed."""
+    system, path = _resolve(spark, uri)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(system.getConf()).getCodec(path), system.open(path)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
@@ -64,16 +111,28 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+class OwnFolder:
+    """A folder that this run has made, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.uri = f"{parent}/{self.name}"
+        self._system, self._path = _resolve(spark, self.uri)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._system.delete(self._path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder inside the shared one, and remove it again when the block ends."""
-    folder = scratch_folder(spark, purpose)
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
     try:
-        yield folder
+        yield folder.uri
     finally:
-        system.delete(path, True)
+        folder.remove()
 
 
 def write_note(spark: SparkSession, uri: str, text: str = "") -> None:

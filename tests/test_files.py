@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,8 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tablewright.operators.words import count_words
 from tablewright.plans.cars.jobs import FIELDS, typed_records
 from tablewright.plans.census.jobs import parse_lines
+from tablewright.plans.words import jobs as words
+from tablewright.runtime import configured
 from tablewright.sources import files, records
 from tests.support import NAN, assert_rows, write_files
 
@@ -32,6 +36,12 @@ DROP_FOLDER = {
     "cut.json": ('{"car_model": "a"}\n{"car_model": "b', "malformed", []),
     "array.json": ('[{"car_model": "a"}]', "malformed", []),
     "commas.json": ('{"car_model": "a"},{"car_model": "b"}', "malformed", []),
+    "touching.json": ('{"car_model": "a"}{"car_model": "b"}', "malformed", []),
+    "prefixed.xml": (
+        '<r xmlns="urn:a" xmlns:x="urn:b"><row><x:price>1</x:price><price>2</price></row></r>',
+        "ok",
+        [(None, None, 2.0, None)],
+    ),
     "rows.xml": (
         "<cars><!-- c --><row><fuel> r&amp;s </fuel><fuel>second</fuel><price/></row><car/></cars>",
         "ok",
@@ -73,7 +83,7 @@ def test_csv_round_trips_awkward_values(spark, table, tmp_path):
     rows.append(("gaps", NAN, None, None, None))
     df = table(rows, "text STRING, x DOUBLE, m DECIMAL(18,2), d DATE, t TIMESTAMP_NTZ")
     files.write_csv(df, str(tmp_path))
-    assert_rows(files.read_csv(spark, tmp_path.as_uri(), df.schema, multiline=True), rows)
+    assert_rows(files.read_csv(spark, tmp_path.as_uri(), df.schema, multiline=None), rows)
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
@@ -86,10 +96,32 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         files.read_csv_columns(spark, folder, "price DOUBLE")
 
 
-def test_csv_files_with_another_column_order_fail_instead_of_shifting_values(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"})
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        files.read_csv(spark, folder).collect()
+def test_csv_files_are_aligned_by_their_own_headers_and_stay_splittable(spark, tmp_path):
+    contents = {"a [1]%.csv": "x,y\n" + "1,2\n" * 500, "b.csv": "\ny,z,x\r\nN/A,NA,1.5"}
+    folder = write_files(tmp_path, {**contents, "c.csv": ""})
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"z\ntext"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        rows = files.read_csv(spark, folder, infer=True, missing_in_text=True)
+        assert rows.rdd.getNumPartitions() > 6
+    assert rows.dtypes == [("x", "double"), ("y", "int"), ("z", "string")]
+    assert_rows(rows, [(1, 2, None)] * 500 + [(1.5, None, None), (None, None, "text")])
+    assert_rows(files.read_csv_columns(spark, folder, "y INT").distinct(), [(2,), (None,)])
+
+
+def test_missing_tokens_have_no_say_in_inferred_types(spark, tmp_path):
+    columns = {
+        "double": ["1.5", "NA", "-Infinity"],
+        "bigint": ["1", "null", "3000000000"],
+        "boolean": ["TRUE", "N/A", "false"],
+        "date": ["2024-02-29", "", "NaN"],
+        "timestamp_ntz": ["2024-02-29", "NULL", "2024-03-01T01:02:03.000004"],
+        "timestamp": ["2024-03-01 01:02:03Z", "NA", "NA"],
+        "string": ["2023-02-29", "NA", "2023-02-28"],
+    }
+    content = "\n".join(map(",".join, [columns, *zip(*columns.values())]))
+    rows = files.read_csv(spark, write_files(tmp_path, {"a.csv": content}), infer=True)
+    assert rows.dtypes == [(kind, kind) for kind in columns]
+    assert rows.collect()[1] == (*[None] * 6, "NA")
 
 
 def test_a_folder_that_no_job_wrote_is_never_overwritten(spark, tmp_path):
@@ -140,3 +172,31 @@ def test_text_files_keep_their_names_and_blank_lines(spark, tmp_path):
     assert_rows(whole, [("a b+é%.txt", "x\r\n\ry"), ("other.log", "z")])
     with pytest.raises(AnalysisException, match="already exists"):
         files.write_lines(lines, F.col("line"), folder)
+
+
+def test_empty_and_hidden_files_of_a_drop_folder_are_reported(spark, tmp_path):
+    write_files(tmp_path / "a b", {"zero +%.csv": "", "_a.json": "{}", "é [1].csv": "price\n1"})
+    write_files(tmp_path / "_temporary", {"half.csv": "price\n1"})
+    folder = write_files(tmp_path, {"_SUCCESS": ""})
+    parsed = records.parse_files(files.read_whole_files(spark, folder), FIELDS)
+    verdicts = [("zero +%.csv", "empty"), ("_a.json", "unreadable"), ("é [1].csv", "ok")]
+    assert_rows(parsed.select("file_name", "status"), verdicts)
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_a_text_file_that_spark_would_skip_stops_the_read(spark, tmp_path, stream):
+    folder = write_files(tmp_path, {"a.txt": "x", "_a.txt": "y"})
+    with pytest.raises(OSError, match="_a.txt"):
+        words.read_text_folder(spark, folder, stream)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [5, 5000])
+def test_a_leading_byte_order_mark_stays(spark, table, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    contents = {"a %[1].txt": "\ufeffhi hi\r\n" + "hi\n" * 40, "b.txt": "hi\rhi\n\n", "c.txt": ""}
+    expected = [("\ufeffhi", 1), ("hi", 43), ("", 1)]
+    source = write_files(tmp_path / "in", contents)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert_rows(words.count_folder(spark, source, str(tmp_path / "out")), expected)
+    archive = table(list(contents.items()), "file_name STRING, content STRING")
+    assert_rows(count_words(words.archived_lines(archive)), expected)

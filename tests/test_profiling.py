@@ -119,5 +119,5 @@ def test_a_full_sketch_ignores_repeats_and_partitioning(spark):
 def test_inference_reads_missing_tokens_and_widens_types(table):
     rows = [("1", "1", "63d", "NA", "1"), ("NA", "2e3", "5", "", str(2**63))]
     typed = with_inferred_types(table(rows, "a STRING, b STRING, c STRING, d STRING, e STRING"))
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string", "double"]
+    assert [kind for _, kind in typed.dtypes] == ["int", "double", "string", "string", "double"]
     assert_rows(typed, [(1, 1.0, "63d", None, 1.0), (None, 2000.0, "5", None, 2.0**63)])
