@@ -6,6 +6,7 @@ weights. Features are taken as they come: scaling is the preparation's job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -26,20 +27,27 @@ from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.ml.ensembles import Size, partial_sums
+from tablewright.functions import sql
+from tablewright.functions.columns import column
 from tablewright.ml.kernel import RandomFourierFeatures
 from tablewright.ml.stages import FEATURES, Stage, param
-from tablewright.ml.training import Classifier, TrainingSet, score_separately
-from tablewright.runtime import checkpoint, concurrently
+from tablewright.ml.training import Classifier, TrainingSet, score_separately, training_tasks
+from tablewright.runtime import checkpoint, concurrently, fit_slot
 
 UNLIMITED_DEPTH = 30
-MAX_LEAVES = 2**14
 TREES_PER_FIT = 50
 
 _OUTPUT = "_output"
 _PROBABILITY_ONLY = {"probabilityCol": _OUTPUT, "rawPredictionCol": "", "predictionCol": ""}
 
 
+def _chance(outputs: Sequence[str]) -> Column:
+    """The second class's share of the summed vectors."""
+    votes = [vector_to_array(name) for name in outputs]
+    against, in_favour = (reduce(add, [own[side] for own in votes]) for side in (0, 1))
+    return in_favour / (against + in_favour)
+
+
 class Verdict(Stage, Transformer, HasInputCols):
     """Replaces MLlib's output vectors by a plain ``score`` and ``prediction``."""
 
@@ -58,8 +66,7 @@ class Verdict(Stage, Transformer, HasInputCols):
         elif self.value("rule") == "margin":
             value, index = outputs[0][1], score > 0
         else:
-            against, in_favour = (reduce(add, [votes[i] for votes in outputs]) for i in (0, 1))
-            value, index = in_favour / (against + in_favour), score > 0.5
+            value, index = _chance(self.getInputCols()), score > 0.5
         prediction = F.get(F.lit(self.value("classes")), index.cast("int"))
         scored = dataset.withColumn("score", value).withColumn("prediction", prediction)
         return scored.drop(*self.getInputCols())
@@ -90,9 +97,11 @@ def _fit(learner: Estimator, training: TrainingSet) -> Model:
     The summary refers to the session and would travel with the model to every task, which fails
     outright in a session that has used an ``Observation``.
     """
-    model = learner.fit(training.frame)
+    spark = training.frame.sparkSession
+    with fit_slot(spark):
+        model = learner.fit(training.frame)
     if isinstance(model, HasTrainingSummary):
-        model._java_obj.setSummary(training.frame.sparkSession._jvm.scala.Option.empty())
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
     return model
 
 
@@ -201,7 +210,9 @@ class RbfSvm(_Linear):
             gamma=1 / (width * variance or 1),
             seed=self.seed,
         )
-        return kernel, replace(training, frame=checkpoint(kernel.transform(training.frame)))
+        # The rows are dealt out while still narrow, but for the size that they are about to have.
+        dealt = training.frame.repartition(training_tasks(training.rows, 2 * self.frequencies))
+        return kernel, replace(training, frame=kernel.transform(dealt))
 
     @property
     def kin(self) -> Hashable:
@@ -212,18 +223,12 @@ class RbfSvm(_Linear):
         cls, settings: Sequence[Self], training: TrainingSet, rows: DataFrame
     ) -> DataFrame:
         kernel, expanded = settings[0]._expand(training)
+        if len(settings) > 1:
+            expanded = replace(expanded, frame=checkpoint(expanded.frame))
         linear = [LinearSvm(setting.c) for setting in settings]
         return score_separately(linear, expanded, kernel.transform(rows))
 
 
-def _least_leaf_share(depth: int) -> float:
-    """Keeps a deep tree, which every executor must hold, from growing with the data.
-
-    With up to ``MAX_LEAVES`` training rows a leaf may still hold a single one.
-    """
-    return 1 / MAX_LEAVES if 2**depth > MAX_LEAVES else 0.0
-
-
 class _Trees(Classifier):
     """Tree models for labels 0 and 1; the score is the chance of 1."""
 
@@ -240,78 +245,68 @@ class DecisionTree(_Trees):
     seed: int = 42
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        learner = DecisionTreeClassifier(
-            maxDepth=self.depth,
-            minWeightFractionPerNode=_least_leaf_share(self.depth),
-            seed=self.seed,
-            **_PROBABILITY_ONLY,
-        )
+        learner = DecisionTreeClassifier(maxDepth=self.depth, seed=self.seed, **_PROBABILITY_ONLY)
         verdict = _verdict(training, "chance")
         return [_fit(learner, training), verdict]
 
     @property
     def kin(self) -> Hashable:
-        return DecisionTree(seed=self.seed)
-
-    @classmethod
-    def score_together(
-        cls, settings: Sequence[Self], training: TrainingSet, rows: DataFrame
-    ) -> DataFrame:
-        model, _ = max(settings, key=lambda setting: setting.depth).fit(training)
-        sizes = [Size(1, setting.depth) for setting in settings]
-        return rows.withColumn("scores", partial_sums(rows.sparkSession, model, sizes))
+        return self
 
 
 @dataclass(frozen=True)
 class RandomForest(_Trees):
-    """A random forest. Its trees are independent, so they are grown in concurrent batches."""
+    """A random forest. Its trees are independent, so they are grown in batches."""
 
     trees: int = 100
     depth: int = UNLIMITED_DEPTH
     seed: int = 42
 
-    def fit(self, training: TrainingSet) -> list[Transformer]:
-        def grow(first_tree: int) -> Model:
-            learner = RandomForestClassifier(
-                numTrees=min(TREES_PER_FIT, self.trees - first_tree),
+    def _batches(self) -> dict[str, RandomForestClassifier]:
+        """The learner of each batch, by the name of the column that takes its votes."""
+        batches = {}
+        for first in range(0, self.trees, TREES_PER_FIT):
+            count = min(TREES_PER_FIT, self.trees - first)
+            name = f"{_OUTPUT}_{first}_{count}"
+            batches[name] = RandomForestClassifier(
+                numTrees=count,
                 maxDepth=self.depth,
                 featureSubsetStrategy="sqrt",
-                minWeightFractionPerNode=_least_leaf_share(self.depth),
                 # Without this, every task of every level is sent all the trees grown so far.
                 cacheNodeIds=True,
-                seed=self.seed + (first_tree << 24),
-                rawPredictionCol=f"{_OUTPUT}_{first_tree}",
+                seed=self.seed + (first << 24),
+                rawPredictionCol=name,
                 probabilityCol="",
                 predictionCol="",
             )
-            return _fit(learner, training)
+        return batches
+
+    def fit(self, training: TrainingSet) -> list[Transformer]:
+        spark, batches = training.frame.sparkSession, self._batches()
+        verdict = _verdict(training, "chance", list(batches))
+        return [*concurrently(spark, lambda one: _fit(one, training), batches.values()), verdict]
 
-        firsts = range(0, self.trees, TREES_PER_FIT)
-        verdict = _verdict(training, "chance", [f"{_OUTPUT}_{first}" for first in firsts])
-        return [*concurrently(training.frame.sparkSession, grow, firsts), verdict]
+    @property
+    def passes(self) -> int:
+        return self.depth * math.ceil(self.trees / TREES_PER_FIT)
 
     @property
     def kin(self) -> Hashable:
-        return RandomForest(seed=self.seed)
+        return replace(self, trees=1)
 
     @classmethod
     def score_together(
         cls, settings: Sequence[Self], training: TrainingSet, rows: DataFrame
     ) -> DataFrame:
-        spark = rows.sparkSession
-        trees, depth = max(s.trees for s in settings), max(s.depth for s in settings)
-        *batches, _ = replace(settings[0], trees=trees, depth=depth).fit(training)
+        """A smaller forest of the same depth consists of a larger one's first batches.
 
-        def votes_of(batch: int) -> Column:
-            sizes = [Size(max(s.trees - batch * TREES_PER_FIT, 0), s.depth) for s in settings]
-            return partial_sums(spark, batches[batch], sizes)
-
-        votes = reduce(
-            lambda a, b: F.zip_with(a, b, lambda x, y: x + y),
-            concurrently(spark, votes_of, range(len(batches))),
-        )
-        voters = F.lit([setting.trees for setting in settings])
-        return rows.withColumn("scores", F.zip_with(votes, voters, lambda total, n: total / n))
+        Each batch's votes are stored before the next is grown, so only one is held at a time.
+        """
+        batches = {name: one for setting in settings for name, one in setting._batches().items()}
+        for learner in batches.values():
+            rows = checkpoint(_fit(learner, training).transform(rows))
+        scores = [_chance(list(setting._batches())) for setting in settings]
+        return rows.withColumn("scores", F.array(*scores)).drop(*batches)
 
 
 @dataclass(frozen=True)
@@ -343,7 +338,15 @@ class BoostedTrees(_Trees):
     def score_together(
         cls, settings: Sequence[Self], training: TrainingSet, rows: DataFrame
     ) -> DataFrame:
-        model, _ = max(settings, key=lambda setting: setting.rounds).fit(training)
-        sizes = [Size(setting.rounds, setting.depth) for setting in settings]
-        margins = partial_sums(rows.sparkSession, model, sizes)
-        return rows.withColumn("scores", F.transform(margins, lambda m: 1 / (1 + F.exp(-2 * m))))
+        """Fewer rounds give the first trees of a longer run, so one fit serves all settings."""
+        longest = max(settings, key=lambda setting: setting.rounds)
+        model, _ = longest.fit(training)
+        shorter = {setting.rounds for setting in settings} - {longest.rounds}
+        scored, terms = model.transform(rows), []
+        for tree, weight in zip(model.trees[: max(shorter, default=0)], model.treeWeights):
+            scored = tree.setPredictionCol(f"_tree_{len(terms)}").transform(scored)
+            terms.append(f"_tree_{len(terms)} * {sql.number(weight)}")
+        scores = {n: F.expr(f"1 / (1 + exp(-2 * ({' + '.join(terms[:n])})))") for n in shorter}
+        scores[longest.rounds] = _chance([_OUTPUT])
+        in_order = F.array(*[scores[setting.rounds] for setting in settings])
+        return scored.select(*map(column, rows.columns), in_order.alias("scores"))

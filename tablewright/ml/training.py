@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
 from tablewright.ml.stages import FEATURES
-from tablewright.runtime import checkpoint, together
+from tablewright.operators.sampling import sample_exact
+from tablewright.runtime import MAX_CLASSES, MAX_TRAINING_ROWS, checkpoint, setting, together
 from tablewright.sources import storage
 
-MAX_CLASSES = 1000
-
-# Iterative fits pay a fixed price per task and iteration, so few rows should get few tasks.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 250_000
-TASKS_FOR_MEDIUM_INPUT = 8
+BYTES_PER_TASK = 32 * 2**20
+SAMPLE_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -75,12 +72,12 @@ class Classifier(ABC):
 def score_separately(
     settings: Sequence[Classifier], training: TrainingSet, rows: DataFrame
 ) -> DataFrame:
-    """Fit each setting on its own and add the array ``scores`` to the rows."""
-    names = [f"_score_{index}" for index in range(len(settings))]
-    for name, classifier in zip(names, settings):
+    """Fit each distinct setting on its own and add the array ``scores`` to the rows."""
+    names = {classifier: f"_score_{index}" for index, classifier in enumerate(settings)}
+    for classifier, name in names.items():
         scored = PipelineModel(classifier.stages(training)).transform(rows)
         rows = scored.withColumnRenamed("score", name).drop("prediction")
-    return rows.withColumn("scores", F.array(*names)).drop(*names)
+    return rows.withColumn("scores", F.array(*map(names.get, settings))).drop(*names.values())
 
 
 @dataclass(frozen=True)
@@ -101,23 +98,27 @@ def prepare(rows: DataFrame, preparation: Pipeline, key: Sequence[str], label: s
     The stored rows are partitioned and sorted by their unique key, in a number of partitions that
     depends only on how many there are. Seeded learners that draw per partition therefore give the
     same model on any cluster, and again after the loss of an executor.
+
+    All labelled rows train, unless the setting ``maxTrainingRows`` asks for a seeded, stratified
+    sample of that size. More classes than the setting ``maxClasses`` are an error.
     """
-    labelled = rows.where(column(label).isNotNull())
+    spark, labelled = rows.sparkSession, rows.where(column(label).isNotNull())
+    if most_rows := setting(spark, MAX_TRAINING_ROWS):
+        labelled = sample_exact(labelled, key, most_rows, SAMPLE_SEED, stratify=label)
+    most_classes = setting(spark, MAX_CLASSES)
     per_class = labelled.groupBy(column(label)).count().orderBy(column(label))
     fitted, counts = together(
-        rows.sparkSession,
-        lambda: preparation.fit(labelled),
-        lambda: dict(per_class.take(MAX_CLASSES + 1)),
+        spark, lambda: preparation.fit(labelled), lambda: dict(per_class.take(most_classes + 1))
     )
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    if len(counts) > most_classes:
+        raise ValueError(f"{label} has more than {most_classes} classes; see {MAX_CLASSES}")
     classes, total = list(counts), sum(counts.values())
     index = F.array_position(F.lit(classes), column(label)) - 1 if classes else F.lit(0)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    keys = [column(name) for name in key]
+    keys, packed = [column(name) for name in key], fitted.transform(labelled)
+    width = packed.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs", 1)
     arranged = (
-        fitted.transform(labelled)
-        .repartition(_tasks_for(total), *keys)
+        packed.repartition(training_tasks(total, width), *keys)
         .sortWithinPartitions(*keys)
         .select(FEATURES, index.cast("double").alias("label", metadata=nominal))
     )
@@ -138,6 +139,6 @@ def save_model(model: PipelineModel, path: str) -> None:
     writer.overwrite().save(path)
 
 
-def _tasks_for(rows: int) -> int:
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), TASKS_FOR_MEDIUM_INPUT)
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+def training_tasks(rows: int, width: int) -> int:
+    """How many tasks share a training set: one more than its feature values would fill."""
+    return math.ceil(rows * width * 8 / BYTES_PER_TASK) + 1

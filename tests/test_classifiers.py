@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from statistics import fmean, pstdev
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -15,9 +18,16 @@ from tablewright.ml import classifiers as c
 from tablewright.ml.kernel import RandomFourierFeatures
 from tablewright.ml.robustness import NoiseTest
 from tablewright.ml.stages import FEATURES, assembler, gap_filler
-from tablewright.ml.training import prepare, score_separately, train
-from tablewright.ml.tuning import Candidate, grid, grid_search
+from tablewright.ml.training import prepare, train, training_tasks
+from tablewright.ml.tuning import Candidate, grid, grid_search, held_out_scores
 from tablewright.operators.sampling import random_folds
+from tablewright.runtime import (
+    CONCURRENT_JOBS,
+    MAX_CLASSES,
+    MAX_TRAINING_ROWS,
+    concurrently,
+    configured,
+)
 from tablewright.sources.files import inline_table
 from tests.support import NAN, assert_rows, exact_logistic
 
@@ -102,23 +112,69 @@ def test_models_work_in_a_session_that_uses_observations(points):
 @pytest.mark.parametrize(
     "settings",
     [
-        [c.BoostedTrees(rounds, depth=2) for rounds in (2, 5)],
-        [c.RandomForest(trees, depth=4) for trees in (50, 60)],
+        [c.BoostedTrees(rounds, depth) for rounds in (2, 4) for depth in (1, 2)],
+        [c.RandomForest(trees, depth) for trees in (20, 50, 60) for depth in (2, 4)],
         [c.DecisionTree(depth) for depth in (2, 4, 30)],
     ],
     ids=["rounds", "trees", "depth"],
 )
-def test_one_fit_scores_like_separate_fits(points, settings):
-    prepared = prepare(points, packing(), ["id"], "ring")
-    rows = prepared.preparation.transform(points)
-    shared, separate = (
-        np.array([row.scores for row in sorted(score(settings, prepared.training, rows).collect())])
-        for score in (settings[0].score_together, score_separately)
-    )
-    assert ((shared > 0.5) == (separate > 0.5)).all()
-    # A shallow fit merges sibling leaves that agree, which changes their shares but no verdict.
-    if len({setting.depth for setting in settings}) == 1:
-        assert shared == pytest.approx(separate, abs=1e-9)
+def test_tuning_scores_what_separate_fits_would(points, settings):
+    folded = points.withColumn("fold", F.expr("id % 3"))
+    shared = held_out_scores(folded, packing(), settings, ["id"], "ring", folds=1)
+    prepared = prepare(folded.where("fold != 0"), packing(), ["id"], "ring")
+    separate = [
+        (candidate, *row)
+        for candidate, model in enumerate(map(prepared.train, settings))
+        for row in model.transform(folded.where("fold = 0")).select("id", "score").collect()
+    ]
+    assert_rows(shared.select("candidate", "id", "score"), separate)
+
+
+def noisy_rows(spark, count):
+    features = [f"pmod(xxhash64('{name}', id), 1000) / 1000 AS {name}" for name in "xyz"]
+    return spark.range(count).selectExpr("id", *features, "int(pmod(hash(id), 4) = 0) AS class")
+
+
+def test_a_deep_tree_on_many_rows_equals_a_plain_fit(spark):
+    pipeline = Pipeline(stages=[assembler(["x", "y", "z"])])
+    training = prepare(noisy_rows(spark, 20_000), pipeline, ["id"], "class").training
+    assert training.frame.rdd.getNumPartitions() > 1
+    own, _ = c.DecisionTree().fit(training)
+    plain = DecisionTreeClassifier(maxDepth=30, seed=42).fit(training.frame)
+    assert own.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
+def test_the_bounds_on_training_rows_and_classes_are_settings(spark):
+    rows = noisy_rows(spark, 2000)
+    with configured(spark, {MAX_TRAINING_ROWS: "100"}):
+        training = prepare(rows, packing(), ["id"], "class").training
+    assert training.rows == training.frame.count() == 100
+    assert abs(training.frame.where("label = 1").count() - rows.where("class = 1").count() / 20) < 1
+    with configured(spark, {MAX_CLASSES: "1"}), pytest.raises(ValueError, match=MAX_CLASSES):
+        prepare(rows, packing(), ["id"], "class")
+
+
+def test_wide_rows_get_more_training_tasks():
+    assert training_tasks(10, 17) == 2
+    assert 10**7 * 512 * 8 / training_tasks(10**7, 512) <= 32 * 2**20
+
+
+def test_nested_pools_share_one_limit_on_running_fits(spark, points):
+    running, most = [], []
+
+    def fit(_):
+        running.append(1)
+        time.sleep(0.05)
+        most.append(len(running))
+        running.pop()
+
+    def forest(_):
+        learner, training = SimpleNamespace(fit=fit), SimpleNamespace(frame=points)
+        concurrently(spark, lambda _: c._fit(learner, training), range(3))
+
+    with configured(spark, {CONCURRENT_JOBS: "3"}):
+        concurrently(spark, forest, range(3))
+    assert len(most) == 9 and max(most) <= 3
 
 
 @pytest.mark.parametrize("metric", ["accuracy", "auc"])

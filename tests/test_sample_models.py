@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -147,7 +148,43 @@ def test_both_heart_searches_report_and_refit(spark, small, tmp_path):
         [(family, tested)] = read_csv(spark, str(tmp_path / name / "test_results")).collect()
         assert family == "tree" and float(tested) > 0.7
     assert compared.models["tree"].transform(exams).where("score IS NULL").isEmpty()
-    assert (len(models.ACCURACY_GRID), len(models.AUC_GRID)) == (23, 26)
+
+
+def best_of_each_family(report, metric, axes):
+    """Checks a search report's settings and winners, and returns the winners' scores."""
+    listed = [
+        (family, "/".join(values))
+        for family, own in axes.items()
+        for values in product(*(axis.split() for axis in own))
+    ]
+    rows = report.toPandas().set_index(["family", "setting"])
+    assert sorted(rows.index) == sorted(listed) and rows.train_rows.nunique() == 1
+    by_family = rows.loc[listed, metric].groupby("family")
+    assert set(rows.index[rows.is_best]) == set(by_family.idxmax())
+    return by_family.max(), rows.train_rows.iloc[0]
+
+
+def test_heart_model_comparison(spark, small):
+    axes = {
+        "logistic": ["0.01 0.1 1 10"],
+        "tree": ["none 10 20 30"],
+        "forest": ["100 200 300", "none 10 20"],
+        "svm": ["0.1 1 10", "linear rbf"],
+    }
+    report = heart.heart_model_comparison(spark, small)
+    best, rows = best_of_each_family(report, "cv_accuracy", axes)
+    assert best.min() >= 0.68 and 0.77 <= best.max() <= 0.9
+    assert rows == local_table(small, "heart_exams").target.isin([0, 1]).sum() * 9 // 10
+
+
+def test_heart_auc_tuning(spark, small):
+    axes = {
+        "logistic": ["0.01 0.1 1", "0 0.5 1"],
+        "forest": ["50 100 200", "5 10 20"],
+        "boosted": ["50 100", "3 5", "0.01 0.1"],
+    }
+    best, _ = best_of_each_family(heart.heart_auc_tuning(spark, small), "cv_auc", axes)
+    assert best.between(0.85, 0.96).all()
 
 
 def test_passenger_forest_reports_its_held_out_area(spark, small, tmp_path):
@@ -172,3 +209,28 @@ def test_wine_noise_is_normal_and_independent(spark, small):
 def test_wine_model_is_better_without_noise(spark, small):
     clean, *noisy = sorted(wine.wine_robustness_report(spark, small).collect())
     assert len(noisy) == 50 and clean.accuracy >= 0.48 and clean.accuracy > clean.mean_accuracy
+
+
+def test_wine_trials_stop_at_the_first_narrow_interval(spark, small):
+    trials = wine.wine_robustness_until_confident(spark, small).toPandas().sort_values("trial")
+    assert trials.trial.tolist() == list(range(1, len(trials) + 1))
+    so_far = trials.accuracy.expanding()
+    widths = 2 * 1.959964 * so_far.std(ddof=0) / np.sqrt(trials.trial)
+    assert trials.mean_accuracy.tolist() == pytest.approx(so_far.mean().tolist())
+    assert trials.ci_width.tolist() == pytest.approx(widths.tolist())
+    *earlier, last = narrow = ((widths <= 0.01) & (trials.trial >= 2)).tolist()
+    assert trials.converged.tolist() == narrow and not any(earlier) and (last or len(trials) == 50)
+
+
+def test_wine_split_is_exact_and_scales_only_the_training_rows(spark, small):
+    rows = beside_inputs(wine.wine_split_normalize(spark, small), small, "wine_samples")
+    tested = (rows.sort_values("sample_id").split == "test").to_numpy()
+    assert tested.sum() == math.ceil(len(rows) / 5)
+    for quarter in np.array_split(tested, 4):
+        assert abs(quarter.sum() - len(quarter) / 5) <= 2 * math.sqrt(len(quarter)) + 1
+    training, testing = rows[rows.split == "train"], rows[rows.split == "test"]
+    for name in rows.loc[:, "fixed_acidity":"alcohol"]:
+        raw = training[f"{name}_input"]
+        scaled = (raw - raw.min()) / (raw.max() - raw.min())
+        assert training[name].tolist() == pytest.approx(scaled.tolist())
+        assert testing[name].equals(testing[f"{name}_input"])
