@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import with_row_numbers
-from tablewright.operators.relational import one_per_key, within
+from tablewright.operators.relational import except_rows, one_per_key, project, within
 from tablewright.runtime import together
-from tablewright.sources.files import read_csv_columns
+from tablewright.sources import storage
+from tablewright.sources.files import inline_table, read_csv_columns
 from tablewright.sources.keyed import KeyedTable
 
 KEY = ("customer_id", "order_id")
@@ -18,6 +21,11 @@ TABLE_SCHEMA = """
     customer_id STRING, order_id STRING, order_date STRING, total_amount DECIMAL(18,2),
     product_category STRING, quantity INT, line_id BIGINT"""
 FEED_SCHEMA = f"{TABLE_SCHEMA}, received_at TIMESTAMP_NTZ"
+REJECTED_SCHEMA = f"{FEED_SCHEMA}, reason STRING"
+ACCOUNT_SCHEMA = """
+    n_lines BIGINT, n_inserted BIGINT, n_replaced BIGINT, n_stale BIGINT, n_rejected_so_far BIGINT,
+    n_orders BIGINT, customer_orders BIGINT, customer_amount DECIMAL(28,2), range_orders BIGINT,
+    range_amount DECIMAL(28,2)"""
 
 # What a feed line must have, by the reason it is rejected for otherwise.
 _REQUIREMENTS = {
@@ -29,7 +37,7 @@ _REQUIREMENTS = {
 }
 
 
-def read_feed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, multiline: bool | None = False) -> DataFrame:
     """Feed lines from headered CSV files. A line states a whole order; a higher id is newer."""
     return read_csv_columns(spark, path, FEED_SCHEMA, multiline=multiline)
 
@@ -65,24 +73,26 @@ class OrderStore:
             layouts=[KEY, ("product_category", "order_date")],
         )
 
-    def load(self, feed: DataFrame, delivery: str = "feed") -> DataFrame:
-        """Merge a delivery into the table and return every order with what happened to it."""
+    def load(self, feed: DataFrame) -> DataFrame:
+        """Upsert a delivery and return its newest line per order with the ``action`` taken.
+
+        Loading the same lines again changes neither the orders nor the rejected lines.
+        """
         merged, _ = together(
-            self.spark,
-            lambda: self.table.merge(valid_lines(feed)),
-            lambda: self.set_aside(feed, delivery),
+            self.spark, lambda: self.table.merge(valid_lines(feed)), lambda: self._set_aside(feed)
         )
         return merged
 
-    def set_aside(self, feed: DataFrame, delivery: str) -> None:
-        """Store a delivery's rejected lines. Doing so again replaces them, so none is doubled."""
-        folder = f"{self.location}/rejected/{delivery}"
-        rejected_lines(feed).write.parquet(folder, mode="overwrite")
+    def _set_aside(self, feed: DataFrame) -> None:
+        known = self.rejected()
+        rejects = project(rejected_lines(feed), known.columns).to(known.schema)
+        except_rows(rejects, known).write.parquet(f"{self.location}/rejected", mode="append")
 
     def rejected(self) -> DataFrame:
-        """The rejected lines of all deliveries."""
-        reader = self.spark.read.schema(f"{FEED_SCHEMA}, reason STRING")
-        return reader.parquet(f"{self.location}/rejected", recursiveFileLookup=True)
+        """The distinct rejected lines of all deliveries."""
+        if not storage.exists(self.spark, f"{self.location}/rejected"):
+            return inline_table(self.spark, [], REJECTED_SCHEMA)
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(f"{self.location}/rejected")
 
     def of_customer(self, customer_id: str) -> DataFrame:
         """One customer's orders, numbered by ``pos`` in order of their ids."""
@@ -91,6 +101,32 @@ class OrderStore:
 
     def of_category(self, category: str, start_date: str, end_date: str) -> DataFrame:
         """One category's orders within inclusive dates, compared as text, numbered by date."""
+        return with_row_numbers(self._dated(category, start_date, end_date), ["order_date", *KEY])
+
+    def _dated(self, category: str, start_date: str, end_date: str) -> DataFrame:
         orders = self.table.lookup("product_category", category).select(*ORDER_COLUMNS)
-        dated = within(orders, "order_date", start_date, end_date)
-        return with_row_numbers(dated, ["order_date", *KEY])
+        return within(orders, "order_date", start_date, end_date)
+
+    def load_and_account(
+        self, feed: DataFrame, customer_id: str, category: str, start_date: str, end_date: str
+    ) -> tuple[Any, ...]:
+        """Load a delivery and return the figures of ``ACCOUNT_SCHEMA`` for the moment after it.
+
+        They say what the delivery did, what the store holds, and what both lookups find.
+        """
+
+        def total(orders: DataFrame) -> tuple[Any, ...]:
+            return orders.agg(F.count("*"), F.sum("total_amount")).first()
+
+        outcome = self.load(feed)
+        lines, actions, rejected, stored, of_customer, in_range = together(
+            self.spark,
+            feed.count,
+            lambda: dict(outcome.groupBy("action").count().collect()),
+            self.rejected().count,
+            lambda: self.table.read().count(),
+            lambda: total(self.table.lookup("customer_id", customer_id)),
+            lambda: total(self._dated(category, start_date, end_date)),
+        )
+        effects = [actions.get(action, 0) for action in ("inserted", "replaced", "kept")]
+        return (lines, *effects, rejected, stored, *of_customer, *in_range)

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.relational import except_rows
-from tablewright.plans.orders.jobs import ORDER_COLUMNS, OrderStore, current_orders
+from tablewright.plans.orders.jobs import (
+    ACCOUNT_SCHEMA,
+    KEY,
+    ORDER_COLUMNS,
+    OrderStore,
+    current_orders,
+)
 from tablewright.plans.orders.requests import answer_customer_requests, answer_range_requests
 from tablewright.runtime import scratch_folder
-from tablewright.sources.files import read_table
+from tablewright.sources.files import inline_table, read_table
 
 BATCH_START = "TIMESTAMP_NTZ '2024-08-01 00:00:00'"
 
+# What the lookups ask unless they are told otherwise.
+CUSTOMER = "C001"
+CATEGORY, START_DATE, END_DATE = "Electronics", "2024-05-27", "2024-06-29"
+
 
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "order_feed")
@@ -30,7 +41,21 @@ def _store_with(feed: DataFrame) -> OrderStore:
 def order_batch_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the lines received before August, merge the rest in, and say what each order saw."""
     earlier, batch = _earlier_and_batch(_feed(spark, sf_dir))
-    return _store_with(earlier).load(batch, delivery="batch")
+    store = _store_with(earlier)
+    actions = store.load(batch).select(*KEY, "action")
+    return store.table.read().join(actions, list(KEY), "left").fillna({"action": "kept"})
+
+
+def order_delivery_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the feed month by month, accounting for each load and answering both lookups."""
+    feed, month = _feed(spark, sf_dir), F.trunc("received_at", "month")
+    store, ledger = OrderStore(spark, scratch_folder(spark, "orders")), []
+    for first, beyond in sorted(feed.select(month, F.add_months(month, 1)).distinct().collect()):
+        lines = feed.where((F.col("received_at") >= first) & (F.col("received_at") < beyond))
+        account = store.load_and_account(lines, CUSTOMER, CATEGORY, START_DATE, END_DATE)
+        ledger.append((first, *account))
+        store.table.expire()
+    return inline_table(spark, ledger, f"delivery_month DATE, {ACCOUNT_SCHEMA}")
 
 
 def order_new_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +64,7 @@ def order_new_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return except_rows(batch.select(*ORDER_COLUMNS), earlier.select(*ORDER_COLUMNS))
 
 
-def orders_by_customer(spark: SparkSession, sf_dir: str, customer_id: str = "C001") -> DataFrame:
+def orders_by_customer(spark: SparkSession, sf_dir: str, customer_id: str = CUSTOMER) -> DataFrame:
     """Load the order table and fetch one customer's orders in order of their ids."""
     return _store_with(_feed(spark, sf_dir)).of_customer(customer_id)
 
@@ -47,9 +72,9 @@ def orders_by_customer(spark: SparkSession, sf_dir: str, customer_id: str = "C00
 def orders_by_category_dates(
     spark: SparkSession,
     sf_dir: str,
-    category: str = "Electronics",
-    start_date: str = "2024-05-27",
-    end_date: str = "2024-06-29",
+    category: str = CATEGORY,
+    start_date: str = START_DATE,
+    end_date: str = END_DATE,
 ) -> DataFrame:
     """Load the order table and fetch one category's orders within a date range, in date order."""
     return _store_with(_feed(spark, sf_dir)).of_category(category, start_date, end_date)

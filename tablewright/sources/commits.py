@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
 from typing import Any
@@ -33,6 +33,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, storage.qualified(spark, path)
         self._notes = f"{self._path}/commits"
+        self._own: dict[str, storage.OwnFolder] = {}
 
     def latest(self) -> Commit:
         """The table's current state."""
@@ -46,8 +47,20 @@ class CommitLog:
         return bool(storage.find(self._spark, self._notes, f"*-{_tag(batch)}.json"))
 
     def new_folder(self) -> str:
-        """An unused name for a data folder."""
-        return f"data/{uuid.uuid4().hex}"
+        """An unused name for a data folder, relative to the table."""
+        own = storage.OwnFolder(self._spark, self._path, "data")
+        self._own[folder := f"{own.name}/rows"] = own
+        return folder
+
+    def expire(self, live: Collection[str]) -> list[str]:
+        """Remove the data folders, other than the ``live`` ones, that this object handed out.
+
+        Returns the URIs of the unused folders that other runs left, which it never removes.
+        """
+        for folder in set(self._own).difference(live):
+            self._own.pop(folder).remove()
+        stored = storage.find(self._spark, self._path, "data-*/rows")
+        return [uri for uri in stored if not uri.endswith(tuple(live))]
 
     def location(self, folder: str) -> str:
         """The URI of a data folder."""

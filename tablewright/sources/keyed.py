@@ -1,48 +1,46 @@
-"""A Parquet table with one row per key, updated in bulk and laid out for lookups."""
+"""A Parquet table with one row per key, updated in batches and laid out for lookups."""
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
-from tablewright.operators.relational import Keep, one_per_key, project
-from tablewright.runtime import Measured, concurrently, measure
-from tablewright.sources import storage
+from tablewright.operators.joins import semi_join
+from tablewright.operators.relational import Keep, one_per_key, project, union_all
+from tablewright.runtime import Measured, checkpoint, concurrently, measure
+from tablewright.sources.commits import Commit, CommitLog
 from tablewright.sources.files import Schema, as_schema, inline_table
 
 BYTES_PER_BUCKET = 8 * 2**30
 MAX_BUCKETS = 4096
-MAX_PENDING_CHANGES = 16
+MAX_PENDING_PARTS = 16
+MAX_PENDING_SHARE = 0.5
+MAX_PUSHED_VALUES = 1000
 
-_COMMITTED = re.compile(r"/(\d+)-(snapshot|changes)/_SUCCESS$")
 
+class _Part(NamedTuple):
+    """Rows with distinct keys, stored once per layout."""
 
-@dataclass(frozen=True)
-class _Contents:
-    """The newest snapshot, the change folders written after it, and the next free version."""
-
-    snapshot: str | None
-    changes: list[str]
-    next_version: int
+    folder: str
+    bytes: int
+    buckets: int
 
 
 class KeyedTable:
     """For each ``key``, the first or last row in ``order`` among all rows ever given to the table.
 
-    Because the winner does not depend on when a row arrives, every update can be repeated safely.
-    An update writes a new numbered folder that counts only once it is complete, so one that stops
-    midway leaves the table as it was. One writer at a time is assumed, and superseded folders are
-    left for the storage's retention policy.
+    The table is a base and the changes made since. Each such part holds one copy of its rows per
+    entry of ``layouts``, sorted by those columns and divided into folders by a hash of the first.
+    The first layout must start with a key column. A merge writes only the rows that it changes;
+    the base is rewritten once the changes have grown to half its size.
 
-    A snapshot holds one copy of the rows per entry of ``layouts``, sorted by those columns and
-    divided into folders by a hash of the first, so that ``lookup`` reads a small part of it.
+    Because the winner does not depend on when a row arrives, every update can be repeated safely,
+    and one that stops midway leaves the table as it was. One writer at a time is assumed.
     """
 
     def __init__(
@@ -55,111 +53,130 @@ class KeyedTable:
         keep: Keep = "last",
         layouts: Sequence[Sequence[str]] | None = None,
     ) -> None:
-        self.spark, self.location, self.schema = spark, location.rstrip("/"), as_schema(schema)
+        self.spark, self._log, self.schema = spark, CommitLog(spark, location), as_schema(schema)
         self.key, self.order, self.keep = list(key), list(order), keep
         self.layouts = {columns[0]: list(columns) for columns in layouts or [key]}
+        self._primary = next(iter(self.layouts))
+        if self._primary not in self.key:
+            raise ValueError("the first layout must start with a key column")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        contents = self._contents()
-        rows = self._stored_rows(contents)
-        return self._winners(rows) if contents.changes else rows
+        return self._current(self._parts(self._log.latest()), self._primary)
 
     def lookup(self, name: str, value: Any) -> DataFrame:
         """The current rows where column ``name`` equals ``value``, from the layout it leads."""
-        contents = self._contents()
         wanted = F.lit(value).cast(self.schema[name].dataType)
-        if contents.changes or not contents.snapshot or name not in self.layouts:
+        if name not in self.layouts or value is None:
             return self.read().where(column(name) == wanted)
-        rows = self._layout(contents.snapshot, name).where(column(name) == wanted)
-        if "_bucket" in rows.columns:
-            rows = rows.where(F.col("_bucket") == _bucket(wanted, F.col("_buckets")))
-        return project(rows, self.schema.names)
+        return self._current(self._parts(self._log.latest()), name, [value])
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Write a new snapshot that includes the batch.
+        """Upsert a batch, and return its best row for each key with the ``action`` taken.
 
-        Returns every key's row with its ``action``: ``inserted``, ``replaced`` or ``kept``.
-        """
-        contents = self._contents()
-        # A row that is merely sent again ties with the stored one, which must win.
-        stored_rank = 1 if self.keep == "last" else -1
-        stored = self._stored_rows(contents).withColumn("_rank", F.lit(stored_rank))
-        rows = stored.unionByName(self._conform(batch).withColumn("_rank", F.lit(0)))
-        choose = F.max_by if self.keep == "last" else F.min_by
-        merged = rows.groupBy(*map(column, self.key)).agg(
-            choose(F.struct("*"), F.struct(*map(column, self.order), "_rank")).alias("_row"),
-            F.bool_or(F.col("_rank") != 0).alias("_was_stored"),
-        )
-        action = """CASE WHEN NOT _was_stored THEN 'inserted'
-            WHEN _row._rank = 0 THEN 'replaced' ELSE 'kept' END AS action"""
-        outcome = measure(merged.selectExpr("_row.*", action).drop("_rank"))
-        self._write_snapshot(outcome, contents.next_version)
-        return outcome.frame
-
-    def upsert(self, batch: DataFrame) -> None:
-        """Record a batch at a cost that depends on the batch alone.
-
-        Readers resolve it against the snapshot until enough batches have gathered for a new one.
+        That is ``inserted``, ``replaced``, or ``kept`` if the stored row is at least as good.
         """
-        contents = self._contents()
-        if len(contents.changes) >= MAX_PENDING_CHANGES:
-            self.merge(batch)
+        before = self._log.latest()
+        parts = self._parts(before)
+        offered = measure(self._winners(project(batch, self.schema.names).to(self.schema)))
+        if parts:
+            outcome = checkpoint(self._compared(offered, parts))
+            changed = outcome.where("action != 'kept'")
+            count = changed.count()
         else:
-            folder = self._folder(contents.next_version, "changes")
-            self._winners(self._conform(batch)).write.parquet(folder, mode="overwrite")
+            outcome = changed = offered.frame.withColumn("action", F.lit("inserted"))
+            count = offered.rows
+        if count:
+            written = self._write(changed, offered.bytes * count // offered.rows)
+            self._compact(self._log.commit(before, {"parts": [*parts, written]}))
+        return outcome
 
-    def _conform(self, batch: DataFrame) -> DataFrame:
-        return project(batch, self.schema.names).to(self.schema)
+    def expire(self) -> list[str]:
+        """Remove the superseded versions that this object wrote; call it when no reader needs them.
+
+        Returns the superseded folders of earlier runs, for their owner to delete.
+        """
+        return self._log.expire([part.folder for part in self._parts(self._log.latest())])
+
+    def _parts(self, commit: Commit) -> list[_Part]:
+        return [_Part(*part) for part in commit.state.get("parts", [])]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return one_per_key(rows, self.key, self.order, self.keep)
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.location}/{version:09d}-{kind}"
-
-    def _contents(self) -> _Contents:
-        snapshot, changes, version = None, [], 0
-        for marker in storage.find(self.spark, self.location, "*/_SUCCESS"):
-            if found := _COMMITTED.search(marker):
-                version, kind = int(found[1]), found[2]
-                if kind == "snapshot":
-                    snapshot, changes = self._folder(version, kind), []
-                else:
-                    changes.append(self._folder(version, kind))
-        return _Contents(snapshot, changes, version + 1)
-
-    def _layout(self, snapshot: str, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{snapshot}/by_{name}")
-
-    def _stored_rows(self, contents: _Contents) -> DataFrame:
-        if contents.changes:
-            rows = self.spark.read.schema(self.schema).parquet(*contents.changes)
+    def _whole_key(self) -> Column:
+        return F.struct(*map(column, self.key))
+
+    def _scan(self, part: _Part, name: str, values: Sequence[Any] | None = None) -> DataFrame:
+        """A part's rows, or only the folders and row groups where ``name`` has these values."""
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(f"{self._log.location(part.folder)}/by_{name}")
+        if values is not None:
+            wanted = inline_table(self.spark, list(zip(values)), project(rows, [name]).schema)
+            buckets = {row[0] for row in wanted.select(_bucket(name, part.buckets)).collect()}
+            matches = column(name).isin([value for value in values if value is not None])
+            matches = matches | column(name).isNull() if None in values else matches
+            rows = rows.where(matches & F.col("_bucket").isin(buckets))
+        return project(rows, self.schema.names)
+
+    def _current(
+        self, parts: Sequence[_Part], name: str, values: Sequence[Any] | None = None
+    ) -> DataFrame:
+        """The scanned rows that no later part supersedes. Of the changes, only keys are joined."""
+        if not parts:
+            return inline_table(self.spark, [], self.schema)
+        scans = [self._scan(part, name, values) for part in parts]
+        if len(parts) == 1:
+            return scans[0]
+        rows = union_all([scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(scans)])
+        changes = [
+            self._scan(part, name).select(self._whole_key().alias("_key"), F.lit(n).alias("_later"))
+            for n, part in enumerate(parts[1:], 1)
+        ]
+        superseded = (self._whole_key() == F.col("_key")) & (F.col("_part") < F.col("_later"))
+        return rows.join(union_all(changes), superseded, "left_anti").drop("_part")
+
+    def _compared(self, offered: Measured, parts: Sequence[_Part]) -> DataFrame:
+        """Add ``action``, from the key and order columns of the stored rows that share a key."""
+        leading = offered.frame.select(column(self._primary)).distinct().take(MAX_PUSHED_VALUES + 1)
+        values = [row[0] for row in leading] if len(leading) <= MAX_PUSHED_VALUES else None
+        stored = union_all([self._scan(part, self._primary, values) for part in parts])
+        keys = Measured(project(offered.frame, self.key), offered.rows, offered.bytes)
+        rank, best = F.struct(*map(column, self.order)), F.max if self.keep == "last" else F.min
+        touched = semi_join(stored, keys).groupBy(self._whole_key().alias("_key"))
+        touched = touched.agg(best(rank).alias("_stored"))
+        wins = rank > F.col("_stored") if self.keep == "last" else rank < F.col("_stored")
+        action = F.when(F.isnull("_stored"), "inserted").when(wins, "replaced").otherwise("kept")
+        paired = offered.frame.join(touched, self._whole_key() == F.col("_key"), "left")
+        return paired.select(*map(column, self.schema.names), action.alias("action"))
+
+    def _compact(self, commit: Commit) -> None:
+        parts = self._parts(commit)
+        base, *changes = parts
+        if sum(part.bytes for part in changes) > MAX_PENDING_SHARE * base.bytes:
+            staying, folded = [], parts
+        elif len(changes) > MAX_PENDING_PARTS:
+            staying, folded = [base], changes
         else:
-            rows = inline_table(self.spark, [], self.schema)
-        if contents.snapshot:
-            snapshot = self._layout(contents.snapshot, next(iter(self.layouts)))
-            rows = rows.unionByName(project(snapshot, self.schema.names))
-        return rows
+            return
+        rows = measure(self._current(folded, self._primary))
+        self._log.commit(commit, {"parts": [*staying, self._write(rows.frame, rows.bytes)]})
 
-    def _write_snapshot(self, table: Measured, version: int) -> None:
-        folder = self._folder(version, "snapshot")
-        buckets = F.lit(min(math.ceil(table.bytes / BYTES_PER_BUCKET), MAX_BUCKETS) or 1)
+    def _write(self, table: DataFrame, size: int) -> _Part:
+        buckets = min(math.ceil(size / BYTES_PER_BUCKET), MAX_BUCKETS)
+        part = _Part(self._log.new_folder(), size, buckets)
 
         def write_layout(name: str) -> None:
             # Ranges that end with the whole key spread a hot leading value over many tasks.
-            order = ["_buckets", "_bucket", *dict.fromkeys(self.layouts[name] + self.key)]
-            rows = project(table.frame, self.schema.names).withColumns(
-                {"_buckets": buckets, "_bucket": _bucket(column(name), buckets)}
-            )
-            arranged = rows.repartitionByRange(*map(column, order[1:]))
-            arranged.sortWithinPartitions(*map(column, order)).write.parquet(
-                f"{folder}/by_{name}", mode="overwrite", partitionBy=order[:2]
+            order = [column(n) for n in ("_bucket", *dict.fromkeys(self.layouts[name] + self.key))]
+            rows = project(table, self.schema.names).withColumn("_bucket", _bucket(name, buckets))
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(
+                f"{self._log.location(part.folder)}/by_{name}", partitionBy="_bucket"
             )
 
         concurrently(self.spark, write_layout, self.layouts)
-        storage.write_note(self.spark, f"{folder}/_SUCCESS")
+        return part
 
 
-def _bucket(value: Column, buckets: Column) -> Column:
-    return F.pmod(F.hash(value), buckets)
+def _bucket(name: str, buckets: int) -> Column:
+    return F.pmod(F.hash(column(name)), buckets)

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.operators.words import count_words
 from tablewright.plans.cars import jobs as cars
 from tablewright.plans.heart.exams import KEY as EXAM_KEY
-from tablewright.plans.orders.jobs import OrderStore, valid_lines
-from tablewright.runtime import together
+from tablewright.plans.orders.jobs import OrderStore
 from tablewright.sources.keyed import KeyedTable
 from tablewright.sources.records import parse_files
 from tablewright.streaming.sinks import AggregateTable, for_each_batch, start
@@ -25,15 +24,7 @@ def follow_orders(
     feed: DataFrame, store: OrderStore, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert arriving feed lines into the order table and set each rejected line aside once."""
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        together(
-            store.spark,
-            lambda: store.table.upsert(valid_lines(batch)),
-            lambda: store.set_aside(batch, f"batch-{batch_id}"),
-        )
-
-    return for_each_batch(feed, load, store.location, interval)
+    return for_each_batch(feed, lambda batch, _: store.load(batch), store.location, interval)
 
 
 class CarTable:
@@ -57,7 +48,7 @@ class CarTable:
     def _load(self, files: DataFrame, batch_id: int) -> None:
         parsed = parse_files(files, cars.FIELDS).persist()
         try:
-            self._table.upsert(cars.priced(cars.typed_records(parsed)))
+            self._table.merge(cars.priced(cars.typed_records(parsed)))
             report = f"{self._location}/unreadable/batch={batch_id}"
             cars.unreadable(parsed).write.parquet(report, mode="overwrite")
         finally:

@@ -59,7 +59,7 @@ class AggregateTable(ABC):
         """Update the table after each batch of the input."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            self._table.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+            self._table.merge(changed.withColumn("batch_id", F.lit(batch_id)))
 
         return for_each_batch(self.aggregate(stream), store, self._location, interval)
 

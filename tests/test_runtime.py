@@ -5,6 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tablewright import runtime
+from tablewright.sources import storage
+from tablewright.sources.commits import CommitLog
+from tablewright.sources.steps import keep, steps
 
 
 def session_stub(master, settings):
@@ -53,3 +56,19 @@ def test_concurrent_work_keeps_order_job_properties_and_errors(spark):
     assert seen == [(n, "test") for n in range(9)]
     with pytest.raises(ZeroDivisionError):
         runtime.together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_step_tables_go_when_their_block_ends_and_kept_ones_stay(spark):
+    with steps(spark) as store:
+        passing = store(spark.range(3, numPartitions=1))
+        [file], kept = passing.inputFiles(), keep(passing)
+    assert not storage.exists(spark, file) and kept.count() == 3
+
+
+def test_a_commit_on_top_of_an_outdated_state_is_refused(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    empty = log.latest()
+    log.commit(empty, {"by": "first"}, "a")
+    with pytest.raises(RuntimeError, match="another writer"):
+        log.commit(empty, {"by": "second"}, "b")
+    assert (log.latest().state, log.holds("a"), log.holds("b")) == ({"by": "first"}, True, False)

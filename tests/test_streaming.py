@@ -48,7 +48,7 @@ def test_late_and_invalid_lines_replace_no_order(spark, table, tmp_path):
 
 def test_a_late_file_displaces_a_record_only_if_it_reads_earlier(spark, tmp_path):
     # Made-up files; the XML one is cut off on purpose.
-    first = {"b.json": '{"car_model": "x", "price": 1}{"car_model": "y", "price": 2}'}
+    first = {"b.json": '{"car_model": "x", "price": 1} {"car_model": "y", "price": 2}'}
     second = {"z.csv": "car_model,price\nx,0.125", "c.json": '{"car_model": "y"}', "a.xml": "<r>"}
     output = stream("stream-cars", tmp_path, [first, second])
     cars = jobs.CarTable(spark, output).read()
@@ -58,9 +58,9 @@ def test_a_late_file_displaces_a_record_only_if_it_reads_earlier(spark, tmp_path
 
 
 def test_word_counts_are_neither_lost_nor_doubled(spark, tmp_path):
-    deliveries = [{"1.txt": "a b\n\n"}, {"2.txt": "a A ", "3.log": "a"}]
+    deliveries = [{"1.txt": "a b\n\n"}, {"2.txt": "a A ", "3.log": "a", "4.txt": "\ufeffa"}]
     counts = jobs.WordCounts(spark, stream("stream-words", tmp_path, deliveries))
-    assert_rows(counts.read(), [("a", 2), ("b", 1), ("A", 1), ("", 2)])
+    assert_rows(counts.read(), [("a", 2), ("b", 1), ("A", 1), ("", 2), ("\ufeffa", 1)])
 
 
 def test_a_report_counts_for_its_day_however_late(spark, table, tmp_path):
