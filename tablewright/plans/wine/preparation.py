@@ -17,7 +17,7 @@ from tablewright.operators.sampling import TEST, TRAIN, exact_split, rows_of
 from tablewright.plans.reports import write_reports
 from tablewright.plans.stages import Progress, Stage
 from tablewright.plans.wine.settings import WineSettings
-from tablewright.runtime import together
+from tablewright.runtime import checkpoint, together
 from tablewright.sources.warehouse import Warehouse
 
 LANDED = "wine"
@@ -130,10 +130,12 @@ class WinePreparation:
         return self.warehouse.replace(STATISTICS, scaling.to_table(self.spark))
 
     def add_statistics(self, scaling: MinMaxModel) -> DataFrame:
-        """Append the statistics of the features that the table does not list yet."""
-        stored = self.warehouse.read(STATISTICS)
-        added = scaling.to_table(self.spark).join(stored, "name", "left_anti")
-        return self.warehouse.append(STATISTICS, added)
+        """Append the statistics of more features. A refitted feature replaces its earlier row."""
+        stored, added = self.warehouse.read(STATISTICS), scaling.to_table(self.spark)
+        if stored.join(added, "name", "left_semi").isEmpty():
+            return self.warehouse.append(STATISTICS, added)
+        others = checkpoint(stored.join(added, "name", "left_anti"))
+        return self.warehouse.replace(STATISTICS, others.unionByName(added))
 
     def stored_scaling(self, columns: Sequence[str]) -> MinMaxModel:
         """The scaling of the named columns, from the statistics table."""

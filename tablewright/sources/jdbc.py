@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,12 +14,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import integer_columns
 from tablewright.operators.cleaning import null_non_finite
 
 SETTINGS_PREFIX = "spark.tablewright.jdbc."
 DEFAULT_CONNECTIONS = 8
 
 _CUTS_PER_RANGE = 16
+_TAGS = ("load_task", "load_attempt")
+_MYSQL = ("jdbc:mysql", "jdbc:mariadb")
 
 
 class _KeyRange(NamedTuple):
@@ -63,65 +67,98 @@ class Database:
         return int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Drop the table if it exists, create it from the frame's schema and fill it."""
-        self._write(table, df, "overwrite")
+        """Put a new table with the frame's schema and rows in the place of any earlier one."""
+        with self._landed(table, df) as landing:
+            self._save(table, df.limit(0), "ignore")
+            self._execute(
+                f"DELETE FROM {landing} WHERE NOT ({self._first_attempts(landing)})",
+                *[f"ALTER TABLE {landing} DROP COLUMN {self._identifier(tag)}" for tag in _TAGS],
+                self._renaming(table, f"{landing}_old"),
+                self._renaming(landing, table),
+                self._renaming(f"{landing}_old", landing),
+            )
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to the table, creating it from the frame's schema if it is absent."""
-        self._write(table, df, "append")
+        columns = ", ".join(map(self._identifier, df.columns))
+        with self._landed(table, df) as landing:
+            self._save(table, df.limit(0), "append")
+            self._execute(
+                f"""INSERT INTO {table} ({columns})
+                SELECT {columns} FROM {landing} WHERE {self._first_attempts(landing)}"""
+            )
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
-        """Load through a table of its own, so that the target gets every row exactly once.
+    def drop(self, table: str) -> None:
+        """Remove a table."""
+        self._execute(f"DROP TABLE {table}")
+
+    @contextmanager
+    def _landed(self, table: str, df: DataFrame) -> Iterator[str]:
+        """Load rows into a table of their own, and drop what has that name when the block ends.
 
         Each task commits separately, and one that is lost just after committing is run again. So
-        rows carry their task attempt, and a single statement copies one attempt per task. Until
+        rows carry their task attempt, and only one attempt per task goes on to the target. Until
         all tasks are through, the target is not touched.
         """
         # Most databases have no way to store NaN or an infinity.
-        rows = null_non_finite(df).coalesce(self.connections)
+        tagged = _with_task_attempt(null_non_finite(df).repartition(self.connections))
         landing = f"{table}_load_{uuid.uuid4().hex[:8]}"
-        columns = ", ".join(map(self._identifier, rows.columns))
-        task, attempt = self._identifier("load_task"), self._identifier("load_attempt")
-        tagged = _with_task_attempt(rows)
         self._save(landing, tagged.limit(0), "errorifexists")
         try:
             self._save(landing, tagged, "append")
-            self._save(table, rows.limit(0), mode)
-            self._execute(
-                f"""INSERT INTO {table} ({columns}) SELECT {columns} FROM {landing}
-                WHERE {attempt} IN (SELECT MIN({attempt}) FROM {landing} GROUP BY {task})"""
-            )
+            yield landing
         finally:
-            self._execute(f"DROP TABLE {landing}")
+            self.drop(landing)
+
+    def _first_attempts(self, landing: str) -> str:
+        task, attempt = map(self._identifier, _TAGS)
+        return f"{attempt} IN (SELECT MIN({attempt}) FROM {landing} GROUP BY {task})"
+
+    def _renaming(self, table: str, name: str) -> str:
+        url, within_schema = self.options["url"], name.rpartition(".")[2]
+        if url.startswith(_MYSQL):
+            return f"RENAME TABLE {table} TO {name}"
+        if url.startswith(("jdbc:derby", "jdbc:db2")):
+            return f"RENAME TABLE {table} TO {within_schema}"
+        if url.startswith("jdbc:sqlserver"):
+            return f"EXEC sp_rename '{table}', '{within_schema}'"
+        return f"ALTER TABLE {table} RENAME TO {within_schema}"
 
     def _save(self, table: str, df: DataFrame, mode: str) -> None:
         df.write.format("jdbc").options(**self.options, dbtable=table).mode(mode).save()
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, str(value))
         connection = jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
         finally:
+            connection.rollback()
             connection.close()
 
     def read(self, source: str, split_by: str | None = None) -> DataFrame:
         """Read a table, or a query that starts with SELECT or WITH.
 
-        ``split_by`` names a whole-number column by which the rows are divided among connections.
-        The ranges follow the rows, not the span of the values, so unevenly spread keys stay even.
+        ``split_by`` names a whole-number column by which the rows are divided among connections;
+        it defaults to the first such column. The ranges follow the rows, not the span of the
+        values, so unevenly spread keys stay even.
         """
         is_query = source.split()[0].upper() in ("SELECT", "WITH")
         relation = f"({source}) source_query" if is_query else source
-        if split_by is None:
-            return self._scan(relation)
+        whole = self._scan(relation)
+        if not (split_by := split_by or next(iter(integer_columns(whole)), None)):
+            return whole
         key = self._identifier(split_by)
         cuts = self._balanced_cuts(relation, key)
         if not cuts:
-            return self._scan(relation)
+            return whole
         inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
         first, last = f"{key} < {cuts[0]} OR {key} IS NULL", f"{key} >= {cuts[-1]}"
         return self._scan(relation, [first, *inner, last])
@@ -133,7 +170,7 @@ class Database:
         )
 
     def _identifier(self, name: str) -> str:
-        mark = "`" if self.options["url"].startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self.options["url"].startswith(_MYSQL) else '"'
         return mark + name.replace(mark, mark * 2) + mark
 
     def _balanced_cuts(self, relation: str, key: str) -> list[int]:

@@ -17,9 +17,9 @@ from tablewright.sources.files import inline_table
 class Warehouse:
     """The tables of one job, stored as ``<location>/<table>`` and registered in ``database``.
 
-    The tables are external, so dropping one deletes no files, and a session whose catalog has
-    forgotten a table finds it again in its folder. The default database name is derived from the
-    location, which keeps jobs with different locations apart.
+    The tables are external, so a session whose catalog has forgotten a table finds it again in its
+    folder. Dropping one marks that folder as void instead of deleting it. The default database name
+    is derived from the location, which keeps jobs with different locations apart.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
@@ -40,6 +40,8 @@ class Warehouse:
 
     def attach(self, table: str) -> None:
         """Register a table that an earlier session wrote to its end."""
+        if storage.is_withdrawn(self.spark, self.folder(table)):
+            raise LookupError(f"the table at {self.folder(table)} has been dropped")
         if self.spark.catalog.tableExists(self._name(table)):
             return
         if not storage.is_complete(self.spark, self.folder(table)):
@@ -60,13 +62,17 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows, creating the table with the frame's types if it is absent, and return it."""
         name, folder = self._name(table), self.folder(table)
+        if storage.is_withdrawn(self.spark, folder):
+            return self.replace(table, df)
         if not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(name, folder, "parquet", df.schema)
         df.write.saveAsTable(name, "parquet", "append", path=folder)
         return self.spark.table(name)
 
     def drop(self, *tables: str) -> None:
-        """Take tables out of the catalog."""
+        """Make tables absent for this and every later session."""
+        for table in tables:
+            storage.withdraw(self.spark, self.folder(table))
         for table in set(tables).intersection(self.tables()):
             self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
 

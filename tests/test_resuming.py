@@ -6,11 +6,15 @@ import uuid
 from functools import partial
 
 import pytest
+from pyspark.ml import PipelineModel
 
+from tablewright.ml.stages import MinMaxScaler
+from tablewright.plans.heart import queries as heart
 from tablewright.plans.heart.daily import DailyRun
 from tablewright.plans.stages import Progress, Stage
 from tablewright.plans.wine import preparation
 from tablewright.plans.wine.preparation import WinePreparation
+from tablewright.plans.wine.queries import wine_staged_restart
 from tablewright.sources.files import read_csv, read_table
 from tablewright.sources.warehouse import Warehouse
 from tests.support import assert_rows, write_files
@@ -69,20 +73,39 @@ def test_a_resumed_wine_run_leaves_the_tables_of_an_unbroken_one(spark, tiny, tm
             ("normalization_values", 144, 5),
         ],
     )
+    assert_rows(wine_staged_restart(spark, tiny), tables.inventory().collect())
     training = tables.read(preparation.TRAINING)
     assert training.selectExpr("min(alcohol)", "max(alcohol)").first() == (0, 1)
     assert tables.read(preparation.TESTING).exceptAll(tables.read(preparation.CLEAN)).isEmpty()
 
 
-def test_the_daily_heart_run_selects_the_better_model_and_resumes(spark, small, tmp_path):
+def test_a_refitted_feature_replaces_its_statistics(spark, table, tmp_path):
+    def fitted(highest, names):
+        rows = table([(0.0, 0.0), (highest, highest)], "a DOUBLE, b DOUBLE")
+        return MinMaxScaler(inputCols=names).fit(rows)
+
+    steps = WinePreparation(Warehouse(spark, str(tmp_path)))
+    steps.replace_statistics(fitted(1.0, ["a", "b"]))
+    stored = steps.add_statistics(fitted(9.0, ["b"]))
+    assert_rows(stored.select("name", "data_max"), [("a", 1), ("b", 9)])
+
+
+def test_the_daily_heart_run_selects_the_better_model_and_resumes(
+    spark, small, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(heart, "scratch_folder", lambda *_: str(tmp_path))
     exams, pages = (read_table(spark, small, name) for name in ("heart_exams", "health_pages"))
-    result = DailyRun(exams, pages, str(tmp_path)).run()
+    result = heart.heart_daily_run(spark, small)
     rows = result.toPandas()
     tested = rows[rows.split == "test"]
     accuracies = (tested.prediction == tested.target).groupby(tested.candidate).mean()
     assert rows.groupby("candidate").test_accuracy.first().to_dict() == accuracies.to_dict()
     assert accuracies.min() >= 0.74
     assert set(rows.candidate[rows.selected]) == {accuracies.idxmax()}
+    assert len(tested) == 2 * -(-rows.exam_id.nunique() // 5)
+    first_batch, second_batch = PipelineModel.load(str(tmp_path / "models/forest")).stages[-3:-1]
+    assert first_batch.getNumTrees + second_batch.getNumTrees == 100
+    assert first_batch.trees[0].depth > 10
     assert (rows.groupby("exam_id").split.nunique() == 1).all()
     reloaded = read_csv(spark, str(tmp_path / "evaluation")).first().accuracy
     assert float(reloaded) == accuracies.max()

@@ -30,10 +30,22 @@ def items(spark, table, tmp_path):
     return items
 
 
-def test_a_merge_says_what_happened_and_can_be_repeated(table, items):
-    actions = ["replaced", "kept", "kept", "kept", "inserted"]
-    assert_rows(items.merge(table(BATCH, SCHEMA)), [(*row, a) for row, a in zip(MERGED, actions)])
-    assert_rows(items.merge(table(BATCH, SCHEMA)), [(*row, "kept") for row in MERGED])
+def many_items(spark, count, version=1):
+    return spark.range(count).selectExpr("string(id) key", "'z' kind", f"{version} version")
+
+
+def stored_rows(spark, folder):
+    """The rows in each data folder of a keyed table, in ascending order."""
+    return sorted(spark.read.parquet(str(part)).count() for part in folder.glob("*/rows/by_key"))
+
+
+def test_a_merge_says_what_happened_and_can_be_repeated(table, items, any_scale):
+    offered = [*BATCH[:4], (None, "z", 1)]
+    actions = ["replaced", "kept", "kept", "inserted", "kept"]
+    batch = table([*BATCH, offered[-1]], SCHEMA)
+    assert_rows(items.merge(batch), [(*row, action) for row, action in zip(offered, actions)])
+    assert_rows(items.merge(batch), [(*row, "kept") for row in offered])
+    assert_rows(items.read(), MERGED)
     assert_rows(items.lookup("kind", "x/y"), [STORED[1]])
 
 
@@ -49,27 +61,41 @@ def test_a_merge_that_stops_midway_loses_nothing(table, items, monkeypatch):
     assert_rows(items.read(), MERGED)
 
 
-def test_upserts_are_visible_at_once_and_folded_in_later(table, items, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PENDING_CHANGES", 1)
-    items.upsert(table(BATCH, SCHEMA))
-    assert_rows(items.lookup("kind", "x/y"), [STORED[1]])
-    assert_rows(items.lookup("key", "a"), [BATCH[0]])
-    items.upsert(table(BATCH, SCHEMA))
+def test_a_small_merge_writes_only_its_changes_and_lookups_stay_pruned(
+    spark, table, items, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 1000)
+    items.merge(many_items(spark, 50))
     assert "Exchange" not in plan_of(items.read())
-    assert_rows(items.read(), MERGED)
+    assert items.expire() == [] and stored_rows(spark, tmp_path) == [54]
+    items.merge(table([*BATCH, (None, "x/y", 9)], SCHEMA))
+    assert stored_rows(spark, tmp_path) == [3, 54]
+
+    found = items.lookup("kind", "x/y")
+    scans = [line for line in plan_of(found).splitlines() if "FileScan" in line]
+    pruned = [scan for scan in scans if "PartitionFilters: []" not in scan]
+    assert len(scans) == 3 and len(pruned) == 2 and all("EqualTo(kind,x/y)" in s for s in pruned)
+    assert "hashpartitioning" not in plan_of(found)
+    assert_rows(found, [STORED[1], (None, "x/y", 9)])
+    assert_rows(items.lookup("kind", "z").where("version > 1"), [BATCH[0], STORED[2]])
+    assert_rows(items.lookup("key", "7"), [("7", "z", 1)])
+    assert_rows(items.lookup("key", "unknown"), [])
 
 
-def test_a_lookup_prunes_folders_and_pushes_its_filter_down(spark, items, monkeypatch):
-    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 500)
-    items.merge(spark.range(50).selectExpr("string(id) AS key", "'z' AS kind", "1 AS version"))
-    found = items.lookup("key", "7")
-    assert "EqualTo(key,7)" in plan_of(found)
-    assert "_bucket" in plan_of(found).split("PartitionFilters: ")[1].split("]")[0]
-    assert_rows(found, [("7", "z", 1)])
-    assert_rows(items.lookup("key", "unknown"), [])
+def test_many_small_changes_are_folded_and_only_own_versions_expire(
+    spark, items, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_PENDING_PARTS", 1)
+    monkeypatch.setattr(keyed, "MAX_PUSHED_VALUES", 2)
+    later = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    for count, version in [(50, 1), (3, 2), (2, 3)]:
+        later.merge(many_items(spark, count, version))
+    [of_earlier_run] = later.expire()
+    assert storage.exists(spark, of_earlier_run) and stored_rows(spark, tmp_path) == [3, 4, 54]
+    assert_rows(later.read().groupBy("version").count(), [(1, 47), (2, 1), (3, 2), (5, 4)])
 
 
-def test_an_empty_snapshot_can_be_read(spark, table, tmp_path):
+def test_an_empty_batch_leaves_a_readable_table(spark, table, tmp_path):
     items = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], keep="first")
     items.merge(table([], SCHEMA))
     assert_rows(items.lookup("key", "d"), [])
@@ -92,6 +118,18 @@ def test_catalog_tables_are_replaced_appended_listed_and_found_again(spark, tmp_
         later.read("absent")
 
 
+def test_a_dropped_table_stays_dropped_and_starts_empty_again(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    other_session = Warehouse(spark, str(tmp_path), database=f"other_{uuid.uuid4().hex}")
+    warehouse.replace("numbers", spark.range(3))
+    other_session.drop("numbers")
+    for tables in (warehouse, other_session):
+        with pytest.raises(LookupError, match="dropped"):
+            tables.read("numbers")
+    assert_rows(other_session.append("numbers", spark.range(7, 9)), [(7,), (8,)])
+    assert other_session.read("numbers").count() == 2
+
+
 def test_a_relative_location_is_taken_from_the_working_folder(spark, tmp_path):
     location = tmp_path / "a team's tables"
     Warehouse(spark, os.path.relpath(location)).replace("numbers", spark.range(2))
@@ -135,6 +173,21 @@ def test_tasks_that_commit_twice_double_no_row(spark, database, monkeypatch):
     rows = spark.range(40, numPartitions=9).selectExpr("id % 5 AS value")
     database.replace("items", rows)
     assert_rows(database.read("items"), rows.collect())
+    database.append("items", rows)
+    assert_rows(database.read("items"), rows.collect() * 2)
+
+
+def test_replacing_swaps_the_loaded_table_in_without_copying_it(spark, database, monkeypatch):
+    statements, execute = [], Database._execute
+
+    def record(self, *more):
+        statements.extend(more)
+        execute(self, *more)
+
+    monkeypatch.setattr(Database, "_execute", record)
+    database.replace("app.items", spark.range(3))
+    assert statements and not any("INSERT" in statement for statement in statements)
+    assert_rows(database.read("items"), [(0,), (1,), (2,)])
 
 
 def test_a_failed_load_leaves_the_database_as_it_was(spark, database):
@@ -150,7 +203,7 @@ def test_a_failed_load_leaves_the_database_as_it_was(spark, database):
 def test_unevenly_spread_keys_are_read_in_even_parts(table, database):
     keys = [-(2**63), *range(400), 10**12, 2**63 - 1]
     database.replace("keys", table([(key,) for key in keys], "id BIGINT"))
-    stored = database.read("keys", split_by="id")
+    stored = database.read("keys")
     assert_rows(stored, [(key,) for key in keys])
     sizes = [row["count"] for row in stored.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 160
