@@ -46,6 +46,19 @@ _FAR_TAIL = (
     (6.657904643501103, 1.0),
 )
 
+# The same for the ratio of the upper tail to exp(-z * z / 2), in Hart et al., "Computer
+# Approximations" (1968).
+_TAIL_RATIO = (
+    (0.0, 8.83883476483184e-2),
+    (3.52624965998911e-2, 1.75566716318264),
+    (0.700383064443688, 16.064177579207),
+    (6.37396220353165, 86.7807322029461),
+    (33.912866078383, 296.564248779674),
+    (112.079291497871, 637.333633378831),
+    (221.213596169931, 793.826512519948),
+    (220.206867912376, 440.413735824752),
+)
+
 
 def _rational(coefficients: Sequence[tuple[float, float]], x: str) -> str:
     numerator, denominator = (
@@ -70,6 +83,13 @@ def normal_quantile(probability: str) -> Column:
     )
 
 
+def normal_probability(score: str) -> Column:
+    """The chance that a standard normal value lies below that of the named column."""
+    z = sql.quote(score)
+    tail = f"exp(-{z} * {z} / 2) * {_rational(_TAIL_RATIO, f'least(abs({z}), 40)')}"
+    return F.expr(f"if({z} > 0, 1 - {tail}, {tail})")
+
+
 def normal_density(x: Column, mean: Column, std: Column) -> Column:
     """The normal probability density, with vanishing values reported as 0."""
     density = F.exp(-0.5 * F.pow((x - mean) / std, 2)) / (std * math.sqrt(2 * math.pi))

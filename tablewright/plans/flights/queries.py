@@ -37,6 +37,11 @@ def flight_delay_normal_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distributions.normal_fit(_flights(spark, sf_dir), DELAYS)
 
 
+def flight_delay_normality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How skewed, heavy-tailed and far from normal each delay is, before and after taking logs."""
+    return distributions.normality(_flights(spark, sf_dir), DELAYS)
+
+
 def flight_delay_qq(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Normal Q-Q points of each delay, one per distinct number of minutes."""
     return cast_columns(distributions.qq_points(_flights(spark, sf_dir), DELAYS), {"value": "int"})

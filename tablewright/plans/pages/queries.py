@@ -47,3 +47,8 @@ def smoking_pages_scrape(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scraped_smoking_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scraped tables as a numeric lookup of smoking rate by age band."""
     return jobs.smoking_rates(_fetches(spark, sf_dir))
+
+
+def scraped_table_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The scraped tables of all pages as one wide table whose columns follow the headings."""
+    return jobs.rates_by_year(_fetches(spark, sf_dir))

@@ -19,6 +19,11 @@ def score_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.accuracy(_log(spark, sf_dir), "label", by=RUN_AND_CANDIDATE)
 
 
+def score_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class for each candidate in each daily run."""
+    return evaluation.class_report(_log(spark, sf_dir), "label", by=RUN_AND_CANDIDATE)
+
+
 def score_roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every point of each candidate's ROC curve, all runs pooled."""
     return evaluation.roc_curve(_log(spark, sf_dir), "label", "score", ["candidate"])

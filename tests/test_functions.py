@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import draws, numbers, sql, text
 from tablewright.functions.columns import column, numeric_columns, text_columns, with_expressions
-from tablewright.functions.normal import normal_density, normal_quantile
+from tablewright.functions.normal import normal_density, normal_probability, normal_quantile
 from tests.support import INF, NAN, assert_rows
 
 
@@ -87,3 +87,9 @@ def test_awkward_names_and_texts_survive(table):
     assert (numeric_columns(df), text_columns(df)) == (["ekgday(day"], ["a.b`c"])
     changed = with_expressions(df, {"a.b`c": sql.text("it's \\n ${x}")})
     assert_rows(changed.select(column("a.b`c"), column("ekgday(day")), [("it's \\n ${x}", 1)])
+
+
+def test_normal_probabilities_are_exact_to_rounding(table):
+    scores = table([(z,) for z in [-1e9, *np.arange(-9, 9, 0.25), 1e9]], "z DOUBLE")
+    for z, chance in scores.select("z", normal_probability("z")).collect():
+        assert chance == pytest.approx(NormalDist().cdf(z), abs=1e-14, rel=0)
