@@ -51,7 +51,7 @@ _OPTIONS = {
     "config": {"type": Path, "help": "TOML file with the label, ratios and thresholds"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "sample": {"type": int, "help": "report on this many random rows instead of all"},
-    "delivery": {"default": "feed", "help": "name under which rejected lines are set aside"},
+    "deliveries": {"required": True, "nargs": "+", "help": "where to read each delivery"},
     "customer": {"required": True, "help": "customer id"},
     "category": {"required": True, "help": "product category"},
     "start": {"required": True, "help": "first order date"},
@@ -89,6 +89,12 @@ def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     return transfer.preview(spark, args.input, multiline=args.multiline)
 
 
+@command("input", "output", "multiline")
+def csv_union(spark: SparkSession, args: Namespace) -> None:
+    """Store CSV files that differ in columns and missing-value tokens as one Parquet table."""
+    files.write_parquet(transfer.read_mixed_folder(spark, args.input, args.multiline), args.output)
+
+
 @command("input", "output", "multiline", "append")
 def sql_load(spark: SparkSession, args: Namespace) -> None:
     """Load headered CSV into the database table named by the output."""
@@ -126,7 +132,7 @@ def flight_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report how the delays in wide flight CSV files are distributed."""
     reports = flights.read_flights(spark, args.input, args.multiline)
     if args.sample:
-        reports = flights.sample_flights(files.stash(reports.select(*flights.DELAYS)), args.sample)
+        reports = flights.sample_delays(reports, args.sample)
     return flights.delay_report(reports, args.output)
 
 
@@ -149,6 +155,13 @@ def heart_profile(spark: SparkSession, args: Namespace) -> None:
     heart.profile_transform(Warehouse(spark, args.input), Warehouse(spark, args.output))
 
 
+@command("deliveries", "output", "multiline")
+def heart_database(spark: SparkSession, args: Namespace) -> None:
+    """Load and transform raw heart files in the SQL database, and write both tables' profile."""
+    profile = heart.run_in_database(args.deliveries, Database.from_settings(spark), args.multiline)
+    files.write_csv(profile, args.output)
+
+
 @command("input", "output", "multiline")
 def heart_nullify(spark: SparkSession, args: Namespace) -> None:
     """Write the modelling columns with implausible values blanked and smoking rates added."""
@@ -232,11 +245,11 @@ def wine_contest(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_contest(lambda: _inferred_csv(spark, args), steps, args.resume)
 
 
-@command("input", "output", "multiline", "delivery")
+@command("input", "output", "multiline")
 def order_load(spark: SparkSession, args: Namespace) -> None:
     """Upsert a CSV order feed into the keyed order table."""
     feed = orders.read_feed(spark, args.input, args.multiline)
-    orders.OrderStore(spark, args.output).load(feed, args.delivery)
+    orders.OrderStore(spark, args.output).load(feed)
 
 
 @command("input", "customer")

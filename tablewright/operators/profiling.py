@@ -133,6 +133,20 @@ def describe(
     return column_statistics(df, columns, by).select(*map(column, by), "column_name", *SUMMARY)
 
 
+def spread_profile(df: DataFrame) -> DataFrame:
+    """Row and gap counts, extremes and sample deviation of each numeric column, in one pass."""
+    columns = numeric_columns(df)
+    cells = with_every_position(numeric_cells(df, columns), len(columns))
+    summary = cells.groupBy("position").agg(
+        F.count("n").alias("n_rows"),
+        (F.count("n") - F.count("value")).alias("n_missing"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.stddev("value").alias("std"),
+    )
+    return summary.select(column_name(columns), *summary.columns[1:])
+
+
 def moments(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Row]:
     """``n``, ``mean``, ``population_std``, ``min_value`` and ``max_value`` by column name.
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
 from tablewright.cli import main
+from tablewright.plans.heart.cleaning import clean_basic
 from tablewright.plans.orders.jobs import OrderStore
+from tablewright.runtime import configured
 from tablewright.sources.files import read_csv, read_table, write_csv
+from tablewright.sources.jdbc import SETTINGS_PREFIX
 from tablewright.sources.warehouse import Warehouse
-from tests.support import assert_rows, write_files
+from tests.support import NAN, assert_rows, write_files
+
+STATISTICS = ["min_value", "max_value", "std"]
 
 
 @pytest.fixture
@@ -50,6 +56,11 @@ def test_preview_sorts_numbers_as_numbers(run, tmp_path, capsys):
     assert shown[3:8] == [f"|{n}|12|" for n in range(1, 6)]
 
 
+def test_csv_union_stores_one_typed_table(spark, run, output, tmp_path):
+    run("csv-union", write_files(tmp_path / "in", {"a.csv": "x,y\n1,NA", "b.csv": "y,x\n2.5,N/A"}))
+    assert_rows(spark.read.parquet(output), [(1, None), (None, 2.5)])
+
+
 def test_the_sample_is_the_same_in_both_forms_and_on_a_rerun(spark, small, run, output, as_csv):
     source = as_csv("flights", small)
     run("flight-sample", source)
@@ -106,6 +117,30 @@ def test_heart_loads_add_up_and_can_be_profiled(spark, run, output, as_csv):
     assert read_csv(spark, f"{output}-profile/reports/box_statistics").count() == 56
 
 
+def test_heart_deliveries_are_cleaned_one_by_one_in_a_database(spark, tiny, output, tmp_path):
+    exams = read_table(spark, tiny, "heart_exams")
+    deliveries = {str(tmp_path / side): exams.where(f"exam_id {side} 99") for side in ("<", ">=")}
+    for path, rows in deliveries.items():
+        write_csv(rows, path)
+    # A database inside the test's own JVM; it is no server and opens no port.
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    with configured(spark, {f"{SETTINGS_PREFIX}url": url}):
+        main(["heart-database", "--deliveries", *deliveries, "--output", output])
+
+    cleaned = pd.concat([clean_basic(rows).toPandas() for rows in deliveries.values()])
+    loaded = cleaned.drop(columns=["exam_id", "clinic"])
+    scaled = (loaded - loaded.mean()) / loaded.std(ddof=0).replace(0, 1)
+    clinics = pd.get_dummies(cleaned.clinic, dummy_na=cleaned.clinic.isna().any(), dtype=float)
+    flags = {f"clinic_{place}": flag for place, flag in enumerate(clinics.to_numpy().T)}
+    tables = {"": loaded, "cleaned_": scaled.assign(target=loaded.target, **flags)}
+    expected = [
+        (f"{prefix}heartdisease_data", name, len(x), x.isna().sum(), x.min(), x.max(), x.std())
+        for prefix, rows in tables.items()
+        for name, x in rows.items()
+    ]
+    assert_rows(read_csv(spark, output, infer=True).fillna(NAN, STATISTICS), expected)
+
+
 @pytest.mark.parametrize(("job", "width"), [("heart-nullify", 21), ("heart-clamp", 20)])
 def test_heart_enrichment(spark, run, output, as_csv, job, width):
     run(job, as_csv("heart_exams"))
@@ -128,6 +163,9 @@ line_id,customer_id,order_id,order_date,total_amount,product_category,quantity,r
     run("order-category", output, "--category", "Audio/Video", *dates, to=None)
     shown = capsys.readouterr().out
     assert "O10" in shown and "O9" not in shown
+    later = feed.splitlines()[0] + "\n5,C1,O12,2024-06-03,3.00,Toys,,2024-06-02T00:00:00"
+    run("order-load", write_files(tmp_path / "in", {"feed.csv": later}))
+    assert_rows(store.rejected().select("line_id"), [(4,), (5,)])
 
 
 def test_passengers_are_scored_from_the_stored_model_alone(spark, run, output, as_csv, tmp_path):
