@@ -70,8 +70,9 @@ def _line_hashes(docs: DataFrame, rule: LineRule) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rebuild the texts without the ``places`` that ``dropped`` lists for their keys."""
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # The lists compress so well that their file size would talk Spark into broadcasting them.
     marked = (
-        rows.join(dropped, "key", "left")
+        rows.join(dropped.hint("merge"), "key", "left")
         .select("row", "row.text", "places")
         .select("row", "places", _lines().alias("lines"))
     )
@@ -166,7 +167,7 @@ class LineRuns:
         with steps(self._spark) as store:
             # Unlike a bucketed run, a plain table lets the join split the lines of a hot hash.
             common = store(self._merged(runs).where(F.col("docs") >= self._rule.min_docs))
-            losing = hashes.join(common, "hash").where("doc_id != keeper")
+            losing = hashes.join(common.hint("merge"), "hash").where("doc_id != keeper")
             places = losing.groupBy("doc_id", "variant").agg(F.collect_set("place").alias("places"))
             return keep(places.selectExpr("struct(doc_id AS id, variant) AS key", "places"))
 
