@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.boosting import sigmoid
-from tablewright.llm.characters import CAPITAL, code_points, kinds_of
+from tablewright.llm.characters import CAPITAL, SYMBOL, code_points, kinds_of
 from tablewright.llm.tasks import Shared, portions, run_starts, utf8
-from tablewright.sources.steps import steps
+from tablewright.sources.steps import Store, steps
 
 UNDETERMINED = "und"
 
@@ -31,6 +31,7 @@ LONGEST_GRAM = 4
 EXHAUSTIVE_LANGUAGES = 6
 MAX_CODE_BITS = 63
 SHARD_ROWS = 2500
+SHARD_BYTES = 2**24
 EPOCHS = 4
 STEP = 0.5
 EXCERPT_WORDS = (2, 6, 20)
@@ -38,6 +39,7 @@ EXCERPT_WORDS = (2, 6, 20)
 # The last feature is present in every text and carries the intercept.
 _FEATURES = 2**FEATURE_BITS + 1
 _INTERCEPT_VALUE = 0.1
+_FIRST_COMBINING_MARK = 0x300
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 Features = tuple[np.ndarray, np.ndarray]
@@ -45,11 +47,12 @@ Features = tuple[np.ndarray, np.ndarray]
 
 def _gram_counts(portion: bytes) -> Features:
     codes = code_points(f" {portion.decode(errors='replace').lower()} ")
-    letters = kinds_of(codes) <= CAPITAL
-    if not letters.any():
+    kinds = kinds_of(codes)
+    if not (letters := kinds <= CAPITAL).any():
         return np.empty(0, np.uint32), np.empty(0, np.int64)
-    # Whatever stands between two words becomes one space.
-    signs = np.where(letters, codes, ord(" "))[letters | run_starts(letters)]
+    # Accents and vowel signs belong to their words; whatever parts two words becomes one space.
+    in_word = letters | (kinds == SYMBOL) & (codes >= _FIRST_COMBINING_MARK)
+    signs = np.where(in_word, codes, ord(" "))[in_word | run_starts(in_word)]
     hashes, grams = np.zeros(len(signs) + 1, np.uint32), []
     for skip in range(LONGEST_GRAM):
         hashes = ((hashes ^ hashes >> 15)[:-1] + signs[skip:]) * _MULTIPLIER
@@ -152,16 +155,40 @@ def _tally(
     yield pa.record_batch({"right": [right.tobytes()]})
 
 
-def _balanced_sample(rows: DataFrame, counts: dict[str, int], max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, about equally many of each language that has enough."""
+def _shards(rows: DataFrame, counts: dict[str, int], max_rows: int, store: Store) -> DataFrame:
+    """At most ``max_rows`` rows, about equally many per language, in partitions of bounded size."""
     label = F.array_position(F.lit(list(counts)), F.col("lang")) - 1
-    count = F.lit(list(counts.values()))[F.col("label")]
     draw = F.pmod(F.xxhash64("doc_id", "text"), 2**52) / 2**52
-    return (
-        rows.withColumns({"label": label, "draw": draw})
-        .where(F.col("draw") * count < max_rows / len(counts))
-        .select("label", "text", "draw", (F.col("draw") * count).alias("turn"))
-    )
+    # A row's turn estimates its place among the rows of its language, in the order of the draws.
+    turn = draw * F.lit(list(counts.values()))[label]
+    drawn = rows.select(label.alias("label"), "text", turn.alias("turn"))
+    drawn = drawn.where(F.col("turn") < max_rows / len(counts))
+    sample = store(drawn.dropDuplicates(["label", "turn"]))
+    first = sample.selectExpr("turn", "length(text) AS size").orderBy("turn").limit(max_rows)
+    [(taken, size, last_turn)] = first.agg(F.count("*"), F.sum("size"), F.max("turn")).collect()
+    count = math.ceil(max(taken / SHARD_ROWS, (size or 1) / SHARD_BYTES))
+    chosen = sample.where(F.col("turn") <= F.lit(last_turn))
+    return chosen.repartitionById(count, F.hash("turn")).sortWithinPartitions("turn")
+
+
+def _mean_weights(shards: DataFrame, code: np.ndarray, store: Store) -> np.ndarray:
+    """Train on each shard, and average the results as they are fetched one by one."""
+    trained = shards.mapInArrow(partial(_train, code=code), "examples LONG, weights BINARY")
+    weights, total = np.zeros((_FEATURES, code.shape[1]), np.float32), 0
+    for examples, own in store(trained).toLocalIterator():
+        weights += examples * np.frombuffer(own, np.float32).reshape(weights.shape)
+        total += examples
+    return weights / max(total, 1)
+
+
+def _reliability(shards: DataFrame, code: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each bit's accuracy on a language, as a share of the sum over all bits."""
+    shared = Shared(shards.sparkSession, weights)
+    tallies = shards.mapInArrow(partial(_tally, code=code, weights=shared), "right BINARY")
+    right = np.ones(code.shape)
+    right += sum(np.frombuffer(own).reshape(code.shape) for (own,) in tallies.collect())
+    shared.release()
+    return right / right.sum(axis=1, keepdims=True)
 
 
 def fit_languages(
@@ -174,33 +201,18 @@ def fit_languages(
     ``max_languages`` labels are an error. Rows whose label is NULL or ``und``, or whose text has no
     letter, are ignored; a model without any example answers ``und`` throughout.
     """
-    spark = docs.sparkSession
     rows = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     rows = rows.select("doc_id", "lang", utf8().alias("text"))
     counts = dict(rows.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
     if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     code = codewords(len(counts))
-    weights, right = np.zeros((_FEATURES, code.shape[1]), np.float32), np.ones(code.shape)
-    if len(counts) > 1:
-        with steps(spark) as store:
-            sample = store(_balanced_sample(rows, counts, max_rows).dropDuplicates(["draw"]))
-            first = sample.select("turn").orderBy("turn").limit(max_rows)
-            [(size, last_turn)] = first.agg(F.count("*"), F.max("turn")).collect()
-            shards = sample.where(F.col("turn") <= F.lit(last_turn))
-            count = max(math.ceil(size / SHARD_ROWS), 1)
-            shards = shards.repartitionById(count, F.hash("draw")).sortWithinPartitions("draw")
-            trained = shards.mapInArrow(partial(_train, code=code), "examples LONG, weights BINARY")
-            total = 0
-            for examples, own in store(trained).toLocalIterator():
-                total += examples
-                weights += examples * np.frombuffer(own, np.float32).reshape(weights.shape)
-            weights /= max(total, 1)
-            shared = Shared(spark, weights)
-            tallies = shards.mapInArrow(partial(_tally, code=code, weights=shared), "right BINARY")
-            right += sum(np.frombuffer(own).reshape(code.shape) for (own,) in tallies.collect())
-            shared.release()
-    return LanguageModel(list(counts), code, weights, right / right.sum(axis=1, keepdims=True))
+    if len(counts) < 2:
+        return LanguageModel(list(counts), code, np.zeros((_FEATURES, 0)), np.ones(code.shape))
+    with steps(docs.sparkSession) as store:
+        shards = _shards(rows, counts, max_rows, store)
+        weights = _mean_weights(shards, code, store)
+        return LanguageModel(list(counts), code, weights, _reliability(shards, code, weights))
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, min_lead: float) -> Column:
