@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.tasks import row_key
-from tablewright.runtime import configured, scratch_folder
+from tablewright.runtime import configured
 from tablewright.sources.commits import Commit, CommitLog
 from tablewright.sources.steps import keep, steps
+from tablewright.sources.storage import temporary_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -50,7 +51,7 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _line_hashes(docs: DataFrame, rule: LineRule) -> DataFrame:
+def line_hashes(docs: DataFrame, rule: LineRule) -> DataFrame:
     """``doc_id``, ``variant``, ``place`` and ``hash`` of each line that is long enough to count."""
     lines = (
         docs.where("doc_id IS NOT NULL")
@@ -105,7 +106,8 @@ class LineRuns:
     ) -> None:
         if fanout < 2:
             raise ValueError("a level holds at least two runs")
-        self._spark, self._log, self._rule, self._fanout = spark, CommitLog(spark, path), rule, fanout
+        self._spark, self._log = spark, CommitLog(spark, path)
+        self._rule, self._fanout = rule, fanout
         state = self._log.latest().state
         if state.get("rule", asdict(rule)) != asdict(rule):
             raise ValueError(f"{path} was built with the rule {state['rule']}")
@@ -121,21 +123,22 @@ class LineRuns:
 
         All rows of one document id must come in the same batch.
         """
-        return self._add(batch, _line_hashes(docs, self._rule))
+        return self.add_hashes(batch, line_hashes(docs, self._rule))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Apply the rule, as it stands after all batches so far, to documents that were added."""
-        return _without(docs, self._dropped(_line_hashes(docs, self._rule)))
+        return _without(docs, self.dropped_lines(line_hashes(docs, self._rule)))
 
     def unsettled(self, entries: DataFrame) -> DataFrame:
-        """The entries that can change a verdict: no run has their line in enough later documents."""
+        """The entries that can change a verdict: no run has their line in enough later docs."""
         for run in map(self._read, self._runs()):
             settled = run.where(F.col("docs") >= self._rule.min_docs).toDF("seen", "_", "latest")
             covered = F.expr("hash = seen AND keeper <= latest")
             entries = entries.join(settled.hint("merge"), covered, "left_anti")
         return entries
 
-    def _add(self, batch: str, hashes: DataFrame) -> bool:
+    def add_hashes(self, batch: str, hashes: DataFrame) -> bool:
+        """``add`` for rows of ``line_hashes``."""
         is_new = not self._log.holds(batch)
         if is_new:
             before, (lowest, *higher) = self._log.latest(), self.levels()
@@ -160,8 +163,8 @@ class LineRuns:
         state = {"rule": asdict(self._rule), "buckets": self._buckets, "levels": levels}
         return self._log.commit(before, state, batch)
 
-    def _dropped(self, hashes: DataFrame) -> DataFrame:
-        """The ``key`` of each row that loses lines, with their ``places``."""
+    def dropped_lines(self, hashes: DataFrame) -> DataFrame:
+        """For rows of ``line_hashes``, the ``key`` of each loser and its lost lines' ``places``."""
         if not (runs := self._runs()):
             raise ValueError("no batch has been added yet")
         with steps(self._spark) as store:
@@ -218,14 +221,14 @@ def drop_common_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: int
     counts replace columns of their names. An empty table gives an empty one.
     """
     spark = docs.sparkSession
-    runs = LineRuns(spark, scratch_folder(spark, "lines"), rule, fanout=max(batches, 2))
-    with steps(spark) as store:
-        hashes = store(_line_hashes(docs, rule))
+    with steps(spark) as store, temporary_folder(spark, "lines") as folder:
+        runs = LineRuns(spark, folder, rule, fanout=max(batches, 2))
+        hashes = store(line_hashes(docs, rule))
         shares = F.lit([number / batches for number in range(batches)])
         [(floors,)] = hashes.agg(F.percentile_approx("doc_id", shares)).collect()
         bounds = [None, *sorted(set((floors or [])[1:]), reverse=True), None]
         for above, floor in pairwise(bounds):
             batch = hashes if above is None else hashes.where(F.col("doc_id") < above)
             batch = batch if floor is None else batch.where(F.col("doc_id") >= floor)
-            runs._add(f"ids from {floor}", batch)
-        return _without(docs, runs._dropped(hashes))
+            runs.add_hashes(f"ids from {floor}", batch)
+        return _without(docs, runs.dropped_lines(hashes))
