@@ -45,6 +45,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "where to write"},
     "multiline": {"action": "store_true", "help": "quoted CSV cells may hold line breaks"},
     "database": {"help": "catalog database for the tables; by default named after the location"},
+    "sql": {"action": "store_true", "help": "keep the tables in the configured SQL database"},
     "resume": {"action": "store_true", "help": "reuse the stages that the last run finished"},
     "model": {"required": True, "help": "folder of a stored model"},
     "pages": {"required": True, "help": "Parquet table of page fetches"},
@@ -114,11 +115,12 @@ def word_count(spark: SparkSession, args: Namespace) -> None:
     words.count_folder(spark, args.input, args.output)
 
 
-@command("input", "output", "database")
+@command("input", "output", "database", "sql")
 def car_etl(spark: SparkSession, args: Namespace) -> None:
     """Load one record per car model from a folder of CSV, JSON and XML files."""
     warehouse = Warehouse(spark, args.output, args.database)
-    cars.load_cars(files.read_whole_files(spark, args.input), warehouse)
+    database = Database.from_settings(spark) if args.sql else None
+    cars.load_cars(files.read_whole_files(spark, args.input), warehouse, database)
 
 
 @command("input", "output")

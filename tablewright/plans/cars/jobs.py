@@ -13,6 +13,7 @@ from tablewright.plans.reports import write_reports
 from tablewright.runtime import checkpoint, together
 from tablewright.sources import records
 from tablewright.sources.files import read_parquet_folder, stage_parquet
+from tablewright.sources.jdbc import Database
 from tablewright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,21 +51,27 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").select("file_id", "file_name", "status")
 
 
-def load_cars(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_cars(
+    files: DataFrame, warehouse: Warehouse, database: Database | None = None
+) -> DataFrame:
     """Extract all records, keep the first of each model, and load those through a staging folder.
 
-    Both tables are replaced, so a rerun leaves them the same. Returns the loaded table.
+    Both tables are replaced, so a rerun leaves them the same. They lie in the SQL ``database`` if
+    one is given, and else beside the staging folder and the report. Returns the loaded table.
     """
     spark, staging = files.sparkSession, warehouse.folder("staging")
     parsed = checkpoint(records.parse_files(files, FIELDS))
-    extracted, _ = together(
+    target = database or warehouse
+    together(
         spark,
-        lambda: warehouse.replace(EXTRACTED_TABLE, typed_records(parsed)),
+        lambda: target.replace(EXTRACTED_TABLE, typed_records(parsed)),
         lambda: write_reports(warehouse.folder("reports"), {"unreadable": unreadable(parsed)}),
     )
+    extracted = target.read(EXTRACTED_TABLE)
     firsts = one_per_key(priced(extracted), ["car_model"], READING_ORDER)
     stage_parquet([firsts.select(*FIELDS)], staging)
-    loaded = warehouse.replace(LOADED_TABLE, read_parquet_folder(spark, staging))
-    before, after, tables = together(spark, extracted.count, loaded.count, warehouse.tables)
+    target.replace(LOADED_TABLE, read_parquet_folder(spark, staging))
+    loaded = target.read(LOADED_TABLE)
+    before, after, tables = together(spark, extracted.count, loaded.count, target.tables)
     log.info("kept %d of %d records; tables: %s", after, before, ", ".join(tables))
     return loaded

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -92,6 +92,15 @@ class Database:
         """Remove a table."""
         self._execute(f"DROP TABLE {table}")
 
+    def tables(self) -> list[str]:
+        """The names of the database's tables, sorted."""
+        with self._connection() as connection:
+            listing, names = connection.getMetaData().getTables(None, None, "%", None), []
+            while listing.next():
+                if listing.getString("TABLE_TYPE") == "TABLE":
+                    names.append(listing.getString("TABLE_NAME"))
+        return sorted(names)
+
     @contextmanager
     def _landed(self, table: str, df: DataFrame) -> Iterator[str]:
         """Load rows into a table of their own, and drop what has that name when the block ends.
@@ -129,6 +138,13 @@ class Database:
 
     def _execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
@@ -136,9 +152,7 @@ class Database:
         connection = jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
+            yield connection
         finally:
             connection.rollback()
             connection.close()

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.plans.cars.jobs import load_cars
 from tablewright.runtime import configured
 from tablewright.sources import keyed, storage
 from tablewright.sources.jdbc import SETTINGS_PREFIX, Database
@@ -190,6 +191,14 @@ def test_replacing_swaps_the_loaded_table_in_without_copying_it(spark, database,
     assert_rows(database.read("items"), [(0,), (1,), (2,)])
 
 
+def test_cars_can_be_loaded_into_the_database(spark, table, database, tmp_path):
+    files = [(1, "a.csv", "car_model,price\nx,1.015\nx,2")]
+    folder = table(files, "file_id INT, file_name STRING, content STRING")
+    loaded = load_cars(folder, Warehouse(spark, str(tmp_path)), database)
+    assert_rows(loaded, [("x", None, 1.01, None)])
+    assert database.tables() == ["EXTRACTED_CARS", "ML_CAR_DATA"]
+
+
 def test_a_failed_load_leaves_the_database_as_it_was(spark, database):
     database.replace("items", spark.range(1))
     failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('lost')) AS id")
