@@ -139,7 +139,7 @@ class Measured:
 
 def measure(df: DataFrame) -> Measured:
     """Checkpoint ``df`` and count it, so that the rest of a plan can be sized by facts."""
-    stored = checkpoint(df)
+    stored = df if df.isLocal() else checkpoint(df)
     [(rows, size)] = stored.agg(F.count("*"), F.sum(row_bytes(df.schema))).collect()
     return Measured(stored, rows, size or 0)
 
