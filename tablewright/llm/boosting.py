@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,21 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown: ``ridge`` shrinks leaves, and each needs ``min_weight`` of curvature."""
+    """How trees are grown.
+
+    ``ridge`` shrinks leaves, and each needs ``min_weight`` of curvature. A tree sees a random
+    ``feature_share`` of the features, so that the forest does not hang on one of several alike.
+    """
 
     trees: int = 80
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.1
-    ridge: float = 1.0
-    min_weight: float = 0.5
-    min_gain: float = 1.0
+    ridge: float = 0.5
+    min_weight: float = 0.05
+    min_gain: float = 0.05
+    feature_share: float = 0.5
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -94,18 +101,21 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
         leaves=np.zeros((settings.trees, 2**settings.depth)),
     )
     margins, every_row = np.full(len(labels), forest.prior), np.arange(len(labels))
+    random = np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
+        offered = random.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
         chances = sigmoid(margins)
         slopes, weights = chances - labels, chances * (1 - chances)
         nodes = np.zeros(len(labels), np.intp)
         for width in (2**level for level in range(settings.depth)):
-            histograms = np.empty((2, width, len(binned), settings.bins))
-            for feature, own in enumerate(binned):
-                cells = nodes * settings.bins + own
+            histograms = np.empty((2, width, len(offered), settings.bins))
+            for place, feature in enumerate(offered):
+                cells = nodes * settings.bins + binned[feature]
                 for histogram, amounts in zip(histograms, (slopes, weights)):
                     sums = np.bincount(cells, amounts, width * settings.bins)
-                    histogram[:, feature] = sums.reshape(width, -1)
-            features, bins = _best_splits(*histograms, settings)
+                    histogram[:, place] = sums.reshape(width, -1)
+            places, bins = _best_splits(*histograms, settings)
+            features = offered[places]
             forest.features[tree, width - 1 : 2 * width - 1] = features
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, bins]
             nodes = 2 * nodes + (binned[features[nodes], every_row] > bins[nodes])
