@@ -51,7 +51,7 @@ def _shingles(text: bytes, length: int) -> Iterator[tuple[str, ...]]:
         yield from zip(*(words[skip:] for skip in range(length)))
 
 
-def _shingle_hashes(text: bytes, length: int) -> np.ndarray:
+def shingle_hashes(text: bytes, length: int) -> np.ndarray:
     """The distinct hashes of a text's shingles, in ascending order."""
     parts = [np.empty(0, np.uint64)]
     for words in _word_runs(text, length):
@@ -94,9 +94,12 @@ class ItemIndex:
     ) -> None:
         self._items = [(name, bytes(text)) for name, text in items]
         self._length, self._threshold = length, threshold
+        each = [shingle_hashes(text, length) for _, text in self._items]
+        self._hashes = np.concatenate([np.empty(0, np.uint64), *each])
+        self._starts = np.cumsum([0, *map(len, each)])
         members = defaultdict(list)
-        for number, (_, text) in enumerate(self._items):
-            if len(hashes := _shingle_hashes(text, length)):
+        for number, hashes in enumerate(each):
+            if len(hashes):
                 entry = (hashes, _changed_bits(hashes), np.full(len(hashes), number, np.int32))
                 members[1 << len(hashes).bit_length() - 1].append(entry)
         self._partitions = []
@@ -106,9 +109,8 @@ class ItemIndex:
             bits = [signature_bits(2**power, size, threshold, miss) for power in range(32)]
             self._partitions.append((size, bits, hashes[order], changes[order], numbers[order]))
 
-    def candidates(self, text: bytes) -> set[int]:
-        """The numbers of the items whose signature meets the text's."""
-        own = _shingle_hashes(text, self._length)
+    def candidates(self, own: np.ndarray) -> set[int]:
+        """The numbers of the items whose signature meets that of a text's ``shingle_hashes``."""
         own_changes, found = _changed_bits(own), set()
         for size, bits, hashes, changes, numbers in self._partitions:
             if len(own) < self._threshold * size:
@@ -122,10 +124,19 @@ class ItemIndex:
                 found.update(numbers[places[changes[places] >= bin_width]].tolist())
         return found
 
+    def _with_enough_hashes(self, numbers: np.ndarray, own: np.ndarray) -> list[tuple[int, bytes]]:
+        """Weeds out, all at once, the many candidates that merely share a stock phrase."""
+        sizes = self._starts[numbers + 1] - self._starts[numbers]
+        which, turns = expand(sizes)
+        wanted = self._hashes[self._starts[numbers][which] + turns]
+        shared = np.bincount(which, own.take(own.searchsorted(wanted), mode="clip") == wanted)
+        return [self._items[number] for number in numbers[shared / sizes >= self._threshold]]
+
     def matches(self, text: bytes) -> list[dict]:
         """The candidates that the text really contains."""
-        items = [self._items[number] for number in self.candidates(text)]
-        if not items:
+        hashes = shingle_hashes(text, self._length)
+        numbers = self.candidates(hashes)
+        if not (items := numbers and self._with_enough_hashes(np.array(sorted(numbers)), hashes)):
             return []
         wanted = [set(_shingles(item, self._length)) for _, item in items]
         present = set().union(*wanted).intersection(_shingles(text, self._length))

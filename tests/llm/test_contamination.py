@@ -38,7 +38,13 @@ def test_recall_at_the_threshold_for_all_sizes():
     index = contamination.ItemIndex([(n, text.encode()) for n, text in items], 5, 0.8, 1e-9)
     found = [(n, *match.values()) for n, text in docs for match in index.matches(text.encode())]
     assert sorted(found) == sorted(contained(docs, items)) and len(found) == len(items)
-    assert not index.candidates(prose(9999, 3000).encode())
+    assert not index.candidates(contamination.shingle_hashes(prose(9999, 3000).encode(), 5))
+
+
+def test_a_stock_phrase_in_every_item_matches_only_the_quoted_one():
+    items = [(n, f"which of the following is {prose(n, 20)}".encode()) for n in range(2000)]
+    index = contamination.ItemIndex(items, 5, 0.8, 1e-9)
+    assert index.matches(b"quiz: " + items[7][1]) == [{"item_id": 7, "containment": 1.0}]
 
 
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
