@@ -155,6 +155,10 @@ def _tally(
     yield pa.record_batch({"right": [right.tobytes()]})
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _shards(rows: DataFrame, counts: dict[str, int], max_rows: int, store: Store) -> DataFrame:
     """At most ``max_rows`` rows, about equally many per language, in partitions of bounded size."""
     label = F.array_position(F.lit(list(counts)), F.col("lang")) - 1
@@ -201,7 +205,7 @@ def fit_languages(
     ``max_languages`` labels are an error. Rows whose label is NULL or ``und``, or whose text has no
     letter, are ignored; a model without any example answers ``und`` throughout.
     """
-    rows = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    rows = docs.where((F.col("lang") != UNDETERMINED) & _has_letter())
     rows = rows.select("doc_id", "lang", utf8().alias("text"))
     counts = dict(rows.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
     if len(counts) > max_languages:
@@ -240,6 +244,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` finds neither ``und`` nor ambiguous."""
+    """The rows, unchanged, that ``identify_languages`` finds neither ``und`` nor ambiguous.
+
+    A model that has learned no language cannot judge, and keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     answer = _prediction(docs.sparkSession, model, min_lead)
     return docs.where((answer["lang_pred"] != UNDETERMINED) & ~answer["ambiguous"])

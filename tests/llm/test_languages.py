@@ -72,7 +72,7 @@ def test_odd_rows_and_the_whole_of_a_very_long_text(corpus, model):
 
 @pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([(1, "word", "xx")], ("xx", 1))])
 def test_no_language_or_one(table, corpus, rows, answer):
-    found = languages.identify_languages(
-        corpus([(1, "text")]), languages.fit_languages(table(rows, SCHEMA))
-    )
-    assert_rows(found.select("lang_pred", "score"), [answer])
+    model, docs = languages.fit_languages(table(rows, SCHEMA)), corpus([(1, "text"), (2, "12")])
+    found = languages.identify_languages(docs, model)
+    assert_rows(found.select("lang_pred", "score"), [answer, ("und", 0)])
+    assert_rows(languages.drop_unidentified(docs, model).select("doc_id"), [(1,)])
