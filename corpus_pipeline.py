@@ -1,8 +1,8 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of ``documents``. Missing, empty and repeated values are treated
-as each stage's operator describes, other columns pass through, and an empty table stays empty.
+All but the last return the columns that they were given, extra ones included, whatever their names.
+Texts of any length are judged whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,14 +23,19 @@ from tablewright.sources.steps import keep, steps
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are NULL, have no letters or fit no one of the corpus's languages."""
+    """Drop documents whose text is NULL, has no letters or is ambiguous between languages.
+
+    The languages are learned from ``lang``, and without any such label nothing is ambiguous. A row
+    with a NULL id or label, or a repeated row, is judged by its text like any other.
+    """
     return drop_unidentified(spread(docs), fit_languages(docs.where(~held_out())))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip lines that three or more documents share, and bring ``n_chars`` up to date.
 
-    Every document stays, even one that is left empty.
+    A line stays in the largest id that holds it, and rows that share an id are one document. Every
+    row stays, even one that is left empty; one with a NULL id or text is not changed.
     """
     others = F.struct("*").dropFields("text").alias("row")
     cleaned = drop_common_lines(docs.select("doc_id", "text", others))
@@ -40,17 +45,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Texts without words are one such group."""
+    """Keep one row of each SimHash group: that with the smallest id, a NULL id coming last.
+
+    NULL and empty texts form one such group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table."""
+    """Drop documents that contain an item of the ``benchmark`` table.
+
+    Each row is judged by its own text, whatever its id. NULL and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``ids``, and whether decoding them gives its text back (``lossless``)."""
+    """Each document's ``ids``, and whether decoding them gives its text back (``lossless``).
+
+    Every row is encoded, whatever its id. A NULL or empty text has no ids.
+    """
     codec = BytePairCodec(vocabulary_file(MULTILINGUAL_RANKS))
     return encode_documents(spread(docs), codec, decoded=True).drop("decoded")
 
