@@ -138,8 +138,8 @@ class KeyedTable:
 
     def _compared(self, offered: Measured, parts: Sequence[_Part]) -> DataFrame:
         """Add ``action``, from the key and order columns of the stored rows that share a key."""
-        leading = offered.frame.select(column(self._primary)).distinct().take(MAX_PUSHED_VALUES + 1)
-        values = [row[0] for row in leading] if len(leading) <= MAX_PUSHED_VALUES else None
+        leading, few = project(offered.frame, [self._primary]), offered.rows <= MAX_PUSHED_VALUES
+        values = [row[0] for row in leading.collect()] if few else None
         stored = union_all([self._scan(part, self._primary, values) for part in parts])
         keys = Measured(project(offered.frame, self.key), offered.rows, offered.bytes)
         rank, best = F.struct(*map(column, self.order)), F.max if self.keep == "last" else F.min

@@ -13,15 +13,15 @@ from tablewright.runtime import BROADCAST_BYTES, ROWS_PER_TASK, build_session, c
 from tablewright.sources.files import inline_table
 
 TASK_ATTEMPTS = 2
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=400m -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    java = f"-XX:+UseParallelGC -XX:MetaspaceSize=400m -Dderby.system.home={scratch}"
     settings = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": java,
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={scratch}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
