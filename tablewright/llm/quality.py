@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.boosting import Boosting, Forest, fit_forest
 from tablewright.llm.characters import KINDS, code_points, kinds_of
 from tablewright.llm.tasks import portions, utf8
+from tablewright.sources.steps import steps
 
 SHARES = (
     "small_letters",
@@ -111,8 +112,12 @@ def fit_quality(
     their mean. With one class the scores stay near it; with no example they are all one half.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    examples = statistics.select("doc_id", "statistics").join(known, "doc_id")
-    sample = examples.orderBy(F.xxhash64("doc_id"), "statistics").limit(max_rows).toArrow()
+    draw = F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
+    with steps(statistics.sparkSession) as store:
+        examples = store(statistics.select("doc_id", "statistics").join(known, "doc_id"))
+        # Thinning first keeps every task from offering its own ``max_rows`` rows to the limit.
+        thinned = examples.where(draw * examples.count() < 2 * max_rows)
+        sample = thinned.orderBy(draw, "statistics").limit(max_rows).toArrow()
     rows = _matrix(sample["statistics"].combine_chunks())
     return fit_forest(rows, sample["label"].to_numpy(), settings)
 
