@@ -201,12 +201,12 @@ def _spans(
     distinct = crowded.groupBy("text").agg(F.sum("copies").alias("copies"))
     distinct = store(distinct.selectExpr(f"{halves[0]} id", f"{halves[1]} variant", "*"))
     inner = _spans(distinct, length, grams[1:], bucket_rows, store)
-    inner = store(inner.toDF("high", "low", "skip", "reach"))
-    return spans.unionByName(
-        named.join(inner, ["high", "low"]).selectExpr(
-            "id", "variant", "start + skip AS start", "start + reach AS end"
-        )
+    inner = store(_merged(inner).toDF("high", "low", "spans"))
+    placed = named.join(inner, ["high", "low"]).selectExpr(
+        "id", "variant", "start AS base", "inline(spans)"
     )
+    placed = placed.selectExpr("id", "variant", "base + start AS start", "base + end AS end")
+    return spans.unionByName(store(placed))
 
 
 def _gram_lengths(length: int) -> list[int]:
