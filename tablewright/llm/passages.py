@@ -167,7 +167,7 @@ def _fragments(
         )
         cut = "r -> struct(r.start, r.anchor, r.crowded, substr(text, r.start + 1, r.size) AS text)"
         return store(
-            texts.join(wanted, ["id", "variant"]).selectExpr(
+            texts.join(wanted.hint("merge"), ["id", "variant"]).selectExpr(
                 "id", "variant", "copies", f"inline_outer(transform(runs, {cut}))"
             )
         )
@@ -255,7 +255,7 @@ def remove_repeated_passages(
         array_prepend(spans.end, 0), array_append(spans.start, length(text)),
         (start, end) -> string(substr(text, start + 1, end - start)))"""
     return (
-        rows.join(removed, ["id", "variant"], "left")
+        rows.join(removed.hint("merge"), ["id", "variant"], "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .selectExpr(
             "doc_id",
