@@ -36,6 +36,7 @@ WINDOWS_AT_ONCE = 2**15
 FRAGMENTS_AT_ONCE = 512
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SPANS = "id LONG, variant LONG, start INT, end INT"
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -80,7 +81,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Itera
             rows = np.searchsorted(bounds, base + starts, "right") - 1
             sizes = np.clip(bounds[rows + 1] - length + 1 - base - starts, 0, sizes)
             runs, turns = expand(-(-sizes // span))
-            starts, sizes = starts[runs] + turns * span, np.minimum(sizes[runs] - turns * span, span)
+            starts = starts[runs] + turns * span
+            sizes = np.minimum(sizes[runs] - turns * span, span)
             periodic = _held_twice(hashes, smallest[starts], starts, sizes + span - 1)
             parts.append((rows[runs], base + starts, sizes, smallest[starts], periodic))
         if parts:
@@ -143,6 +145,11 @@ def _refine(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         )
 
 
+def _given_bytes(expression: str) -> str:
+    """Evaluate SQL with ``text`` bound to ``bytes``; a binary column is copied on each access."""
+    return f"transform(array(text), bytes -> {expression})[0]"
+
+
 def _fragments(
     texts: DataFrame, length: int, gram: int, bucket_rows: int, store: Store
 ) -> DataFrame:
@@ -165,10 +172,11 @@ def _fragments(
             .groupBy("id", "variant")
             .agg(F.collect_set(F.struct("start", "size", "anchor", "crowded")).alias("runs"))
         )
-        cut = "r -> struct(r.start, r.anchor, r.crowded, substr(text, r.start + 1, r.size) AS text)"
+        piece = "struct(r.start, r.anchor, r.crowded, substr(bytes, r.start + 1, r.size) AS text)"
+        pieces = _given_bytes(f"transform(runs, r -> {piece})")
         return store(
             texts.join(wanted.hint("merge"), ["id", "variant"]).selectExpr(
-                "id", "variant", "copies", f"inline_outer(transform(runs, {cut}))"
+                "id", "variant", "copies", f"inline_outer({pieces})"
             )
         )
 
@@ -186,7 +194,7 @@ def _spans(
             rows.select("id", "variant", "copies", "start", "anchor", "text")
             .repartition("anchor")
             .sortWithinPartitions("anchor")
-            .mapInArrow(partial(_refine, length=length), "id LONG, variant LONG, start INT, end INT")
+            .mapInArrow(partial(_refine, length=length), _SPANS)
         )
 
     if not grams:
@@ -251,9 +259,10 @@ def remove_repeated_passages(
     with steps(docs.sparkSession) as store:
         texts = rows.selectExpr("id", "variant", "text", "1L AS copies")
         removed = keep(_merged(_spans(texts, length, _gram_lengths(length), bucket_rows, store)))
-    between = """zip_with(
-        array_prepend(spans.end, 0), array_append(spans.start, length(text)),
-        (start, end) -> string(substr(text, start + 1, end - start)))"""
+    between = _given_bytes(
+        """zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
+        (start, end) -> string(substr(bytes, start + 1, end - start)))"""
+    )
     return (
         rows.join(removed.hint("merge"), ["id", "variant"], "left")
         .withColumn("spans", F.coalesce("spans", F.array()))

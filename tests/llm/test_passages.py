@@ -49,6 +49,13 @@ def test_odd_rows_edges_and_overlaps(corpus):
     assert_rows(remove_repeated_passages(corpus(docs)), without_repeats(docs, 200))
 
 
+def test_very_long_copies(corpus):
+    long = prose(0, 300_000)
+    size = len(long.encode())
+    expected = [(1, size, [(0, size)], b""), (2, size + 2, [(1, size + 1)], b"<>")]
+    assert_rows(remove_repeated_passages(corpus([(1, long), (2, f"<{long}>")])), expected)
+
+
 def test_crowded_buckets_are_split_without_losing_a_byte(corpus, scattered):
     passage, draw = prose(0, 70), random.Random(1)
     texts = [
