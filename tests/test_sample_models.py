@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tablewright.ml import classifiers
 from tablewright.ml.tuning import grid
@@ -150,6 +151,22 @@ def test_both_heart_searches_report_and_refit(spark, small, tmp_path):
     assert compared.models["tree"].transform(exams).where("score IS NULL").isEmpty()
 
 
+@pytest.fixture(params=["a tenth of the trees", pytest.param("all trees", marks=pytest.mark.slow)])
+def any_effort(request, monkeypatch):
+    """Runs a whole grid as it is, which takes minutes, and with every ensemble thinned out."""
+    fit = classifiers._fit
+
+    def fit_fewer_trees(learner, training):
+        if isinstance(learner, RandomForestClassifier):
+            learner.setNumTrees(learner.getNumTrees() // 10)
+        if isinstance(learner, GBTClassifier):
+            learner.setMaxIter(learner.getMaxIter() // 10)
+        return fit(learner, training)
+
+    if request.param != "all trees":
+        monkeypatch.setattr(classifiers, "_fit", fit_fewer_trees)
+
+
 def best_of_each_family(report, metric, axes):
     """Checks a search report's settings and winners, and returns the winners' scores."""
     listed = [
@@ -164,7 +181,7 @@ def best_of_each_family(report, metric, axes):
     return by_family.max(), rows.train_rows.iloc[0]
 
 
-def test_heart_model_comparison(spark, small):
+def test_heart_model_comparison(spark, small, any_effort):
     axes = {
         "logistic": ["0.01 0.1 1 10"],
         "tree": ["none 10 20 30"],
@@ -177,7 +194,7 @@ def test_heart_model_comparison(spark, small):
     assert rows == local_table(small, "heart_exams").target.isin([0, 1]).sum() * 9 // 10
 
 
-def test_heart_auc_tuning(spark, small):
+def test_heart_auc_tuning(spark, small, any_effort):
     axes = {
         "logistic": ["0.01 0.1 1", "0 0.5 1"],
         "forest": ["50 100 200", "5 10 20"],
