@@ -21,7 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tasks import Shared, binary_array, blocks, flat_bytes, utf8
+from tablewright.llm.columns import utf8
+from tablewright.llm.tasks import Shared, binary_array, blocks, flat_bytes
 from tablewright.llm.tokenizing import SPLIT_PATTERN, Tokenizer, parse_ranks, word_starts
 
 CACHED_PAIRS = 340_000

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tablewright.llm.tasks import Shared, expand, portions, row_key, run_starts, utf8
+from tablewright.llm.columns import row_key, utf8
+from tablewright.llm.tasks import Shared, expand, portions, run_starts
 from tablewright.operators.ordering import Running, running
 from tablewright.operators.relational import union_all
 from tablewright.sources.steps import keep

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.boosting import sigmoid
 from tablewright.llm.characters import CAPITAL, SYMBOL, code_points, kinds_of
-from tablewright.llm.tasks import Shared, portions, run_starts, utf8
+from tablewright.llm.columns import utf8
+from tablewright.llm.tasks import Shared, portions, run_starts
 from tablewright.sources.steps import Store, steps
 
 UNDETERMINED = "und"

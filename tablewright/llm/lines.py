@@ -18,7 +18,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tasks import row_key
+from tablewright.llm.columns import row_key
 from tablewright.runtime import configured
 from tablewright.sources.commits import Commit, CommitLog
 from tablewright.sources.steps import keep, steps

@@ -19,16 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.columns import row_key, utf8
 from tablewright.llm.suffix_array import sort_suffixes
-from tablewright.llm.tasks import (
-    blocks,
-    expand,
-    flat_bytes,
-    row_key,
-    run_starts,
-    utf8,
-    whole_groups,
-)
+from tablewright.llm.tasks import blocks, expand, flat_bytes, run_starts, whole_groups
 from tablewright.sources.steps import Store, keep, steps
 
 ANCHOR_BYTES = 32

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.boosting import Boosting, Forest, fit_forest
 from tablewright.llm.characters import KINDS, code_points, kinds_of
-from tablewright.llm.tasks import portions, utf8
+from tablewright.llm.columns import utf8
+from tablewright.llm.tasks import portions
 from tablewright.sources.steps import steps
 
 SHARES = (

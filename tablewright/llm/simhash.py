@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tablewright.llm.columns import row_key, utf8
 from tablewright.llm.components import connected_components, unite
-from tablewright.llm.tasks import PORTION_BYTES, row_key, utf8, whole_groups
+from tablewright.llm.tasks import PORTION_BYTES, whole_groups
 from tablewright.operators.relational import union_all
 from tablewright.sources.steps import Store, keep, steps
 

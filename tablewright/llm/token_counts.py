@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tasks import Shared, blocks, flat_bytes, utf8
+from tablewright.llm.columns import utf8
+from tablewright.llm.tasks import Shared, blocks, flat_bytes
 from tablewright.llm.tokenizing import Tokenizer
 from tablewright.sources.commits import Commit, CommitLog
 from tablewright.sources.files import inline_table

@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import elias_fano
-from tablewright.llm.tasks import Shared, binary_array, blocks, ranges_within, utf8
+from tablewright.llm.columns import utf8
+from tablewright.llm.tasks import Shared, binary_array, blocks, ranges_within
 from tablewright.llm.tokenizing import Tokenizer
 from tablewright.operators.ordering import Running, running
 from tablewright.sources import storage
