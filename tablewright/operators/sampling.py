@@ -11,6 +11,7 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from fractions import Fraction
 from itertools import accumulate
 from typing import Any
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import draws
 from tablewright.functions.columns import column
-from tablewright.operators.joins import Lookup, lookup_join
+from tablewright.operators.joins import Lookup, lookup_join, semi_join
 from tablewright.operators.ordering import Running, running, with_row_numbers
-from tablewright.runtime import MAX_STRATA, ROWS_PER_TASK, checkpoint, setting
+from tablewright.runtime import MAX_STRATA, ROWS_PER_TASK, checkpoint, measure, setting
 
 TRAIN, TEST = "train", "test"
 FILE_POSITION = ("_file", "_row_in_file")
@@ -89,19 +90,19 @@ def sample_fraction(
     """Keep each row with the given chance, whatever the partitioning.
 
     Without a key, rows are drawn by ``CONTENT_KEY``, so identical ones are drawn independently.
-    That takes two scans, and shuffles only digests and the sample.
+    That takes three scans, and shuffles little more than digests and the sample.
     """
     is_drawn = F.expr(draws.uniform(key or CONTENT_KEY, seed, "sample")) < fraction
     if key:
         return df.where(is_drawn)
     repeated = df.groupBy(_content(df)).agg(F.count("*").alias("_count")).where("_count > 1")
     later = _copies(repeated).where(is_drawn & (F.col("_ordinal") > 1)).groupBy("_content")
-    rows = lookup_join(
-        df.select("*", _content(df), F.expr("1L AS _ordinal")),
-        Lookup(later.agg(F.count("*").alias("_later")), "_content"),
-    )
+    later = measure(later.agg(F.count("*").alias("_later")))
+    firsts = df.select("*", _content(df), F.expr("1L AS _ordinal"))
+    others = semi_join(firsts.where(~is_drawn), replace(later, frame=later.frame.drop("_later")))
+    rows = firsts.where(is_drawn).union(others).distinct().join(later.frame, "_content", "left")
     counted = rows.withColumn("_count", is_drawn.cast("long") + F.coalesce("_later", F.lit(0)))
-    return _copies(counted.where("_count > 0").distinct()).select(*map(column, df.columns))
+    return _copies(counted).select(*map(column, df.columns))
 
 
 def sample_exact(
