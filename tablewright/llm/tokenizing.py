@@ -12,6 +12,7 @@ from array import array
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from hashlib import sha256
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,18 +43,18 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes of UTF-8 text at which ``SPLIT_PATTERN`` cuts, whatever surrounds them.
 
-    These are a space or line break after a visible character, and a full stop or comma after an
-    ASCII letter. The parts between such cuts can be encoded independently.
+    These are a space or line break after a visible character, and any other ASCII sign that ends a
+    run of ASCII letters. The parts between such cuts can be encoded independently.
     """
     before, here = data[:-1], data[1:]
     visible = before > ord(" ")
     # White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
     visible[1:] &= data[:-2] != 0xC2
     visible[2:] &= data[:-3] - np.uint8(0xE1) > 2
-    letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    letters = (data | 0x20) - np.uint8(ord("a")) < 26
     starts = np.zeros(len(data), bool)
     starts[1:] = visible & ((here == ord(" ")) | (here == ord("\n")))
-    starts[1:] |= letter & ((here == ord(".")) | (here == ord(",")))
+    starts[1:] |= letters[:-1] & ~letters[1:] & (here < 0x80)
     return starts
 
 
@@ -134,6 +135,7 @@ class JsonTokenizer(Tokenizer):
 
     @cached_property
     def splits_words(self) -> bool:
+        from tokenizers.models import BPE
         from tokenizers.pre_tokenizers import ByteLevel
 
         splitter, added = self._backend.pre_tokenizer, self._backend.get_added_tokens_decoder()
@@ -143,11 +145,29 @@ class JsonTokenizer(Tokenizer):
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(token.special for token in added.values())
+            and isinstance(model := self._backend.model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+            and None not in map(model.token_to_id, ByteLevel.alphabet())
         )
 
-    def _encode_each(self, texts: list[str]) -> Iterable[Sequence[int]]:
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.array([len(self._backend.id_to_token(n) or "") for n in range(self.size)])
+
+    def _library_ids(self, texts: list[str]) -> Iterable[list[int]]:
         return (one.ids for one in self._backend.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _encode_each(self, texts: list[str]) -> Iterable[Sequence[int]]:
+        if not self.splits_words:
+            return self._library_ids(texts)
+        # Each text has a fixed cost in the library, so words that it will part again go in as one.
+        apart = [b[0] not in " \n" or a[-1].isspace() for a, b in pairwise(texts)]
+        cuts = [0, *np.flatnonzero(apart) + 1, len(texts)]
+        ids = list(chain(*self._library_ids(["".join(texts[a:b]) for a, b in pairwise(cuts)])))
+        word_ends = np.cumsum([len(text.encode()) for text in texts])
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
+        return (ids[start:stop] for start, stop in pairwise([0, *ends.tolist()]))
+
     def __getstate__(self) -> dict:
         # The library's own pickling forgets how special tokens are to be treated.
         return {name: value for name, value in vars(self).items() if name != "_backend"}
