@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.tasks import expand
+from tablewright.operators.relational import union_all
 from tablewright.sources.steps import keep
 
 _WORD_BITS = 64
@@ -159,9 +160,12 @@ def build_index(codes: DataFrame, block_values: int = 2**20) -> DataFrame:
 def _best_in_tiles(
     batches: Iterator[pa.RecordBatch], k: int, exclude_own: bool
 ) -> Iterator[pa.RecordBatch]:
-    for tile in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        [stored] = tile.select(["ids", "floors", "slices"]).to_pylist()
-        block, queries = SlicedBlock.load(stored), tile["queries"].flatten()
+    """Search tile by tile. Each arrives as its block, and then its queries if it has any."""
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        if row["queries"].null_count:
+            block = SlicedBlock.load(*row.to_pylist())
+            continue
+        queries = row["queries"].flatten()
         names = queries.field("vec_id").to_numpy()
         found = [
             block.search(query, k, name if exclude_own else None)
@@ -211,12 +215,12 @@ def search(
         copied = rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(last))))
         return copied.withColumn("tile", F.expr(f"bigint(block) * {groups} + group"))
 
+    # Tiles are few and equally costly, so they are dealt out in turn instead of by hash.
     tasks = min(groups * (last_block + 1), _MOST_TASKS)
-    blocks = by_tile(index, "group", groups - 1).repartition(tasks, "tile")
-    questions = by_tile(packed, "block", last_block).repartition(tasks, "tile")
     found = (
-        blocks.join(questions.hint("merge"), "tile")
-        .select("ids", "floors", "slices", "queries")
+        union_all([by_tile(index, "group", groups - 1), by_tile(packed, "block", last_block)])
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions("tile", F.isnotnull("queries"))
         .mapInArrow(
             partial(_best_in_tiles, k=k, exclude_own=exclude_own),
             "query_id LONG, vec_id LONG, score LONG",
