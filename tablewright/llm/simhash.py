@@ -200,6 +200,8 @@ def drop_near_duplicates(
     signed = fingerprint("text", shingle_words).alias("fingerprint")
     prints = keep(docs.select("doc_id", row_key().alias("key"), signed))
     grouped = _with_leaders(prints, max_distance, key_blocks, bucket_rows)
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    leading = rows.join(grouped.where("key = leader.key").select("key"), "key", "left_semi")
-    return leading.dropDuplicates(["key"]).select("row.*")
+    # On flat columns, unlike on the struct, the join's partitioning also serves what follows it.
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
+    leaders = grouped.where("key = leader.key").select("key.*").distinct()
+    leading = rows.join(leaders.hint("merge"), leaders.columns)
+    return leading.dropDuplicates(leaders.columns).select("row.*")

@@ -11,7 +11,7 @@ from tablewright.llm.components import connected_components
 from tablewright.sources.steps import steps
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_TEXTS, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def signed(value):
@@ -65,6 +65,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(corpus):
     docs = corpus([*rows, (2, third), (5, fourth), (7, None), (8, "")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     expected = [(2, first), (None, second), (2, third), (5, fourth), (7, None)]
     assert_rows(kept.select("doc_id", "text"), expected)
 
