@@ -12,18 +12,19 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial
+from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.columns import utf8
+from tablewright.llm.pieces import Splitter
 from tablewright.llm.tasks import Shared, binary_array, blocks, flat_bytes
-from tablewright.llm.tokenizing import SPLIT_PATTERN, Tokenizer, parse_ranks, word_starts
+from tablewright.llm.tokenizing import Tokenizer, parse_ranks, word_starts
 
 CACHED_PAIRS = 340_000
 
@@ -31,7 +32,6 @@ CACHED_PAIRS = 340_000
 START = -1
 
 _NO_MERGE = sys.maxsize
-_PIECES = regex.compile(SPLIT_PATTERN)
 
 # ``word_starts`` decides on a byte by looking at it and at the three before it.
 _CUT_CONTEXT = 3
@@ -40,6 +40,10 @@ _CUT_CONTEXT = 3
 class BytePairCodec(Tokenizer):
     """Encodes and decodes by a rank file, with the same ids as merging the lowest rank first."""
 
+    def __init__(self, path: str | Path) -> None:
+        super().__init__(path)
+        self._split = Splitter()
+
     @cached_property
     def ranks(self) -> dict[bytes, int]:
         """The id of each token."""
@@ -123,7 +127,7 @@ class BytePairCodec(Tokenizer):
     def encode_text(self, text: str) -> list[int]:
         """The ids of each match of the split pattern. A match that is a token stays whole."""
         ids = []
-        for piece in map(str.encode, _PIECES.findall(text)):
+        for piece in map(str.encode, self._split(text)):
             if piece in self.ranks:
                 ids.append(self.ranks[piece])
             else:

@@ -1,14 +1,19 @@
 from __future__ import annotations
 
 import base64
+import subprocess
+import sys
+import unicodedata
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tablewright.llm import bpe
@@ -39,7 +44,7 @@ def merged(data):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(tricky_text | st.text(st.characters(exclude_categories=["Cn", "Cs"])), min_size=1))
+@given(st.lists(tricky_text | st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 def test_any_text_gets_the_ids_of_pairwise_merging_and_decodes_again(texts):
     ids, bounds = codec().encode(pa.array(texts, pa.binary()))
     expected = list(map(merging_encoder(RANKS).encode_ordinary, texts))
@@ -47,6 +52,13 @@ def test_any_text_gets_the_ids_of_pairwise_merging_and_decodes_again(texts):
     assert codec().decode(ids)[0].tobytes() == "".join(texts).encode()
 
 
+def test_letters_and_digits_of_recent_unicode_versions_are_split_as_by_tiktoken():
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [sign for sign in signs if unicodedata.category(sign) == "Cn"]
+    text = " ".join(f"é{sign}'s 1{sign}." for sign in recent)
+    assert codec().encode_text(text) == merging_encoder(RANKS).encode_ordinary(text)
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=6) | tricky_text.map(str.encode), max_size=3))
 def test_a_growing_table_holds_the_encoding_of_every_prefix(pieces):
@@ -85,6 +97,17 @@ def test_unreachable_tokens_and_unordered_ranks(tmp_path):
         assert own.encode_text(text) == other.encode_ordinary(text)
 
 
+def test_a_shipped_codec_needs_neither_this_package_nor_tiktoken():
+    script = """import pickle, sys
+sys.modules.update(tablewright=None, tiktoken=None)
+print(pickle.load(sys.stdin.buffer).encode_text("déjà vu"))"""
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script],
+        input=cloudpickle.dumps(bpe.BytePairCodec(vocabulary_file(RANKS))),
+    )
+    assert printed.decode().strip() == str(merging_encoder(RANKS).encode_ordinary("déjà vu"))
+
+
 def test_odd_and_very_long_documents_round_trip(corpus):
     texts = [*ODD_TEXTS, prose(1, 999) * 330, "ab" * 5000, " " * 3000]
     docs = [*enumerate(texts), (None, "no id"), (3, "one")]
