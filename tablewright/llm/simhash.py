@@ -130,27 +130,28 @@ def _links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 
 
-def _with_leaders(
-    prints: DataFrame, max_distance: int, key_blocks: int, bucket_rows: int
+def _rooted(
+    prints: DataFrame, max_distance: int, key_blocks: int, bucket_rows: int, store: Store
 ) -> DataFrame:
-    """Add ``leader``, the first row of the group that a row's fingerprint belongs to."""
+    """Each distinct ``fingerprint`` with its ``first`` row and the ``root`` of its group."""
     masks = F.lit(block_masks(max_distance, key_blocks)).cast("array<long>")
     precedence = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
-    with steps(prints.sparkSession) as store:
-        distinct = store(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-        rows = _finer_buckets(distinct.withColumn("bucket", F.lit(0)), masks)
-        links = (
-            union_all(list(_small_buckets(rows, max_distance, bucket_rows, store)))
-            .repartition("bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_links, max_distance=max_distance), "node LONG, parent LONG")
-        )
-        roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left")
-        rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-        firsts = store(rooted.groupBy("root").agg(F.min("first").alias("leader")))
-        leaders = keep(rooted.join(firsts, "root").select("fingerprint", "leader"))
-    return prints.join(leaders, "fingerprint")
+    distinct = store(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    rows = _finer_buckets(distinct.withColumn("bucket", F.lit(0)), masks)
+    links = (
+        union_all(list(_small_buckets(rows, max_distance, bucket_rows, store)))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_links, max_distance=max_distance), "node LONG, parent LONG")
+    )
+    roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(rooted: DataFrame) -> DataFrame:
+    """The first row of each group, as ``leader``."""
+    return rooted.groupBy("root").agg(F.min("first").alias("leader"))
 
 
 def group_fingerprints(
@@ -158,7 +159,10 @@ def group_fingerprints(
 ) -> DataFrame:
     """``near_duplicate_groups`` for a stored table of ``doc_id`` and ``fingerprint``."""
     rows = prints.selectExpr("doc_id", "coalesce(fingerprint, 0L) AS fingerprint", "0 AS key")
-    grouped = _with_leaders(rows, max_distance, key_blocks, bucket_rows)
+    with steps(prints.sparkSession) as store:
+        rooted = store(_rooted(rows, max_distance, key_blocks, bucket_rows, store))
+        leaders = keep(rooted.join(store(_leaders(rooted)), "root").select("fingerprint", "leader"))
+    grouped = rows.join(leaders, "fingerprint")
     return grouped.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
@@ -195,13 +199,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each group of ``near_duplicate_groups``, with all columns.
 
-    Of rows that agree in both id and text, one stays.
+    Of rows that agree in both id and text, one stays. The rows to keep are found by aggregation
+    alone, so copies under different ids never meet on one join key, however many there are.
     """
     signed = fingerprint("text", shingle_words).alias("fingerprint")
-    prints = keep(docs.select("doc_id", row_key().alias("key"), signed))
-    grouped = _with_leaders(prints, max_distance, key_blocks, bucket_rows)
+    with steps(docs.sparkSession) as store:
+        prints = store(docs.select("doc_id", row_key().alias("key"), signed))
+        rooted = _rooted(prints, max_distance, key_blocks, bucket_rows, store)
+        leaders = keep(_leaders(rooted).select("leader.key.*"))
     # On flat columns, unlike on the struct, the join's partitioning also serves what follows it.
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
-    leaders = grouped.where("key = leader.key").select("key.*").distinct()
     leading = rows.join(leaders.hint("merge"), leaders.columns)
     return leading.dropDuplicates(leaders.columns).select("row.*")
