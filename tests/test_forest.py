@@ -11,6 +11,7 @@ from tablewright.ml import trees
 from tablewright.ml.forest import StoredForest
 from tablewright.ml.stages import assembler
 from tablewright.ml.training import prepare, save_model
+from tablewright.ml.tuning import held_out_scores
 from tablewright.runtime import BROADCAST_BYTES, MLLIB_FOREST_ROWS, ROWS_PER_TASK, configured
 
 STORED = {MLLIB_FOREST_ROWS: "0", ROWS_PER_TASK: "1200"}
@@ -82,3 +83,18 @@ def test_one_stored_forest_scores_every_size_as_a_fit_of_its_own_would(spark, ro
         separate = [scores(prepared.train(setting), rows) for setting in settings]
     assert len({setting.kin for setting in settings}) == 1
     assert [tuple(row.scores) for row in shared.orderBy("id").collect()] == list(zip(*separate))
+
+
+def test_a_grid_of_forests_takes_one_fit_per_fold(spark, rows, monkeypatch):
+    grow, fits = c.grow_forest, []
+
+    def noted(training, count, depth, seed):
+        fits.append((count, depth))
+        return grow(training, count, depth, seed)
+
+    monkeypatch.setattr(c, "grow_forest", noted)
+    settings = [c.RandomForest(count, depth) for count in (2, 3) for depth in (1, 2)]
+    folded, packing = rows.selectExpr("*", "id % 3 AS fold"), Pipeline(stages=[assembler("xyz")])
+    with configured(spark, {**STORED, BROADCAST_BYTES: "0"}):
+        scored = held_out_scores(folded, packing, settings, ["id"], "class", folds=1)
+    assert fits == [(3, 2)] and scored.where("score BETWEEN 0 AND 1").count() == 4000
