@@ -21,8 +21,10 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +35,22 @@ from tablewright.ml.forest import StoredForest, grow_forest
 from tablewright.ml.kernel import RandomFourierFeatures
 from tablewright.ml.stages import FEATURES, Stage, param
 from tablewright.ml.training import Classifier, TrainingSet, score_separately, training_tasks
-from tablewright.runtime import MLLIB_FOREST_ROWS, checkpoint, concurrently, fit_slot, setting
+from tablewright.runtime import (
+    MLLIB_FOREST_ROWS,
+    ROWS_PER_TASK,
+    checkpoint,
+    concurrently,
+    fit_slot,
+    setting,
+)
 
 UNLIMITED_DEPTH = 30
 TREES_PER_FIT = 50
 
+# The covariance matrix of wider features costs more than a rotation saves.
+MAX_ROTATED_WIDTH = 512
+
+_AXES = "_axes"
 _OUTPUT = "_output"
 _PROBABILITY_ONLY = {"probabilityCol": _OUTPUT, "rawPredictionCol": "", "predictionCol": ""}
 
@@ -138,6 +151,11 @@ class MultinomialLogistic(Classifier):
     tolerance: float = 1e-12
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
+        if rotation := _principal_axes(training, self.c):
+            frame = checkpoint(rotation.transform(training.frame).drop(FEATURES))
+            rotated = replace(training, frame=frame)
+            model = _logistic(rotated, "multinomial", self.c, self.tolerance, _AXES)
+            return [rotation, model, _verdict(training, "top", [_OUTPUT, _AXES])]
         model = _logistic(training, "multinomial", self.c, self.tolerance)
         return [model, _verdict(training, "top")]
 
@@ -145,8 +163,34 @@ class MultinomialLogistic(Classifier):
         return FixedVerdict()
 
 
-def _logistic(training: TrainingSet, family: str, c: float, tolerance: float) -> Model:
+def _principal_axes(training: TrainingSet, c: float) -> PCAModel | None:
+    """A rotation onto uncorrelated features, where that spares a linear fit most of its passes.
+
+    A rotation changes neither the loss nor the squared weights, so the optimum is the same model.
+    MLlib scales each feature by its deviation, which harms along an axis where the penalty far
+    outweighs the rows. There is no rotation then, nor for few rows. Axes that vary by rounding
+    alone would get no weight and are left out.
+    """
+    frame = training.frame
+    if training.rows <= setting(frame.sparkSession, ROWS_PER_TASK):
+        return None
+    [(by_feature,)] = frame.select(Summarizer.variance(F.col(FEATURES))).collect()
+    total = by_feature.toArray().sum()
+    if len(by_feature) > MAX_ROTATED_WIDTH or not 0 < total < math.inf:
+        return None
+    analysis = PCA(k=len(by_feature), inputCol=FEATURES, outputCol=_AXES)
+    rotation = analysis.fit(frame)
+    shares = [share for share in rotation.explainedVariance.toArray() if share > 1e-14]
+    if c * training.rows * total * min(shares) < 1e-3:
+        return None
+    return rotation if len(shares) == len(by_feature) else analysis.setK(len(shares)).fit(frame)
+
+
+def _logistic(
+    training: TrainingSet, family: str, c: float, tolerance: float, features: str = FEATURES
+) -> Model:
     learner = LogisticRegression(
+        featuresCol=features,
         family=family,
         regParam=1 / (c * training.rows),
         standardization=False,

@@ -21,7 +21,7 @@ from tablewright.plans.reports import write_reports
 from tablewright.plans.wine import preparation
 from tablewright.plans.wine.preparation import PAIRINGS, WinePreparation, inputs_of
 from tablewright.plans.wine.settings import WineSettings
-from tablewright.runtime import checkpoint, concurrently, together
+from tablewright.runtime import WIDE_ROW_SETTINGS, checkpoint, concurrently, configured, together
 from tablewright.sources.files import inline_table
 
 log = logging.getLogger(__name__)
@@ -76,8 +76,13 @@ def run_contest(
 
     The result has one row per candidate and is also written to the warehouse's reports.
     """
+    with configured(steps.spark, WIDE_ROW_SETTINGS):
+        steps.run(samples, resume)
+        return _judge(steps)
+
+
+def _judge(steps: WinePreparation) -> DataFrame:
     spark, tables, settings = steps.spark, steps.warehouse, steps.settings
-    steps.run(samples, resume)
     scaled, testing = tables.read(preparation.TRAINING), tables.read(preparation.TESTING)
     # The stored scaling saw the validation rows, so each candidate starts from unscaled values.
     training = steps.stored_scaling(inputs_of(scaled, settings)).restore(scaled)

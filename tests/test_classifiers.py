@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import PCAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tablewright.runtime import (
     CONCURRENT_JOBS,
     MAX_CLASSES,
     MAX_TRAINING_ROWS,
+    ROWS_PER_TASK,
     concurrently,
     configured,
 )
@@ -217,3 +219,17 @@ def test_trials_stop_at_the_first_narrow_interval_or_at_the_limit(noise):
     *earlier, last = sorted(noise.until_confident(narrowest.ci_width, max_trials=12).collect())
     assert earlier == every[: narrowest.trial - 1]
     assert (last.trial, last.converged) == (narrowest.trial, True)
+
+
+def test_a_multinomial_fit_on_principal_axes_reaches_the_same_optimum(spark, points):
+    features = ["x", "y", "twice", "flat", "near"]
+    rows = points.dropna().selectExpr("*", "2 * x AS twice", "1D AS flat", "x + x * y / 9 AS near")
+    pipeline = Pipeline(stages=[assembler(features)])
+    with configured(spark, {ROWS_PER_TASK: "100"}):
+        model = train(rows, pipeline, c.MultinomialLogistic(), ["id"], "grade")
+    assert [stage.getK() for stage in model.stages if isinstance(stage, PCAModel)] == [3]
+    result = model.transform(rows).drop(FEATURES).toPandas()
+    assert list(result) == [*rows.columns, "score", "prediction"]
+    grades = result.grade.to_numpy()
+    chances = exact_logistic(result[features].to_numpy(), grades, grades >= 0, True)
+    assert result.score.to_numpy() == pytest.approx(chances.max(axis=1), abs=1e-6)
