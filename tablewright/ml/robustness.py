@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import draws, sql
 from tablewright.functions.columns import with_expressions
 from tablewright.operators.evaluation import accuracy
+from tablewright.runtime import WIDE_ROW_SETTINGS, configured
 from tablewright.sources.files import inline_table
 
 _TRIAL_SCHEMA = """
@@ -60,7 +61,8 @@ class NoiseTest:
         results = scored.selectExpr(
             "trial", "n + n_skipped AS test_rows", "n_correct / (n + n_skipped) AS accuracy"
         )
-        return sorted(results.collect())
+        with configured(self.rows.sparkSession, WIDE_ROW_SETTINGS):
+            return sorted(results.collect())
 
     def report(self, trials: int) -> DataFrame:
         """The clean trial and each noisy one, with the confidence interval of the noisy mean."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tablewright.ml.classifiers import FixedVerdict
+from tablewright.ml.robustness import NoiseTest
 from tablewright.plans.heart.daily import DailyRun
 from tablewright.runtime import configured
 
@@ -31,3 +33,9 @@ def limit_at(spark, monkeypatch):
 def test_the_daily_heart_run(spark, limit_at, tmp_path):
     daily = DailyRun(spark.range(1), spark.range(1), str(tmp_path))
     assert limit_at(DailyRun, "_export", daily.run) == 8000
+
+
+def test_noisy_trials(table, limit_at):
+    rows = table([(1, 0.5, 1)], "id INT, x DOUBLE, label INT")
+    trials = NoiseTest(FixedVerdict(prediction=1), rows, ["x"], ["id"], "label", std=1.0, seed=1)
+    assert limit_at(type(rows), "collect", lambda: trials.run(0, 2)) == 8000
