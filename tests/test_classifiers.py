@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from statistics import fmean, pstdev
 from types import SimpleNamespace
 
@@ -233,3 +234,11 @@ def test_a_multinomial_fit_on_principal_axes_reaches_the_same_optimum(spark, poi
     grades = result.grade.to_numpy()
     chances = exact_logistic(result[features].to_numpy(), grades, grades >= 0, True)
     assert result.score.to_numpy() == pytest.approx(chances.max(axis=1), abs=1e-6)
+
+
+def test_an_svm_pass_takes_several_partitions_per_task(spark, points, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    training = prepare(points, packing(), ["id"], "side").training
+    monkeypatch.setattr(c, "_fit", lambda _, given: given.frame)
+    fitted_on, _ = c.LinearSvm().fit(replace(training, frame=training.frame.repartition(9 * cores)))
+    assert fitted_on.rdd.getNumPartitions() == 2 * cores and fitted_on.count() == training.rows
