@@ -6,6 +6,7 @@ import pytest
 
 from tablewright.ml.classifiers import FixedVerdict
 from tablewright.ml.robustness import NoiseTest
+from tablewright.plans.heart import models
 from tablewright.plans.heart.daily import DailyRun
 from tablewright.runtime import configured
 
@@ -39,3 +40,8 @@ def test_noisy_trials(table, limit_at):
     rows = table([(1, 0.5, 1)], "id INT, x DOUBLE, label INT")
     trials = NoiseTest(FixedVerdict(prediction=1), rows, ["x"], ["id"], "label", std=1.0, seed=1)
     assert limit_at(type(rows), "collect", lambda: trials.run(0, 2)) == 8000
+
+
+def test_the_final_heart_forest(spark, limit_at, tmp_path):
+    exams, output = spark.range(1), str(tmp_path)
+    assert limit_at(models, "train_and_score", lambda: models.final_forest(exams, output)) == 8000
