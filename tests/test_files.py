@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewright.operators.words import count_words
-from tablewright.plans.cars.jobs import FIELDS, typed_records
+from tablewright.plans.cars.jobs import FIELDS, load_cars, typed_records
 from tablewright.plans.census.jobs import parse_lines
 from tablewright.plans.words import jobs as words
 from tablewright.runtime import configured
 from tablewright.sources import files, records
+from tablewright.sources.warehouse import Warehouse
 from tests.support import NAN, assert_rows, write_files
 
 # Made-up files, several of them damaged on purpose: content, status and typed records by name.
@@ -200,3 +201,14 @@ def test_a_leading_byte_order_mark_stays(spark, table, tmp_path, monkeypatch, wh
         assert_rows(words.count_folder(spark, source, str(tmp_path / "out")), expected)
     archive = table(list(contents.items()), "file_name STRING, content STRING")
     assert_rows(count_words(words.archived_lines(archive)), expected)
+
+
+def test_small_files_of_a_drop_folder_share_their_tasks(spark, tmp_path):
+    inbox, cores = tmp_path / "inbox", spark.sparkContext.defaultParallelism
+    inbox.mkdir()
+    for number in range(8 * cores):
+        (inbox / f"car, {number}.csv").write_text(f"car_model\nmodel {number}")
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert load_cars(files.read_whole_files(spark, str(inbox)), warehouse).count() == 8 * cores
+    assert len(warehouse.read("extracted_cars").inputFiles()) <= 2 * cores
