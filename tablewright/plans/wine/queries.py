@@ -18,7 +18,7 @@ from tablewright.operators.sampling import TEST, TRAIN, exact_split, rows_of
 from tablewright.plans.wine import contest
 from tablewright.plans.wine.preparation import WinePreparation, clean, inputs_of, typical
 from tablewright.plans.wine.settings import WineSettings
-from tablewright.runtime import scratch_folder
+from tablewright.runtime import WIDE_ROW_SETTINGS, configured, scratch_folder
 from tablewright.sources.files import read_table, stash
 from tablewright.sources.warehouse import Warehouse
 
@@ -119,7 +119,8 @@ def wine_multiclass_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _product_noise_test(samples: DataFrame) -> NoiseTest:
     cleaned = stash(clean(samples, SETTINGS))
     rows = exact_split(cleaned, [KEY], SETTINGS.test_share, SETTINGS.seed)
-    return contest.noise_test("product", rows_of(rows, TRAIN), rows_of(rows, TEST), SETTINGS)
+    with configured(samples.sparkSession, WIDE_ROW_SETTINGS):
+        return contest.noise_test("product", rows_of(rows, TRAIN), rows_of(rows, TEST), SETTINGS)
 
 
 def wine_robustness_report(spark: SparkSession, sf_dir: str) -> DataFrame:

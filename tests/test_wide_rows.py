@@ -8,6 +8,7 @@ from tablewright.ml.classifiers import FixedVerdict
 from tablewright.ml.robustness import NoiseTest
 from tablewright.plans.heart import models
 from tablewright.plans.heart.daily import DailyRun
+from tablewright.plans.wine import contest, queries
 from tablewright.runtime import configured
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -45,3 +46,9 @@ def test_noisy_trials(table, limit_at):
 def test_the_final_heart_forest(spark, limit_at, tmp_path):
     exams, output = spark.range(1), str(tmp_path)
     assert limit_at(models, "train_and_score", lambda: models.final_forest(exams, output)) == 8000
+
+
+def test_training_for_noisy_wine_trials(table, limit_at):
+    schema = "sample_id BIGINT, alcohol DOUBLE, style STRING, quality INT"
+    samples = table([(n, 9.0 + n, "red", 5) for n in range(5)], schema)
+    assert limit_at(contest, "train", lambda: queries._product_noise_test(samples)) == 8000
