@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import sql
-from tablewright.functions.columns import text_columns, with_expressions
+from tablewright.functions.columns import column, text_columns, with_expressions
 from tablewright.functions.numbers import DECIMAL, INTEGER, written_as
 from tablewright.operators.profiling import column_name
+from tablewright.runtime import WIDE_ROW_SETTINGS, configured
 
 # Cell texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
+# How many rows give the first guess at the types, which all rows are then held against.
+GUESS_ROWS = 1000
+
+_SHORT_INTEGER = r"[+-]?[0-9]{1,9}"
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
@@ -72,6 +78,47 @@ def _common_type(kinds: set[str]) -> str:
     return "string"
 
 
+def _fits(cell: Column, kind: str) -> Column:
+    return written_as(cell, _SPELLINGS[kind]) & cell.try_cast(kind).isNotNull()
+
+
+def _kinds(rows: DataFrame, columns: Sequence[str]) -> dict[str, set[str]]:
+    """The types of each column's cells, from rows that hold them in the array ``cells``."""
+    cell = F.col("cell")
+    fits = [F.when(_fits(cell, kind), kind) for kind in _SPELLINGS]
+    found = (
+        rows.selectExpr("posexplode_outer(cells) AS (position, cell)")
+        .where(~cell.isin(*MISSING_TOKENS))
+        .select(column_name(columns), F.coalesce(*fits, F.lit("string")))
+        .distinct()
+        .collect()
+    )
+    return {name: {kind for own, kind in found if own == name} for name in columns}
+
+
+def _deciding_kinds(df: DataFrame, columns: Sequence[str]) -> dict[str, set[str]]:
+    """The types of the first rows' cells, and of every other cell that these do not hold.
+
+    Most cells thus take one test instead of one per type, and a column seen to be text takes none.
+    """
+    first = df.select(*map(column, columns)).take(GUESS_ROWS)
+    cells = pa.array(map(list, first), pa.list_(pa.string()))
+    kinds = _kinds(df.sparkSession.createDataFrame(pa.table({"cells": cells})), columns)
+    misfits = {}
+    for name, seen in kinds.items():
+        cell, guess = column(name), _common_type(seen)
+        if not seen:
+            misfits[name] = cell
+        elif guess != "string":
+            held = written_as(cell, _SHORT_INTEGER) if guess == "int" else _fits(cell, guess)
+            misfits[name] = F.when(~held, cell)
+    if len(first) < GUESS_ROWS or not misfits:
+        return kinds
+    with configured(df.sparkSession, WIDE_ROW_SETTINGS):
+        others = _kinds(df.select(F.array(*misfits.values()).alias("cells")), list(misfits))
+    return {name: seen | others.get(name, set()) for name, seen in kinds.items()}
+
+
 def with_inferred_types(
     df: DataFrame, columns: Sequence[str] | None = None, *, missing_in_text: bool = True
 ) -> DataFrame:
@@ -83,19 +130,7 @@ def with_inferred_types(
     columns = text_columns(df) if columns is None else columns
     if not columns:
         return df
-    cell, values = F.col("cell"), sql.array(map(sql.quote, columns))
-    fits = [
-        F.when(written_as(cell, spelling) & cell.try_cast(kind).isNotNull(), kind)
-        for kind, spelling in _SPELLINGS.items()
-    ]
-    found = (
-        df.selectExpr(f"posexplode({values}) AS (position, cell)")
-        .where(~cell.isin(*MISSING_TOKENS))
-        .select(column_name(columns), F.coalesce(*fits, F.lit("string")))
-        .distinct()
-        .collect()
-    )
-    types = {name: _common_type({kind for own, kind in found if own == name}) for name in columns}
+    types = {name: _common_type(kinds) for name, kinds in _deciding_kinds(df, columns).items()}
     tokens = ", ".join(map(sql.text, MISSING_TOKENS))
     return with_expressions(
         df,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tablewright.operators import inference
 from tablewright.operators.words import count_words
 from tablewright.plans.cars.jobs import FIELDS, load_cars, typed_records
 from tablewright.plans.census.jobs import parse_lines
@@ -212,3 +213,19 @@ def test_small_files_of_a_drop_folder_share_their_tasks(spark, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
         assert load_cars(files.read_whole_files(spark, str(inbox)), warehouse).count() == 8 * cores
     assert len(warehouse.read("extracted_cars").inputFiles()) <= 2 * cores
+
+
+def test_a_last_cell_widens_a_type_and_known_text_is_not_read_again(spark):
+    cells = {
+        "int": ("7", "2147483647"),
+        "bigint": ("7", "2147483648"),
+        "double": ("2147483648", "0.5"),
+        "string": ("2024-02-28", "2024-02-30"),
+        "boolean": ("NA", "true"),
+        "date": ("2024-02-28", "N/A"),
+    }
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        *[f"if(id < 2999, '{most}', '{last}') AS a_{kind}" for kind, (most, last) in cells.items()],
+        "if(id < 2999, 'word', raise_error('read again')) AS text",
+    )
+    assert [kind for _, kind in inference.with_inferred_types(rows).dtypes] == [*cells, "string"]
