@@ -98,3 +98,22 @@ def test_a_grid_of_forests_takes_one_fit_per_fold(spark, rows, monkeypatch):
     with configured(spark, {**STORED, BROADCAST_BYTES: "0"}):
         scored = held_out_scores(folded, packing, settings, ["id"], "class", folds=1)
     assert fits == [(3, 2)] and scored.where("score BETWEEN 0 AND 1").count() == 4000
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.int32, float])
+def test_trying_only_filled_bins_finds_the_first_best_of_all_cuts(kind):
+    generator, tips = np.random.default_rng(5), 60
+    cells = np.column_stack([generator.choice([0, 7, 31], (400, 3)), generator.random(400) < 0.3])
+    candidates, places = np.tile([[2], [0], [1]], tips), generator.integers(1, tips, size=400)
+    counts = trees.histogram(candidates, cells.astype("u1"), np.full(400, 25), places)
+    negatives, positives = counts.cumsum(axis=3).transpose(1, 2, 0, 3).reshape(2, tips, -1) * 1.0
+    sizes = negatives + positives
+    gains = (positives * sizes[:, -1:] - sizes * positives[:, -1:]) ** 2
+    gains /= np.maximum(sizes * (sizes[:, -1:] - sizes), 1)
+    expected = [
+        (tip, *divmod(best, trees.BINS), sizes[tip, best], positives[tip, best])
+        for tip, best in enumerate(gains.argmax(axis=1))
+        if gains[tip, best] > 0
+    ]
+    found = trees._best_cuts(counts.astype(kind), sizes[:, -1], positives[:, -1])
+    assert list(zip(*found)) == expected and 0 < len(expected) < tips - 1
